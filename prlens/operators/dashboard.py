@@ -18,6 +18,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prlens.operators.marts import STAR_SCHEMA_CTES_SQL
+
 DEFAULT_CAP_HOURS = 120.0
 FALLBACK_MAX_HOURS = 200.0
 BOX_FRACTIONS = (0.25, 0.5, 0.75)
@@ -231,3 +233,90 @@ def detail_records(selected: DataFrame) -> DataFrame:
 def available_repositories(view: DataFrame) -> DataFrame:
     """Repositories offered for selection: the distinct names in the view."""
     return view.select("repository_name").distinct()
+
+
+# Reference SQL (DuckDB) of the dashboard figures for the default selection
+# (every repository) and the default cap, extending the star-schema CTEs.
+_DEFAULT_CAP_CTE_SQL = """
+, bounds AS (SELECT coalesce(nullif(max(cycle_time_hours), 0.0), 200.0) AS max_cycle_observed FROM v)
+, cap AS (SELECT least(max_cycle_observed, 120.0) AS cap_used FROM bounds)
+, capped AS (SELECT v.* FROM v, cap WHERE v.is_merged AND v.cycle_time_hours <= cap.cap_used)
+"""
+
+CYCLE_CAP_BOUNDS_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + """
+SELECT max_cycle_observed, least(max_cycle_observed, 120.0) AS default_cap FROM bounds
+"""
+
+AVAILABLE_REPOSITORIES_SQL = STAR_SCHEMA_CTES_SQL + "SELECT DISTINCT repository_name FROM v"
+
+DETAIL_RECORDS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT pr_number, repository_name, author_username, pr_state, created_at, merged_at, cycle_time_hours FROM v
+"""
+
+WEEKDAY_INTAKE_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT repository_name, day_created, dow_index, count(pr_id) AS opened FROM v
+WHERE repository_name IS NOT NULL AND day_created IS NOT NULL AND dow_index IS NOT NULL
+GROUP BY repository_name, day_created, dow_index
+"""
+
+KPI_MERGE_RATE_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT count(*) AS total_prs, count(*) FILTER (WHERE is_merged) AS merged_prs,
+       coalesce(count(*) FILTER (WHERE is_merged)::DOUBLE / nullif(count(*), 0) * 100, 0.0) AS merge_rate
+FROM v
+"""
+
+CAPPED_MERGED_PRS_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + """
+SELECT pr_id, pr_number, repository_name, author_username, cycle_time_hours FROM capped
+"""
+
+KPI_MEDIAN_CYCLE_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + """
+SELECT coalesce(median(cycle_time_hours), 0.0) AS median_cycle FROM capped
+"""
+
+_TOP3_CTE_SQL = """
+, logins AS (SELECT author_username, count(*) AS n FROM capped WHERE author_username IS NOT NULL
+             GROUP BY author_username ORDER BY n DESC, author_username LIMIT 3)
+"""
+
+KPI_TOP3_SHARE_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + _TOP3_CTE_SQL + """
+SELECT coalesce((SELECT sum(n) FROM logins)::DOUBLE / nullif((SELECT count(*) FROM capped), 0) * 100, 0.0)
+       AS top3_share
+"""
+
+DASHBOARD_KPIS_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + _TOP3_CTE_SQL + """
+SELECT (SELECT cap_used FROM cap) AS cap_used, count(*) AS total_prs,
+       count(*) FILTER (WHERE is_merged) AS merged_prs,
+       coalesce(count(*) FILTER (WHERE is_merged)::DOUBLE / nullif(count(*), 0) * 100, 0.0) AS merge_rate,
+       coalesce((SELECT median(cycle_time_hours) FROM capped), 0.0) AS median_cycle,
+       coalesce((SELECT sum(n) FROM logins)::DOUBLE / nullif((SELECT count(*) FROM capped), 0) * 100, 0.0)
+           AS top3_share
+FROM v
+"""
+
+CONTRIBUTOR_PARETO_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + """
+, c AS (SELECT repository_name, author_username, count(*) AS merges FROM capped
+        WHERE author_username IS NOT NULL GROUP BY repository_name, author_username)
+, p AS (
+    SELECT *, sum(merges) OVER (PARTITION BY repository_name ORDER BY merges DESC, author_username
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+           sum(merges) OVER (PARTITION BY repository_name) AS tot,
+           row_number() OVER (PARTITION BY repository_name ORDER BY merges DESC, author_username) AS rk
+    FROM c)
+SELECT repository_name, author_username, merges, cum * 100.0::DOUBLE / tot AS cumulative_pct,
+       CAST(rk AS INTEGER) AS author_rank, cum * 100.0::DOUBLE / tot >= 80 AS reaches_threshold
+FROM p
+"""
+
+CYCLE_TIME_BOX_STATS_SQL = STAR_SCHEMA_CTES_SQL + _DEFAULT_CAP_CTE_SQL + """
+, q AS (
+    SELECT repository_name, count(*) AS n, quantile_cont(cycle_time_hours, 0.25) AS q1,
+           quantile_cont(cycle_time_hours, 0.5) AS median, quantile_cont(cycle_time_hours, 0.75) AS q3
+    FROM capped GROUP BY repository_name)
+, f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.repository_name, f.n, f.q1, f.median, f.q3,
+       min(c.cycle_time_hours) FILTER (WHERE c.cycle_time_hours >= f.lo) AS whisker_low,
+       max(c.cycle_time_hours) FILTER (WHERE c.cycle_time_hours <= f.hi) AS whisker_high,
+       count(*) FILTER (WHERE c.cycle_time_hours < f.lo OR c.cycle_time_hours > f.hi) AS n_outliers
+FROM capped c JOIN f ON c.repository_name = f.repository_name
+GROUP BY f.repository_name, f.n, f.q1, f.median, f.q3
+"""

@@ -113,3 +113,59 @@ def mart_row_counts(repositories: DataFrame, authors: DataFrame, fact: DataFrame
         .unionByName(count(authors, "dim_authors"))
         .unionByName(count(fact, "fact_pull_requests"))
     )
+
+
+# Reference SQL (DuckDB) for the star schema over the tables ``raw_prs`` and
+# ``repositories``: registry by name, staging, fact, author dimension and the
+# serving view ``v``, as common table expressions that queries extend.
+STAR_SCHEMA_CTES_SQL = """
+WITH reg AS (
+    SELECT repository_name, min(repository_id) AS repository_id, arg_min(owner, repository_id) AS owner
+    FROM repositories WHERE repository_name IS NOT NULL GROUP BY repository_name
+), stg AS (
+    SELECT id AS pr_id, number AS pr_number, repository_name, state AS pr_state, title AS pr_title,
+           "user".login AS author_username, "user".id AS author_user_id,
+           created_at, updated_at, closed_at, merged_at,
+           merged_at IS NOT NULL AS is_merged,
+           round(date_diff('second', created_at, merged_at) / 3600.0::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE
+               AS cycle_time_hours
+    FROM raw_prs
+), fact AS (
+    SELECT s.pr_id, s.pr_number, CAST(r.repository_id AS INTEGER) AS repository_id, s.repository_name,
+           s.author_user_id AS author_id, s.pr_state, s.pr_title, s.created_at, s.updated_at, s.closed_at,
+           s.merged_at, s.is_merged, s.cycle_time_hours
+    FROM stg s LEFT JOIN reg r ON s.repository_name = r.repository_name
+), dim_authors AS (
+    SELECT author_user_id AS author_id, author_username, min(created_at) AS first_seen_at
+    FROM stg WHERE author_user_id IS NOT NULL GROUP BY author_user_id, author_username
+), v AS (
+    SELECT f.pr_id, f.pr_number, f.repository_name, a.author_username, f.pr_state, f.created_at,
+           f.merged_at, f.is_merged, f.cycle_time_hours,
+           dayname(timezone('UTC', f.created_at)) AS day_created,
+           CAST(dayofweek(timezone('UTC', f.created_at)) AS BIGINT) AS dow_index
+    FROM fact f JOIN dim_authors a ON f.author_id = a.author_id
+    WHERE f.repository_id IS NOT NULL
+)
+"""
+
+STAGING_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM stg"
+
+FACT_PULL_REQUESTS_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM fact"
+
+DIM_AUTHORS_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM dim_authors"
+
+STAR_VIEW_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM v"
+
+DIM_REPOSITORIES_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT CAST(r.repository_id AS INTEGER) AS repository_id, s.repository_name,
+       CASE WHEN r.repository_id IS NOT NULL THEN r.owner || '/' || s.repository_name END AS full_name,
+       min(s.created_at) AS tracked_since
+FROM stg s LEFT JOIN reg r ON s.repository_name = r.repository_name
+GROUP BY r.repository_id, s.repository_name, r.owner
+"""
+
+BUILD_STAR_SCHEMA_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT 'dim_repositories' AS table_name, count(DISTINCT repository_name) AS row_count FROM stg
+UNION ALL SELECT 'dim_authors', count(*) FROM dim_authors
+UNION ALL SELECT 'fact_pull_requests', count(*) FROM fact
+"""

@@ -143,3 +143,57 @@ def staging_quality_report(raw: DataFrame, registry: DataFrame) -> DataFrame:
     return (surplus(row_digest(raw), "repeated_row")
             .unionByName(surplus(F.col("id"), "superseded_version"))
             .unionByName(rows))
+
+
+# Reference SQL (DuckDB) of the audits over ``raw_prs`` and ``repositories``.
+NEGATIVE_CYCLE_TIMES_SQL = """
+SELECT id, repository_name, snapshot_at, created_at, merged_at,
+       round(date_diff('second', created_at, merged_at) / 3600.0::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE
+           AS cycle_time_hours
+FROM raw_prs WHERE merged_at < created_at
+"""
+
+STATE_INCONSISTENCIES_SQL = """
+SELECT id, snapshot_at, repository_name, state, issue FROM (
+    SELECT id, snapshot_at, repository_name, state, unnest([
+        CASE WHEN state IS NULL OR state NOT IN ('open', 'closed') THEN 'unknown_state' END,
+        CASE WHEN state = 'open' AND merged_at IS NOT NULL THEN 'open_but_merged' END,
+        CASE WHEN state = 'open' AND closed_at IS NOT NULL THEN 'open_but_closed' END,
+        CASE WHEN state = 'closed' AND closed_at IS NULL THEN 'closed_without_closed_at' END,
+        CASE WHEN merged_at IS NOT NULL AND closed_at IS NULL THEN 'merged_without_closed_at' END,
+        CASE WHEN merged_at < created_at THEN 'merged_before_created' END]) AS issue
+    FROM raw_prs)
+WHERE issue IS NOT NULL
+"""
+
+UNREGISTERED_REPOSITORIES_SQL = """
+WITH names AS (SELECT repository_name, count(*) AS n_rows FROM raw_prs GROUP BY repository_name)
+SELECT n.repository_name, n.n_rows,
+       (SELECT min(r.repository_name) FROM repositories r
+        WHERE lower(r.repository_name) = lower(n.repository_name)) AS registered_as
+FROM names n
+WHERE NOT EXISTS (SELECT 1 FROM repositories r WHERE r.repository_name = n.repository_name)
+"""
+
+RENAMED_AUTHORS_SQL = """
+WITH pairs AS (SELECT DISTINCT "user".id AS author_id, "user".login AS login FROM raw_prs
+               WHERE "user".id IS NOT NULL AND "user".login IS NOT NULL)
+SELECT author_id, count(*) AS n_logins, list_sort(list(login)) AS logins
+FROM pairs GROUP BY author_id HAVING count(*) >= 2
+"""
+
+VALIDATE_REGISTRY_SQL = """
+WITH r AS (
+    SELECT *, count(*) OVER (PARTITION BY repository_id) AS n_id,
+           count(*) OVER (PARTITION BY repository_name) AS n_name,
+           count(*) OVER (PARTITION BY lower(repository_name)) AS n_lower
+    FROM repositories)
+SELECT repository_id, repository_name, problem FROM (
+    SELECT repository_id, repository_name, unnest([
+        CASE WHEN repository_id IS NULL OR owner IS NULL OR repository_name IS NULL THEN 'null_field' END,
+        CASE WHEN repository_id IS NOT NULL AND n_id > 1 THEN 'duplicate_id' END,
+        CASE WHEN repository_name IS NOT NULL AND n_name > 1 THEN 'duplicate_name' END,
+        CASE WHEN repository_name IS NOT NULL AND n_lower > n_name THEN 'case_collision' END]) AS problem
+    FROM r)
+WHERE problem IS NOT NULL
+"""

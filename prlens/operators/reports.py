@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.functions.exprs import centi, day_name, dow_index, hours, month_label, round2
-from prlens.operators.marts import registered_facts
+from prlens.operators.marts import STAR_SCHEMA_CTES_SQL, registered_facts
 
 REPORT_FRACTIONS = (0.25, 0.5, 0.75, 0.9)
 
@@ -199,3 +199,94 @@ def author_activity(staging: DataFrame) -> DataFrame:
             F.max("created_at").alias("last_seen_at"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the reports, extending the star-schema CTEs.
+CYCLE_TIME_PERCENTILES_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT repository_name, count(*) AS merged_prs_count,
+       round(round(quantile_cont(round(cycle_time_hours * 100), 0.25), 4)) / 100 AS p25_hrs,
+       round(round(quantile_cont(round(cycle_time_hours * 100), 0.5), 4)) / 100 AS p50_median_hrs,
+       round(round(quantile_cont(round(cycle_time_hours * 100), 0.75), 4)) / 100 AS p75_hrs,
+       round(round(quantile_cont(round(cycle_time_hours * 100), 0.9), 4)) / 100 AS p90_hrs
+FROM fact WHERE repository_id IS NOT NULL AND merged_at IS NOT NULL
+GROUP BY repository_name
+"""
+
+AUTHOR_MERGE_COUNTS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT repository_name, author_username, count(*) AS merged_prs
+FROM v WHERE is_merged GROUP BY repository_name, author_username
+"""
+
+AUTHOR_MERGE_SHARE_SQL = STAR_SCHEMA_CTES_SQL + """
+, c AS (SELECT repository_name, author_username, count(*) AS merged_prs
+        FROM v WHERE is_merged GROUP BY repository_name, author_username)
+, s AS (
+    SELECT *, sum(merged_prs) OVER (PARTITION BY repository_name) AS repo_total_merged,
+           sum(merged_prs) OVER (PARTITION BY repository_name
+                                 ORDER BY merged_prs DESC, author_username ASC NULLS LAST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_prs,
+           row_number() OVER (PARTITION BY repository_name
+                              ORDER BY merged_prs DESC, author_username ASC NULLS LAST) AS author_rank
+    FROM c)
+SELECT repository_name, author_username, merged_prs, CAST(repo_total_merged AS BIGINT) AS repo_total_merged,
+       round(merged_prs * 100.0::DOUBLE / repo_total_merged * 100) / 100 AS pct_of_repo_merges,
+       CAST(cumulative_prs AS BIGINT) AS cumulative_prs,
+       round(cumulative_prs * 100.0::DOUBLE / repo_total_merged * 100) / 100 AS cumulative_pct,
+       CAST(author_rank AS INTEGER) AS author_rank
+FROM s
+"""
+
+TOP_CONTRIBUTORS_SQL = (
+    "SELECT repository_name, author_username, merged_prs, pct_of_repo_merges, cumulative_pct FROM ("
+    + AUTHOR_MERGE_SHARE_SQL + ") WHERE author_rank <= 5"
+)
+
+AUTHORS_TO_THRESHOLD_SQL = (
+    "SELECT repository_name, count(*) AS authors_total, max(repo_total_merged) AS repo_total_merged, "
+    "CAST(min(CASE WHEN cumulative_prs * 100.0 >= repo_total_merged * 80.0 THEN author_rank END) AS BIGINT) "
+    "AS authors_to_80 FROM (" + AUTHOR_MERGE_SHARE_SQL + ") GROUP BY repository_name"
+)
+
+WEEKDAY_VELOCITY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT repository_name, dayname(timezone('UTC', created_at)) AS day_opened, count(*) AS prs_opened,
+       count(merged_at) AS prs_merged,
+       round(round(median(round(cycle_time_hours * 100)), 4)) / 100 AS median_cycle_hrs
+FROM fact WHERE repository_id IS NOT NULL
+GROUP BY repository_name, dayname(timezone('UTC', created_at)), dayofweek(timezone('UTC', created_at))
+ORDER BY repository_name, dayofweek(timezone('UTC', created_at))
+"""
+
+MONTHLY_VELOCITY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT repository_name, strftime(timezone('UTC', created_at), '%Y-%m') AS month, count(*) AS prs_opened,
+       count(merged_at) AS prs_merged,
+       round(round(median(round(cycle_time_hours * 100)), 4)) / 100 AS median_cycle_hrs
+FROM fact WHERE repository_id IS NOT NULL
+GROUP BY repository_name, strftime(timezone('UTC', created_at), '%Y-%m')
+"""
+
+REPOSITORY_SCORECARD_SQL = STAR_SCHEMA_CTES_SQL + """
+, f AS (SELECT * FROM fact WHERE repository_id IS NOT NULL)
+, per_author AS (
+    SELECT repository_name, author_id, count(merged_at) AS m,
+           row_number() OVER (PARTITION BY repository_name
+                              ORDER BY count(merged_at) DESC, author_id) AS rk
+    FROM f WHERE author_id IS NOT NULL GROUP BY repository_name, author_id)
+, top AS (SELECT repository_name, sum(m) AS top_m FROM per_author WHERE rk <= 3 GROUP BY repository_name)
+, agg AS (
+    SELECT repository_name, count(*) AS total_prs, count(merged_at) AS merged_prs,
+           count(DISTINCT author_id) AS authors,
+           quantile_cont(round(cycle_time_hours * 100), 0.5) FILTER (WHERE merged_at IS NOT NULL) AS q50,
+           quantile_cont(round(cycle_time_hours * 100), 0.9) FILTER (WHERE merged_at IS NOT NULL) AS q90
+    FROM f GROUP BY repository_name)
+SELECT a.repository_name, a.total_prs, a.merged_prs, a.merged_prs * 100.0::DOUBLE / a.total_prs AS merge_rate,
+       a.authors, round(round(a.q50, 4)) / 100 AS median_cycle_hrs, round(round(a.q90, 4)) / 100 AS p90_cycle_hrs,
+       CASE WHEN a.merged_prs > 0 THEN coalesce(t.top_m, 0) * 100.0::DOUBLE / a.merged_prs END AS top3_author_share
+FROM agg a LEFT JOIN top t ON a.repository_name = t.repository_name
+"""
+
+AUTHOR_ACTIVITY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT author_user_id AS author_id, author_username, count(*) AS prs_opened, count(merged_at) AS prs_merged,
+       count(DISTINCT repository_name) AS repositories, min(created_at) AS first_seen_at,
+       max(created_at) AS last_seen_at
+FROM stg WHERE author_user_id IS NOT NULL GROUP BY author_user_id, author_username
+"""

@@ -63,3 +63,18 @@ def staging_summary(staging: DataFrame) -> DataFrame:
             hours(F.col("median_c")).alias("median_cycle_time_hours"),
         )
     )
+
+
+# Reference SQL (DuckDB) of the staging summary over the table ``raw_prs``.
+STAGING_SUMMARY_SQL = """
+WITH stg AS (
+    SELECT repository_name, merged_at,
+           round(date_diff('second', created_at, merged_at) / 3600.0::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE
+               AS cycle_time_hours
+    FROM raw_prs
+)
+SELECT repository_name, count(*) AS total_prs, count(merged_at) AS merged_prs,
+       round(round(avg(round(cycle_time_hours * 100)), 4)) / 100 AS avg_cycle_time_hours,
+       round(round(median(round(cycle_time_hours * 100)), 4)) / 100 AS median_cycle_time_hours
+FROM stg GROUP BY repository_name
+"""
