@@ -1,24 +1,27 @@
-"""Dashboard figures as functions of (star view, repository selection, cap).
-
-The serving view is the star view. A *selection* keeps the rows of the named
-repositories (``None`` keeps all, an empty list none); the *capped set* keeps
-the selected merged rows whose cycle time is at most the cap, inclusive. The
-cap only drops rows, it never clamps them.
-
-Distribution figures (box plot, Pareto curve, top-k share) first count rows
-per distinct value, such as (repository, cycle time) or (repository, login),
-so each later stage sees pre-aggregated rows whose number is bounded by the
-distinct values, however many pull requests a hot repository holds.
+"""Dashboard figures as functions of (serving view, repository selection, cap).
+
+The serving view is the star view (:class:`prlens.operators.serving.StarView`).
+A *selection* keeps the rows of the named repositories (``None`` keeps all,
+an empty list none); the *capped set* keeps the selected merged rows whose
+cycle time is at most the cap, inclusive. The cap only drops rows, it never
+clamps them.
+
+Every figure is computed from counts aggregated per author id before the
+author join (see ``StarView.aggregate``): per repository, per (repository,
+cycle time), per (repository, login) or per (repository, weekday). Later
+stages see rows bounded by distinct values, however many pull requests a hot
+repository or author holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL
+from prlens.operators.serving import LOGIN, StarView
 
 DEFAULT_CAP_HOURS = 120.0
 FALLBACK_MAX_HOURS = 200.0
@@ -26,126 +29,124 @@ BOX_FRACTIONS = (0.25, 0.5, 0.75)
 TUKEY_K = 1.5
 
 
-def selected_rows(view: DataFrame, repositories: Iterable[str] | None = None) -> DataFrame:
-    """Rows of the selected repositories; names match exactly, repeats count once."""
-    if repositories is None:
-        return view
-    names = sorted(set(repositories))
-    if not names:
-        return view.where(F.lit(False))
-    return view.where(F.col("repository_name").isin(names))
+def one() -> Column:
+    """The per-row measure of a row count."""
+    return F.lit(1)
 
 
-def cycle_cap_bounds(view: DataFrame) -> DataFrame:
+def cycle_cap_bounds(view: StarView) -> DataFrame:
     """Largest cycle time of the unfiltered view and the default cap.
 
     The maximum falls back to 200 hours when it is NULL (nothing merged) or 0;
     the default cap is the smaller of that and 120 hours.
     """
-    return view.agg(F.max("cycle_time_hours").alias("mx")).select(
+    return view.max_cycle_time().select(
         F.coalesce(F.nullif(F.col("mx"), F.lit(0.0)), F.lit(FALLBACK_MAX_HOURS)).alias("max_cycle_observed")
     ).select("max_cycle_observed",
              F.least(F.col("max_cycle_observed"), F.lit(DEFAULT_CAP_HOURS)).alias("default_cap"))
 
 
-def default_cap(view: DataFrame) -> float:
-    """The default cap as a number, so it can be used as a literal filter."""
+def default_cap(view: StarView) -> float:
+    """The default cap as a number, so that it becomes a literal filter."""
     return float(cycle_cap_bounds(view).first()["default_cap"])
 
 
-def resolve_cap(view: DataFrame, cap: float | None) -> float:
+def resolve_cap(view: StarView, cap: float | None) -> float:
     return default_cap(view) if cap is None else float(cap)
 
 
-def capped_condition(cap) -> F.Column:
-    cap_col = cap if isinstance(cap, F.Column) else F.lit(float(cap))
+def capped_condition(cap) -> Column:
+    cap_col = cap if isinstance(cap, Column) else F.lit(float(cap))
     return F.col("is_merged") & (F.col("cycle_time_hours") <= cap_col)
 
 
-def capped_merged_prs(selected: DataFrame, cap: float) -> DataFrame:
-    """The capped set: selected merged rows with cycle time at most ``cap``."""
-    return selected.where(capped_condition(cap)).select(
+def merged_flag() -> Column:
+    return F.when(F.col("is_merged"), 1).otherwise(0)
+
+
+def capped_merged_prs(view: StarView, cap: float) -> DataFrame:
+    """The capped set row by row: selected merged rows with cycle time at most ``cap``."""
+    return view.rows().where(capped_condition(cap)).select(
         "pr_id", "pr_number", "repository_name", "author_username", "cycle_time_hours")
 
 
-def kpi_merge_rate(selected: DataFrame) -> DataFrame:
-    """Total selected rows, merged rows and the merge rate in percent (0.0 if empty)."""
-    return selected.agg(
-        F.count(F.lit(1)).alias("total_prs"),
-        F.count_if(F.col("is_merged")).alias("merged_prs"),
-    ).select(
-        "total_prs", "merged_prs",
-        F.coalesce(F.try_divide(F.col("merged_prs").cast("double"), F.col("total_prs")) * 100.0,
-                   F.lit(0.0)).alias("merge_rate"),
-    )
+def detail_records(view: StarView) -> DataFrame:
+    """Audit listing of the selected rows, without the cap."""
+    return view.rows().select("pr_number", "repository_name", "author_username", "pr_state",
+                              "created_at", "merged_at", "cycle_time_hours")
+
+
+def available_repositories(view: StarView) -> DataFrame:
+    """Repositories offered for selection: the distinct names in the view."""
+    return view.repository_names()
+
+
+def _rate(part: str, whole: str) -> Column:
+    return F.coalesce(F.try_divide(F.col(part).cast("double"), F.col(whole)) * 100.0, F.lit(0.0))
+
+
+def kpi_merge_rate(view: StarView) -> DataFrame:
+    """Selected rows, merged rows and the merge rate in percent (0.0 if empty)."""
+    totals = view.aggregate([], {"total_prs": one(), "merged_prs": merged_flag()})
+    return totals.select(
+        F.coalesce("total_prs", F.lit(0)).cast("long").alias("total_prs"),
+        F.coalesce("merged_prs", F.lit(0)).cast("long").alias("merged_prs"),
+    ).select("total_prs", "merged_prs", _rate("merged_prs", "total_prs").alias("merge_rate"))
+
 
+def _cycle_counts(view: StarView, cap, keys: Sequence[str] = ()) -> DataFrame:
+    return view.aggregate([*keys, "cycle_time_hours"], {"cnt": one()}, where=capped_condition(cap))
 
-def kpi_median_cycle(capped: DataFrame) -> DataFrame:
+
+def kpi_median_cycle(view: StarView, cap: float) -> DataFrame:
     """Median cycle time of the capped set, unrounded; 0.0 when it is empty."""
-    return capped.agg(
-        F.coalesce(F.median("cycle_time_hours"), F.lit(0.0)).alias("median_cycle"))
+    return _cycle_counts(view, cap).agg(
+        F.coalesce(F.percentile("cycle_time_hours", 0.5, F.col("cnt")), F.lit(0.0)).alias("median_cycle"))
 
 
-def _top_k_rows(capped: DataFrame, k: int) -> DataFrame:
-    """Rows of the ``k`` logins with most rows, one row per login, as ``top``.
+def _login_counts(view: StarView, cap, keys: Sequence[str] = ()) -> DataFrame:
+    return view.aggregate([*keys, LOGIN], {"cnt": one()}, where=capped_condition(cap))
 
-    ``orderBy(...).limit(k)`` plans as a distributed top-k: each partition
-    keeps its best ``k`` and only those reach the final task.
-    """
-    return (
-        capped.where(F.col("author_username").isNotNull())
-        .groupBy("author_username").agg(F.count(F.lit(1)).alias("top"))
-        .orderBy(F.desc("top"), F.asc("author_username"))
-        .limit(k)
-        .select(F.col("top").cast("long").alias("top"))
-    )
 
+def _top_k_and_total(logins: DataFrame, k: int) -> DataFrame:
+    """(top, all): capped rows of the ``k`` logins with most of them, and all
+    capped rows, NULL logins included. ``orderBy(...).limit(k)`` plans as a
+    distributed top-k; the two one-row parts are combined by a union."""
+    top = (logins.where(F.col(LOGIN).isNotNull()).orderBy(F.desc("cnt"), F.asc(LOGIN)).limit(k)
+           .select(F.col("cnt").alias("top"), F.lit(0).cast("long").alias("all")))
+    total = logins.select(F.lit(0).cast("long").alias("top"), F.col("cnt").alias("all"))
+    return top.unionByName(total).agg(F.sum("top").alias("top"), F.sum("all").alias("all"))
 
-def kpi_top3_share(capped: DataFrame, k: int = 3) -> DataFrame:
+
+def kpi_top3_share(view: StarView, cap: float, k: int = 3) -> DataFrame:
     """Percent of capped rows by the ``k`` logins with most of them, pooled
-    over repositories. NULL logins count only in the denominator; 0.0 when
-    the capped set is empty."""
-    top = _top_k_rows(capped, k).select("top", F.lit(0).cast("long").alias("all"))
-    total = capped.agg(F.count(F.lit(1)).alias("all")).select(F.lit(0).cast("long").alias("top"), "all")
-    return top.unionByName(total).agg(F.sum("top").alias("t"), F.sum("all").alias("a")).select(
-        F.coalesce(F.try_divide(F.col("t").cast("double"), F.col("a")) * 100.0, F.lit(0.0)).alias("top3_share"))
+    over repositories; NULL logins count only in the denominator."""
+    return _top_k_and_total(_login_counts(view, cap), k).select(_rate("top", "all").alias("top3_share"))
 
 
-def dashboard_kpis(selected: DataFrame, cap: float, k: int = 3) -> DataFrame:
+def dashboard_kpis(view: StarView, cap: float, k: int = 3) -> DataFrame:
     """All four KPIs in one row: merge figures over the selection, median and
     top-``k`` share over the capped set."""
-    cond = capped_condition(cap)
-    base = selected.agg(
-        F.count(F.lit(1)).alias("total_prs"),
-        F.count_if(F.col("is_merged")).alias("merged_prs"),
-        F.median(F.when(cond, F.col("cycle_time_hours"))).alias("median_cycle"),
-        F.count_if(cond).alias("capped_n"),
-    ).withColumn("top", F.lit(None).cast("long"))
-    top = _top_k_rows(selected.where(cond), k).select(
-        F.lit(None).cast("long").alias("total_prs"), F.lit(None).cast("long").alias("merged_prs"),
-        F.lit(None).cast("double").alias("median_cycle"), F.lit(None).cast("long").alias("capped_n"),
-        "top")
-    both = base.unionByName(top).agg(
-        F.max("total_prs").alias("total_prs"), F.max("merged_prs").alias("merged_prs"),
-        F.max("median_cycle").alias("median_cycle"), F.max("capped_n").alias("capped_n"),
-        F.sum("top").alias("top"))
+    null_long, null_double = F.lit(None).cast("long"), F.lit(None).cast("double")
+    totals = kpi_merge_rate(view).select("total_prs", "merged_prs", null_double.alias("median_cycle"),
+                                         null_long.alias("top"), null_long.alias("all"))
+    median = kpi_median_cycle(view, cap).select(null_long.alias("total_prs"), null_long.alias("merged_prs"),
+                                                "median_cycle", null_long.alias("top"), null_long.alias("all"))
+    top = _top_k_and_total(_login_counts(view, cap), k).select(
+        null_long.alias("total_prs"), null_long.alias("merged_prs"), null_double.alias("median_cycle"),
+        "top", "all")
+    both = totals.unionByName(median).unionByName(top).agg(
+        *[F.max(c).alias(c) for c in ("total_prs", "merged_prs", "median_cycle", "top", "all")])
     return both.select(
         F.lit(float(cap)).alias("cap_used"),
         "total_prs",
         "merged_prs",
-        F.coalesce(F.try_divide(F.col("merged_prs").cast("double"), F.col("total_prs")) * 100.0,
-                   F.lit(0.0)).alias("merge_rate"),
-        F.coalesce(F.col("median_cycle"), F.lit(0.0)).alias("median_cycle"),
-        F.coalesce(F.try_divide(F.col("top").cast("double"), F.col("capped_n")) * 100.0,
-                   F.lit(0.0)).alias("top3_share"),
+        _rate("merged_prs", "total_prs").alias("merge_rate"),
+        F.coalesce("median_cycle", F.lit(0.0)).alias("median_cycle"),
+        _rate("top", "all").alias("top3_share"),
     )
 
 
-def value_counts(rows: DataFrame, keys: Sequence[str], value: str = "cycle_time_hours") -> DataFrame:
-    """Rows per (keys, value): the input of the box-plot statistics."""
-    return rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-
-
 def box_stats_from_counts(counts: DataFrame, keys: Sequence[str],
                           value: str = "cycle_time_hours") -> DataFrame:
     """Tukey box-plot numbers per group from (keys, value, cnt) rows.
@@ -180,9 +181,9 @@ def box_stats_from_counts(counts: DataFrame, keys: Sequence[str],
     )
 
 
-def cycle_time_box_stats(capped: DataFrame) -> DataFrame:
+def cycle_time_box_stats(view: StarView, cap: float) -> DataFrame:
     """Box-plot numbers of the capped cycle times per repository."""
-    return box_stats_from_counts(value_counts(capped, ["repository_name"]), ["repository_name"])
+    return box_stats_from_counts(_cycle_counts(view, cap, ["repository_name"]), ["repository_name"])
 
 
 def pareto_from_counts(counts: DataFrame, keys: Sequence[str], threshold_pct: float = 80.0) -> DataFrame:
@@ -192,47 +193,33 @@ def pareto_from_counts(counts: DataFrame, keys: Sequence[str], threshold_pct: fl
     share is of the group's merges by non-NULL logins and is not rounded.
     """
     keys = list(keys)
-    c = counts.where(F.col("author_username").isNotNull())
+    c = counts.where(F.col(LOGIN).isNotNull())
     group = Window.partitionBy(*keys)
-    ordered = group.orderBy(F.desc("merges"), F.asc("author_username"))
+    ordered = group.orderBy(F.desc("merges"), F.asc(LOGIN))
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         c.withColumn("cum", F.sum("merges").over(running))
         .withColumn("tot", F.sum("merges").over(group))
         .withColumn("author_rank", F.row_number().over(ordered).cast("int"))
         .withColumn("cumulative_pct", F.col("cum") * 100.0 / F.col("tot"))
-        .select(*keys, "author_username", F.col("merges").cast("long").alias("merges"),
+        .select(*keys, LOGIN, F.col("merges").cast("long").alias("merges"),
                 "cumulative_pct", "author_rank",
                 (F.col("cumulative_pct") >= float(threshold_pct)).alias("reaches_threshold"))
     )
 
 
-def contributor_pareto(capped: DataFrame, threshold_pct: float = 80.0) -> DataFrame:
+def contributor_pareto(view: StarView, cap: float, threshold_pct: float = 80.0) -> DataFrame:
     """Unrounded Pareto curve of capped merges per repository and login."""
-    counts = capped.groupBy("repository_name", "author_username").agg(
-        F.count(F.lit(1)).alias("merges"))
+    counts = _login_counts(view, cap, ["repository_name"]).withColumnRenamed("cnt", "merges")
     return pareto_from_counts(counts, ["repository_name"], threshold_pct)
 
 
-def weekday_intake(selected: DataFrame) -> DataFrame:
+def weekday_intake(view: StarView) -> DataFrame:
     """PRs opened per repository and weekday; no cap, NULL keys dropped."""
-    return (
-        selected.where(F.col("repository_name").isNotNull() & F.col("day_created").isNotNull()
-                       & F.col("dow_index").isNotNull())
-        .groupBy("repository_name", "day_created", "dow_index")
-        .agg(F.count("pr_id").alias("opened"))
-    )
-
-
-def detail_records(selected: DataFrame) -> DataFrame:
-    """Audit listing of the selected rows, without the cap."""
-    return selected.select("pr_number", "repository_name", "author_username", "pr_state",
-                           "created_at", "merged_at", "cycle_time_hours")
-
-
-def available_repositories(view: DataFrame) -> DataFrame:
-    """Repositories offered for selection: the distinct names in the view."""
-    return view.select("repository_name").distinct()
+    keys = ["repository_name", "day_created", "dow_index"]
+    not_null = F.col("day_created").isNotNull() & F.col("dow_index").isNotNull()
+    opened = F.when(F.col("pr_id").isNotNull(), 1).otherwise(0)
+    return view.aggregate(keys, {"opened": opened}, where=not_null)
 
 
 # Reference SQL (DuckDB) of the dashboard figures for the default selection

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from prlens.functions.exprs import centi, day_name, dow_index, hours, month_label, round2
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL, registered_facts
+from prlens.operators.serving import StarView
 
 REPORT_FRACTIONS = (0.25, 0.5, 0.75, 0.9)
 
@@ -42,17 +43,15 @@ def cycle_time_percentiles(fact: DataFrame, fractions=REPORT_FRACTIONS) -> DataF
     )
 
 
-def author_merge_counts(view: DataFrame) -> DataFrame:
+def author_merge_counts(view: StarView) -> DataFrame:
     """Merged PRs per repository and login over the star view.
 
     A NULL login is a group of its own; an id seen under two logins has each
-    of its merges counted under both, as the star join gives.
+    of its merges counted under both, as the star join gives. Merges are
+    counted per author id before the login join.
     """
-    return (
-        view.where(F.col("is_merged"))
-        .groupBy("repository_name", "author_username")
-        .agg(F.count(F.lit(1)).alias("merged_prs"))
-    )
+    return view.aggregate(["repository_name", "author_username"], {"merged_prs": F.lit(1)},
+                          where=F.col("is_merged"))
 
 
 def _ranking_window():

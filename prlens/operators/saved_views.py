@@ -3,10 +3,10 @@
 A saved view names a repository selection (NULL: every repository of the
 serving view; an empty list: none) and a cap (NULL: the default cap). The
 views are expanded into (view, repository, cap) selection rows, which are
-joined on the repository name with *pre-aggregated* serving-view rows:
-counts per repository, per (repository, cycle time) and per (repository,
-login, cycle time). Each view's cap is then a filter on those rows. No fact
-row is ever copied once per view.
+joined on the repository name with counts of the serving view aggregated per
+repository, per (repository, cycle time), per (repository, login, cycle time)
+and per (repository, weekday). Each view's cap is then a filter on those
+counts. No fact row is ever copied once per view.
 """
 
 from __future__ import annotations
@@ -14,11 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prlens.operators.dashboard import (
-    available_repositories,
-    box_stats_from_counts,
-    pareto_from_counts,
-)
+from prlens.operators.dashboard import box_stats_from_counts, merged_flag, one, pareto_from_counts
+from prlens.operators.serving import LOGIN, StarView
 
 
 def view_parameters(saved_views: DataFrame, default_cap: float) -> DataFrame:
@@ -28,12 +25,12 @@ def view_parameters(saved_views: DataFrame, default_cap: float) -> DataFrame:
         F.coalesce(F.col("cap_hours"), F.lit(float(default_cap))).alias("cap_used"))
 
 
-def view_selections(params: DataFrame, view: DataFrame) -> DataFrame:
+def view_selections(params: DataFrame, view: StarView) -> DataFrame:
     """One row per (view, selected repository name) with the view's cap.
 
     A listed name counts once. A view with a NULL list selects every name of
     the serving view: those rows are the product of two small dimension
-    tables (views selecting everything x available repositories), which is
+    tables (views selecting everything x repositories of the view), which is
     the size of the result by definition.
     """
     listed = params.where(F.col("repositories").isNotNull()).select(
@@ -41,14 +38,13 @@ def view_selections(params: DataFrame, view: DataFrame) -> DataFrame:
         F.explode(F.array_distinct("repositories")).alias("repository_name"),
     ).where(F.col("repository_name").isNotNull())
     every = params.where(F.col("repositories").isNull()).select("view_id", "cap_used") \
-        .crossJoin(available_repositories(view))
+        .crossJoin(view.repository_names())
     return listed.unionByName(every)
 
 
-def _merged_counts(view: DataFrame, *keys: str) -> DataFrame:
-    return (view.where(F.col("is_merged"))
-            .groupBy("repository_name", *keys, "cycle_time_hours")
-            .agg(F.count(F.lit(1)).alias("cnt")))
+def _merged_counts(view: StarView, *keys: str) -> DataFrame:
+    return view.aggregate(["repository_name", *keys, "cycle_time_hours"], {"cnt": one()},
+                          where=F.col("is_merged"))
 
 
 def _capped(selections: DataFrame, counts: DataFrame) -> DataFrame:
@@ -56,20 +52,18 @@ def _capped(selections: DataFrame, counts: DataFrame) -> DataFrame:
             .where(F.col("cycle_time_hours") <= F.col("cap_used")))
 
 
-def saved_view_kpis(params: DataFrame, selections: DataFrame, view: DataFrame, k: int = 3) -> DataFrame:
+def saved_view_kpis(params: DataFrame, selections: DataFrame, view: StarView, k: int = 3) -> DataFrame:
     """The four dashboard KPIs per saved view (views selecting nothing get zeros)."""
-    per_repo = view.groupBy("repository_name").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_merged")).alias("m"))
+    per_repo = view.aggregate(["repository_name"], {"n": one(), "m": merged_flag()})
     totals = selections.join(per_repo, "repository_name").groupBy("view_id").agg(
         F.sum("n").alias("total_prs"), F.sum("m").alias("merged_prs"))
     med = _capped(selections, _merged_counts(view)).groupBy("view_id").agg(
         F.percentile("cycle_time_hours", 0.5, F.col("cnt")).alias("median_cycle"),
         F.sum("cnt").alias("capped_n"))
-    per_login = (_capped(selections, _merged_counts(view, "author_username"))
-                 .where(F.col("author_username").isNotNull())
-                 .groupBy("view_id", "author_username").agg(F.sum("cnt").alias("m")))
-    rank = F.row_number().over(
-        Window.partitionBy("view_id").orderBy(F.desc("m"), F.asc("author_username")))
+    per_login = (_capped(selections, _merged_counts(view, LOGIN))
+                 .where(F.col(LOGIN).isNotNull())
+                 .groupBy("view_id", LOGIN).agg(F.sum("cnt").alias("m")))
+    rank = F.row_number().over(Window.partitionBy("view_id").orderBy(F.desc("m"), F.asc(LOGIN)))
     top = per_login.withColumn("rk", rank).where(F.col("rk") <= k) \
         .groupBy("view_id").agg(F.sum("m").alias("top"))
     return (
@@ -91,26 +85,26 @@ def saved_view_kpis(params: DataFrame, selections: DataFrame, view: DataFrame, k
     )
 
 
-def saved_view_box_stats(selections: DataFrame, view: DataFrame) -> DataFrame:
+def saved_view_box_stats(selections: DataFrame, view: StarView) -> DataFrame:
     """Box-plot numbers per (view, repository) over the view's capped set."""
     counts = _capped(selections, _merged_counts(view)).select(
         "view_id", "repository_name", "cycle_time_hours", "cnt")
     return box_stats_from_counts(counts, ["view_id", "repository_name"])
 
 
-def saved_view_pareto(selections: DataFrame, view: DataFrame, threshold_pct: float = 80.0) -> DataFrame:
+def saved_view_pareto(selections: DataFrame, view: StarView, threshold_pct: float = 80.0) -> DataFrame:
     """Pareto curve per (view, repository, login) over the view's capped set."""
-    counts = (_capped(selections, _merged_counts(view, "author_username"))
-              .groupBy("view_id", "repository_name", "author_username")
+    counts = (_capped(selections, _merged_counts(view, LOGIN))
+              .groupBy("view_id", "repository_name", LOGIN)
               .agg(F.sum("cnt").alias("merges")))
     return pareto_from_counts(counts, ["view_id", "repository_name"], threshold_pct)
 
 
-def saved_view_weekday_intake(selections: DataFrame, view: DataFrame) -> DataFrame:
+def saved_view_weekday_intake(selections: DataFrame, view: StarView) -> DataFrame:
     """PRs opened per (view, repository, weekday); caps are ignored."""
-    per_day = (view.where(F.col("day_created").isNotNull() & F.col("dow_index").isNotNull())
-               .groupBy("repository_name", "day_created", "dow_index")
-               .agg(F.count("pr_id").alias("opened")))
+    opened = F.when(F.col("pr_id").isNotNull(), 1).otherwise(0)
+    per_day = view.aggregate(["repository_name", "day_created", "dow_index"], {"opened": opened},
+                             where=F.col("day_created").isNotNull() & F.col("dow_index").isNotNull())
     pairs = selections.select("view_id", "repository_name").distinct()
     return pairs.join(per_day, "repository_name", "inner").select(
         "view_id", "repository_name", "day_created", "dow_index", "opened")

@@ -15,7 +15,7 @@ def cycle_time_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def author_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merged PRs per repository and login over the star view."""
-    return reports.author_merge_counts(star_from_tables(spark, tables_dir).view)
+    return reports.author_merge_counts(star_from_tables(spark, tables_dir).serving)
 
 
 def author_merge_share(spark: SparkSession, tables_dir: str) -> DataFrame:

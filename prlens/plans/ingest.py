@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from prlens.operators import reports
-from prlens.operators.marts import star_view
+from prlens.operators.serving import StarView
 from prlens.plans.warehouse import checked_row_counts, write_parquet, write_star
 from prlens.operators.staging import stage_pull_requests
 from prlens.sources import api_pages as ap
@@ -63,7 +63,7 @@ def elt_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     written = write_star(staging, read_registry(spark, tables_dir), os.path.join(base, "marts"))
     checked_row_counts(written, staging)
     fact = written["fact_pull_requests"]
-    view = star_view(fact, written["dim_authors"])
+    view = StarView(fact, written["dim_authors"])
     share = reports.author_merge_share(reports.author_merge_counts(view))
     report_dir = os.path.join(base, "reports")
     write_parquet(reports.cycle_time_percentiles(fact), os.path.join(report_dir, "cycle_time_percentiles"))

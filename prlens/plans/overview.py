@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prlens.operators import dashboard as dash
-from prlens.operators import marts, reports
+from prlens.operators import reports
+from prlens.operators.serving import StarView
 from prlens.plans.warehouse import build_star_schema, export_marts
 from prlens.workspace import job_dir
 
@@ -49,7 +50,7 @@ def analytics_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     base = job_dir(spark, tables_dir, "warehouse", out_dir)
     fact = spark.read.parquet(os.path.join(base, "fact_pull_requests"))
     authors = spark.read.parquet(os.path.join(base, "dim_authors"))
-    view = marts.star_view(fact, authors)
+    view = StarView(fact, authors)
     out = job_dir(spark, tables_dir, "reports", out_dir)
     written = {}
     for name, df in (
@@ -76,18 +77,17 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, repositories: Iterab
     dashboard figure for one selection and cap, in long form."""
     export_marts(spark, tables_dir, out_dir)
     base = job_dir(spark, tables_dir, "export", out_dir)
-    view = marts.star_view(spark.read.parquet(os.path.join(base, "fact_pull_requests")),
-                           spark.read.parquet(os.path.join(base, "dim_authors")))
+    view = StarView(spark.read.parquet(os.path.join(base, "fact_pull_requests")),
+                    spark.read.parquet(os.path.join(base, "dim_authors")))
     cap = dash.resolve_cap(view, cap)
-    selected = dash.selected_rows(view, repositories)
-    capped = selected.where(dash.capped_condition(cap))
+    selected = view.select(repositories)
     return _union([
         long_figures(dash.dashboard_kpis(selected, cap), "kpis",
                      ["cap_used", "total_prs", "merged_prs", "merge_rate", "median_cycle", "top3_share"],
                      repository=None),
-        long_figures(dash.cycle_time_box_stats(capped), "box_stats",
+        long_figures(dash.cycle_time_box_stats(selected, cap), "box_stats",
                      ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]),
-        long_figures(dash.contributor_pareto(capped), "pareto",
+        long_figures(dash.contributor_pareto(selected, cap), "pareto",
                      ["merges", "cumulative_pct", "author_rank", "reaches_threshold"],
                      label="author_username"),
         long_figures(dash.weekday_intake(selected), "weekday_intake", ["dow_index", "opened"],

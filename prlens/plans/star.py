@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from prlens.operators import marts
+from prlens.operators.serving import StarView
 from prlens.operators.staging import stage_pull_requests
 from prlens.sources.tables import read_raw_prs, read_registry
 
@@ -23,8 +24,14 @@ class Star:
 
     @property
     def view(self) -> DataFrame:
+        """The joined serving view, row by row."""
         return marts.star_view(self.fact, self.dim_authors)
 
+    @property
+    def serving(self) -> StarView:
+        """The serving view for aggregation before the author join."""
+        return StarView(self.fact, self.dim_authors)
+
 
 def star_from_raw(raw: DataFrame, registry: DataFrame) -> Star:
     staging = stage_pull_requests(raw)

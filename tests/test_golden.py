@@ -56,7 +56,7 @@ def test_weekday_velocity_order_and_values(star):
 
 
 def test_top_contributors(star):
-    share = reports.author_merge_share(reports.author_merge_counts(star.view))
+    share = reports.author_merge_share(reports.author_merge_counts(star.serving))
     got = {(r[0], r[1]): tuple(r)[2:] for r in reports.top_contributors(share).collect()}
     assert got == {
         ("alpha", "ann"): (2, 40.0, 40.0), ("alpha", "bob"): (1, 20.0, 60.0),
@@ -68,27 +68,26 @@ def test_top_contributors(star):
 
 
 def test_top_contributors_cut_keeps_login_order(star):
-    share = reports.author_merge_share(reports.author_merge_counts(star.view))
+    share = reports.author_merge_share(reports.author_merge_counts(star.serving))
     got = sorted((r[0], r[1]) for r in reports.top_contributors(share, n=2).collect())
     assert got == [("alpha", "ann"), ("alpha", "bob"), ("beta", "ann"), ("beta", "eve")]
 
 
 def test_dashboard_figures(star):
-    view = star.view
+    view = star.serving
     assert tuple(dash.cycle_cap_bounds(view).first()) == (200.0, 120.0)
     cap = dash.resolve_cap(view, None)
-    capped = view.where(dash.capped_condition(cap))
     assert tuple(dash.kpi_merge_rate(view).first())[:2] == (11, 9)
     assert dash.kpi_merge_rate(view).first()["merge_rate"] == pytest.approx(900 / 11)
-    assert dash.kpi_median_cycle(capped).first()[0] == 4.75
-    assert dash.kpi_top3_share(capped).first()[0] == pytest.approx(75.0)
+    assert dash.kpi_median_cycle(view, cap).first()[0] == 4.75
+    assert dash.kpi_top3_share(view, cap).first()[0] == pytest.approx(75.0)
     kpis = dash.dashboard_kpis(view, cap).first()
     assert (kpis["cap_used"], kpis["total_prs"], kpis["merged_prs"]) == (120.0, 11, 9)
     assert kpis["median_cycle"] == 4.75 and kpis["top3_share"] == pytest.approx(75.0)
-    box = {r[0]: tuple(r)[1:] for r in dash.cycle_time_box_stats(capped).collect()}
+    box = {r[0]: tuple(r)[1:] for r in dash.cycle_time_box_stats(view, cap).collect()}
     assert box["alpha"] == pytest.approx((4, 0.785, 33.5, 79.5, 0.14, 120.0, 0))
     assert box["beta"] == pytest.approx((4, 3.5, 4.75, 11.625, 2.0, 5.5, 1))
-    pareto = {(r[0], r[1]): (r[2], r[3]) for r in dash.contributor_pareto(capped).collect()}
+    pareto = {(r[0], r[1]): (r[2], r[3]) for r in dash.contributor_pareto(view, cap).collect()}
     assert pareto == {("alpha", "ann"): (2, 50.0), ("alpha", "bob"): (1, 75.0), ("alpha", "cy"): (1, 100.0),
                       ("beta", "eve"): (2, 50.0), ("beta", "ann"): (1, 75.0), ("beta", "fay"): (1, 100.0)}
     intake = {(r[0], r[1]): r[3] for r in dash.weekday_intake(view).collect()}
@@ -98,16 +97,31 @@ def test_dashboard_figures(star):
 
 
 def test_empty_selection_gives_zero_kpis_and_no_rows(star):
-    view = star.view
-    none = dash.selected_rows(view, [])
+    none = star.serving.select([])
     assert tuple(dash.dashboard_kpis(none, 120.0).first()) == (120.0, 0, 0, 0.0, 0.0, 0.0)
     assert dash.weekday_intake(none).count() == 0
-    assert dash.cycle_time_box_stats(none.where(dash.capped_condition(120.0))).count() == 0
+    assert dash.cycle_time_box_stats(none, 120.0).count() == 0
+    assert dash.detail_records(none).count() == 0
+
+
+def test_selection_counts_each_name_once(star):
+    one = star.serving.select(["beta", "beta", "gamma"])
+    assert tuple(dash.kpi_merge_rate(one).first())[:2] == (5, 4)
+
+
+def test_no_merges_fall_back_to_200_hours(spark):
+    rows = [r for r in fixture.raw_rows() if r[9] is None]
+    view = star_from_raw(fixture.raw_df(spark, rows), fixture.registry_df(spark)).serving
+    assert tuple(dash.cycle_cap_bounds(view).first()) == (200.0, 120.0)
+    kpis = dash.dashboard_kpis(view, 120.0).first()
+    assert (kpis["median_cycle"], kpis["top3_share"]) == (0.0, 0.0)
+    assert reports.cycle_time_percentiles(star_from_raw(fixture.raw_df(spark, rows),
+                                                        fixture.registry_df(spark)).fact).count() == 0
 
 
 def test_cap_below_a_value_drops_it_without_changing_merge_rate(star):
-    view = star.view
-    capped = view.where(dash.capped_condition(119.99))
+    view = star.serving
+    capped = dash.capped_merged_prs(view, 119.99)
     assert capped.where(F.col("pr_id") == 104).count() == 0
     assert dash.kpi_merge_rate(view).first()["merged_prs"] == 9
 
@@ -125,6 +139,9 @@ def test_repeated_pr_and_renamed_login(spark):
     # 12 view rows with the repeat; account 1's four fact rows appear once more
     # under its second login.
     assert star.view.count() == 12 + 4
+    assert dash.kpi_merge_rate(star.serving).first()["total_prs"] == 12 + 4
+    counts = {(r[0], r[1]): r[2] for r in reports.author_merge_counts(star.serving).collect()}
+    assert counts[("alpha", "ann")] == 3 and counts[("alpha", "ann2")] == 3
 
 
 def test_unregistered_name_keeps_fact_row_and_leaves_reports(spark):
@@ -141,10 +158,10 @@ def test_unregistered_name_keeps_fact_row_and_leaves_reports(spark):
 
 
 def test_session_time_zone_does_not_move_weekdays(spark, star):
-    before = sorted(tuple(r) for r in dash.weekday_intake(star.view).collect())
+    before = sorted(tuple(r) for r in dash.weekday_intake(star.serving).collect())
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        after = sorted(tuple(r) for r in dash.weekday_intake(star.view).collect())
+        after = sorted(tuple(r) for r in dash.weekday_intake(star.serving).collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after

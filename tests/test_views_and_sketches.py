@@ -24,7 +24,7 @@ def rows(df, drop=()):
 @pytest.mark.parametrize("tables", DIRS)
 def test_saved_views_equal_one_selection_at_a_time(spark, tables):
     d = data_dir(tables)
-    view = star_from_tables(spark, d).view
+    view = star_from_tables(spark, d).serving
     default = dash.default_cap(view)
     kpis = {r["view_id"]: r for r in dashboard.saved_view_kpis(spark, d).collect()}
     box = dashboard.saved_view_box_stats(spark, d)
@@ -32,18 +32,24 @@ def test_saved_views_equal_one_selection_at_a_time(spark, tables):
     intake = dashboard.saved_view_weekday_intake(spark, d)
     for v in read_saved_views(spark, d).collect():
         cap = default if v["cap_hours"] is None else v["cap_hours"]
-        selected = dash.selected_rows(view, v["repositories"])
-        capped = selected.where(dash.capped_condition(cap))
+        selected = view.select(v["repositories"])
+        rows_ = selected.rows()
+        capped = rows_.where(dash.capped_condition(cap))
         one = dash.dashboard_kpis(selected, cap).first()
+        assert one["total_prs"] == rows_.count() and one["merged_prs"] == rows_.where("is_merged").count()
         got = kpis[v["view_id"]]
         assert (got["cap_used"], got["total_prs"], got["merged_prs"]) == \
             (one["cap_used"], one["total_prs"], one["merged_prs"])
         for k in ("merge_rate", "median_cycle", "top3_share"):
             assert got[k] == pytest.approx(one[k], abs=1e-9)
         mine = F.col("view_id") == v["view_id"]
-        assert rows(box.where(mine), drop=("view_id",)) == rows(dash.cycle_time_box_stats(capped))
-        assert rows(pareto.where(mine), drop=("view_id",)) == rows(dash.contributor_pareto(capped))
+        assert rows(box.where(mine), drop=("view_id",)) == rows(dash.cycle_time_box_stats(selected, cap))
+        assert rows(pareto.where(mine), drop=("view_id",)) == rows(dash.contributor_pareto(selected, cap))
         assert rows(intake.where(mine), drop=("view_id",)) == rows(dash.weekday_intake(selected))
+        per_login = capped.where("author_username IS NOT NULL").groupBy("author_username").count()
+        assert sorted(r[1] for r in per_login.collect()) == \
+            sorted(r["merges"] for r in dash.contributor_pareto(selected, cap)
+                   .groupBy("author_username").agg(F.sum("merges").alias("merges")).collect())
 
 
 @pytest.mark.parametrize("tables", DIRS)
