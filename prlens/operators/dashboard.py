@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL
-from prlens.operators.serving import LOGIN, StarView
+from prlens.operators.serving import LOGIN, ROWS, WITH_ID, StarView
 
 DEFAULT_CAP_HOURS = 120.0
 FALLBACK_MAX_HOURS = 200.0
@@ -30,8 +30,8 @@ TUKEY_K = 1.5
 
 
 def one() -> Column:
-    """The per-row measure of a row count."""
-    return F.lit(1)
+    """Measure: view rows."""
+    return F.col(ROWS)
 
 
 def cycle_cap_bounds(view: StarView) -> DataFrame:
@@ -61,7 +61,8 @@ def capped_condition(cap) -> Column:
 
 
 def merged_flag() -> Column:
-    return F.when(F.col("is_merged"), 1).otherwise(0)
+    """Measure: merged view rows."""
+    return F.when(F.col("is_merged"), F.col(ROWS)).otherwise(0)
 
 
 def capped_merged_prs(view: StarView, cap: float) -> DataFrame:
@@ -218,8 +219,7 @@ def weekday_intake(view: StarView) -> DataFrame:
     """PRs opened per repository and weekday; no cap, NULL keys dropped."""
     keys = ["repository_name", "day_created", "dow_index"]
     not_null = F.col("day_created").isNotNull() & F.col("dow_index").isNotNull()
-    opened = F.when(F.col("pr_id").isNotNull(), 1).otherwise(0)
-    return view.aggregate(keys, {"opened": opened}, where=not_null)
+    return view.aggregate(keys, {"opened": F.col(WITH_ID)}, where=not_null)
 
 
 # Reference SQL (DuckDB) of the dashboard figures for the default selection

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prlens.functions.exprs import centi, day_name, dow_index, hours, month_label, round2
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL, registered_facts
-from prlens.operators.serving import StarView
+from prlens.operators.serving import ROWS, StarView
 
 REPORT_FRACTIONS = (0.25, 0.5, 0.75, 0.9)
 
@@ -50,7 +50,7 @@ def author_merge_counts(view: StarView) -> DataFrame:
     of its merges counted under both, as the star join gives. Merges are
     counted per author id before the login join.
     """
-    return view.aggregate(["repository_name", "author_username"], {"merged_prs": F.lit(1)},
+    return view.aggregate(["repository_name", "author_username"], {"merged_prs": F.col(ROWS)},
                           where=F.col("is_merged"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.operators.dashboard import box_stats_from_counts, merged_flag, one, pareto_from_counts
-from prlens.operators.serving import LOGIN, StarView
+from prlens.operators.serving import LOGIN, WITH_ID, StarView
 
 
 def view_parameters(saved_views: DataFrame, default_cap: float) -> DataFrame:
@@ -102,8 +102,7 @@ def saved_view_pareto(selections: DataFrame, view: StarView, threshold_pct: floa
 
 def saved_view_weekday_intake(selections: DataFrame, view: StarView) -> DataFrame:
     """PRs opened per (view, repository, weekday); caps are ignored."""
-    opened = F.when(F.col("pr_id").isNotNull(), 1).otherwise(0)
-    per_day = view.aggregate(["repository_name", "day_created", "dow_index"], {"opened": opened},
+    per_day = view.aggregate(["repository_name", "day_created", "dow_index"], {"opened": F.col(WITH_ID)},
                              where=F.col("day_created").isNotNull() & F.col("dow_index").isNotNull())
     pairs = selections.select("view_id", "repository_name").distinct()
     return pairs.join(per_day, "repository_name", "inner").select(

@@ -16,11 +16,17 @@ The fact side shrinks on the map side before any shuffle, so an author or a
 repository holding a third of all rows costs one pre-aggregated row per task
 instead of a third of the join. :meth:`StarView.rows` still gives the joined
 rows for listings.
+
+All figures of one view start from a single base aggregate, rows per
+(repository, author id, cycle time, merge flag, weekday). Every figure of a
+query reads the same base, so the fact is scanned and shuffled once and the
+other branches reuse that exchange.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +35,11 @@ from prlens.functions.exprs import day_name, dow_index
 from prlens.operators.marts import registered_facts, star_view
 
 LOGIN = "author_username"
+# Grouping columns of the base aggregate, and its two measures: rows, and
+# rows with a non-NULL pr_id.
+BASE_KEYS = ("repository_name", "author_id", "cycle_time_hours", "is_merged", "day_created", "dow_index")
+ROWS = "rows"
+WITH_ID = "with_id"
 # View columns that are derived from fact columns.
 DERIVED = {"day_created": lambda: day_name("created_at"), "dow_index": lambda: dow_index("created_at")}
 
@@ -65,39 +76,49 @@ class StarView:
             return v.where(F.lit(False))
         return v.where(F.col("repository_name").isin(self.repositories))
 
-    def logins(self) -> DataFrame:
+    @cached_property
+    def base(self) -> DataFrame:
+        """Rows per (repository, author id, cycle time, merge flag, weekday)."""
+        return self.facts().groupBy(*BASE_KEYS).agg(
+            F.count(F.lit(1)).alias(ROWS), F.count("pr_id").alias(WITH_ID))
+
+    @cached_property
+    def _logins(self) -> DataFrame:
         return self.authors.select("author_id", LOGIN)
 
-    def logins_per_id(self) -> DataFrame:
+    @cached_property
+    def _logins_per_id(self) -> DataFrame:
         return self.authors.groupBy("author_id").agg(F.count(F.lit(1)).alias("_k"))
 
     def aggregate(self, keys: Iterable[str], measures: Mapping[str, Column],
                   where: Column | None = None) -> DataFrame:
-        """Additive ``measures`` (per fact row, e.g. ``F.lit(1)``) summed over
-        the view rows, grouped by ``keys`` (view columns, the login included).
+        """Additive ``measures`` summed over the view rows, grouped by ``keys``
+        (view columns, the login included).
 
-        Equal to grouping the joined view, without joining fact-sized data.
+        Measures and ``where`` are expressions over the base aggregate's
+        columns: the grouping columns and ``rows`` / ``with_id``. The result
+        equals grouping the joined view, without joining fact-sized data.
         """
         keys = list(keys)
-        f = self.facts()
+        f = self.base
         if where is not None:
             f = f.where(where)
         fact_keys = [k for k in keys if k != LOGIN]
         per_id = f.groupBy(*fact_keys, "author_id").agg(
             *[F.sum(c).alias(name) for name, c in measures.items()])
         if LOGIN in keys:
-            weighted = per_id.join(self.logins(), "author_id")
+            weighted = per_id.join(self._logins, "author_id")
             out = weighted.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in measures])
         else:
-            weighted = per_id.join(self.logins_per_id(), "author_id")
+            weighted = per_id.join(self._logins_per_id, "author_id")
             out = weighted.groupBy(*keys).agg(*[F.sum(F.col(n) * F.col("_k")).alias(n) for n in measures])
         return out.select(*keys, *[F.col(n).cast("long").alias(n) for n in measures])
 
     def max_cycle_time(self) -> DataFrame:
         """Largest cycle time of the view: repeats do not change a maximum, so
         no join is needed."""
-        return self.facts().agg(F.max("cycle_time_hours").alias("mx"))
+        return self.base.agg(F.max("cycle_time_hours").alias("mx"))
 
     def repository_names(self) -> DataFrame:
         """Distinct repository names of the view, without the join."""
-        return self.facts().select("repository_name").distinct()
+        return self.base.select("repository_name").distinct()
