@@ -1,8 +1,8 @@
 """Approximate aggregates with stated error bounds.
 
-They trade exactness for one pass in bounded memory per group: quantile
-sketches and HyperLogLog++ registers merge on the map side, so a repository
-holding a third of all rows still ships only one small sketch per task.
+They trade exactness for one pass in bounded memory per group: quantile and
+HyperLogLog sketches merge on the map side, so a repository holding a third
+of all rows still ships only one small sketch per task.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from prlens.operators.reports import REPORT_FRACTIONS
 
 # 1 / accuracy is the relative rank error of percentile_approx.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the HyperLogLog++ estimate.
-DISTINCT_RSD = 0.005
+# log2 of the HyperLogLog sketch's register count: 2^16 registers give a
+# relative standard error of about 1.04 / 256 = 0.4%.
+DISTINCT_LG_K = 16
 
 
 def approx_cycle_time_percentiles(fact: DataFrame, fractions=REPORT_FRACTIONS,
@@ -34,10 +35,17 @@ def approx_cycle_time_percentiles(fact: DataFrame, fractions=REPORT_FRACTIONS,
     )
 
 
-def approx_distinct_authors(staging: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct author ids per repository name (HyperLogLog++)."""
+def approx_distinct_authors(staging: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct author ids per repository name.
+
+    Uses the Apache DataSketches HyperLogLog sketch: a compact binary buffer
+    that is exact while a group's distinct values are few and switches to
+    registers beyond that. Sketches merge across tasks, and could be stored
+    per landing and merged later.
+    """
+    sketch = F.hll_sketch_agg(F.col("author_user_id"), lg_k)
     return staging.groupBy("repository_name").agg(
-        F.approx_count_distinct("author_user_id", rsd=rsd).cast("long").alias("approx_authors"))
+        F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias("approx_authors"))
 
 
 def heavy_hitter_authors(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
