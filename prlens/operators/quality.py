@@ -197,3 +197,24 @@ SELECT repository_id, repository_name, problem FROM (
     FROM r)
 WHERE problem IS NOT NULL
 """
+
+DUPLICATE_PR_RECORDS_SQL = """
+WITH counts AS (SELECT id, count(*) AS n_rows FROM raw_prs GROUP BY id HAVING count(*) > 1),
+distinct_rows AS (SELECT id, count(*) AS n_distinct_rows, count(DISTINCT updated_at) AS n_versions
+                  FROM (SELECT DISTINCT * FROM raw_prs) GROUP BY id)
+SELECT c.id, c.n_rows, d.n_distinct_rows, d.n_versions FROM counts c JOIN distinct_rows d ON c.id = d.id
+"""
+
+STAGING_QUALITY_REPORT_SQL = """
+SELECT 'repeated_row' AS check_name,
+       (SELECT count(*) FROM raw_prs) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_prs)) AS failing_rows
+UNION ALL SELECT 'superseded_version', count(*) - count(DISTINCT id) FROM raw_prs
+UNION ALL SELECT 'unregistered_repository', count(*) FROM raw_prs r
+    WHERE NOT EXISTS (SELECT 1 FROM repositories g WHERE g.repository_name = r.repository_name)
+UNION ALL SELECT 'missing_author', count(*) FROM raw_prs WHERE "user" IS NULL
+UNION ALL SELECT 'author_without_login', count(*) FROM raw_prs WHERE "user" IS NOT NULL AND "user".login IS NULL
+UNION ALL SELECT 'merged_before_created', count(*) FROM raw_prs WHERE merged_at < created_at
+UNION ALL SELECT 'open_but_merged', count(*) FROM raw_prs WHERE state = 'open' AND merged_at IS NOT NULL
+UNION ALL SELECT 'merged_without_closed_at', count(*) FROM raw_prs
+    WHERE merged_at IS NOT NULL AND closed_at IS NULL
+"""

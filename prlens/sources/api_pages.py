@@ -189,3 +189,107 @@ def as_raw_prs(typed: DataFrame) -> DataFrame:
                   F.struct(F.col("user_login").alias("login"), F.col("user_id").alias("id")))
     return typed.select("id", "number", "repository_name", "state", "title", user.alias("user"),
                         *INSTANT_FIELDS)
+
+
+# Reference SQL (DuckDB) of the page decisions over the table ``api_pages``:
+# copies dropped, each page judged, and the requested prefix of each run.
+FETCH_DECISIONS_CTES_SQL = r"""
+WITH pages AS (
+    SELECT * EXCLUDE (dup) FROM (
+        SELECT *, row_number() OVER (PARTITION BY fetch_id, page ORDER BY requested_at) AS dup
+        FROM api_pages WHERE page >= 1)
+    WHERE dup = 1
+), judged AS (
+    SELECT *, CASE WHEN status IN (403, 429) THEN 'rate_limited'
+                   WHEN status <> 200 THEN 'http_error'
+                   WHEN NOT coalesce(json_valid(body), false) THEN 'invalid'
+                   WHEN json_type(body) <> 'ARRAY' THEN 'invalid'
+                   WHEN json_array_length(body) = 0 THEN 'empty'
+                   ELSE 'kept' END AS outcome
+    FROM pages
+), ordered AS (
+    SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY page) AS rn,
+           coalesce(sum(CASE WHEN outcome <> 'kept' THEN 1 ELSE 0 END) OVER (
+               PARTITION BY fetch_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+               AS stops_before
+    FROM judged
+), requested AS (
+    SELECT *, CASE WHEN outcome IN ('kept', 'empty') THEN CAST(json_array_length(body) AS INTEGER) END
+               AS n_records
+    FROM ordered WHERE page = rn AND stops_before = 0 AND page <= max_pages
+)
+"""
+
+FETCH_PAGES_SQL = FETCH_DECISIONS_CTES_SQL + """
+SELECT fetch_id, repository_name, page, status, n_records, rate_remaining, rate_reset, outcome FROM requested
+"""
+
+FETCH_RUN_TELEMETRY_SQL = FETCH_DECISIONS_CTES_SQL + """
+, per_run AS (
+    SELECT fetch_id, count(*) AS pages_requested, count(*) FILTER (WHERE outcome = 'kept') AS pages_kept,
+           sum(n_records) FILTER (WHERE outcome = 'kept') AS records,
+           arg_max(outcome, page) AS last_outcome, arg_max(status, page) AS last_status,
+           max(page) AS last_page, min(rate_remaining) AS min_rate_remaining,
+           min(requested_at) AS started_at, max(requested_at) AS ended_at
+    FROM requested GROUP BY fetch_id)
+, runs AS (SELECT fetch_id, min(repository_name) AS repository_name, max(max_pages) AS max_pages
+           FROM api_pages GROUP BY fetch_id)
+SELECT r.fetch_id, r.repository_name,
+       CAST(coalesce(p.pages_requested, 0) AS INTEGER) AS pages_requested,
+       CAST(coalesce(p.pages_kept, 0) AS INTEGER) AS pages_kept,
+       CAST(coalesce(p.records, 0) AS BIGINT) AS records,
+       CASE WHEN p.fetch_id IS NULL THEN 'missing_page'
+            WHEN p.last_outcome <> 'kept' THEN p.last_outcome
+            WHEN p.last_page >= r.max_pages THEN 'budget'
+            ELSE 'missing_page' END AS stop_reason,
+       CAST(p.last_status AS INTEGER) AS last_status, p.min_rate_remaining, p.started_at, p.ended_at
+FROM runs r LEFT JOIN per_run p ON r.fetch_id = p.fetch_id
+"""
+
+# Objects of kept pages, each field's validity, and the typed values.
+PAGE_OBJECTS_CTES_SQL = FETCH_DECISIONS_CTES_SQL + r"""
+, objects AS (
+    SELECT fetch_id, page, repository_name, requested_at,
+           unnest(json_extract(body, '$[*]')) AS obj,
+           CAST(unnest(range(CAST(json_array_length(body) AS BIGINT))) AS INTEGER) AS position
+    FROM requested WHERE outcome = 'kept'
+), checked AS (
+    SELECT *,
+        json_type(json_extract(obj, '$.id')) IN ('UBIGINT', 'BIGINT')
+            AND try_cast(json_extract_string(obj, '$.id') AS BIGINT) IS NOT NULL AS id_ok,
+        json_extract_string(obj, '$.created_at') AS c_at, json_extract_string(obj, '$.updated_at') AS u_at,
+        json_extract_string(obj, '$.closed_at') AS x_at, json_extract_string(obj, '$.merged_at') AS m_at
+    FROM objects
+), judged_objects AS (
+    SELECT *, CASE
+        WHEN NOT id_ok THEN 'id'
+        WHEN c_at IS NOT NULL AND NOT (regexp_matches(c_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$') AND try_cast(c_at AS TIMESTAMPTZ) IS NOT NULL) THEN 'created_at'
+        WHEN u_at IS NOT NULL AND NOT (regexp_matches(u_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$') AND try_cast(u_at AS TIMESTAMPTZ) IS NOT NULL) THEN 'updated_at'
+        WHEN x_at IS NOT NULL AND NOT (regexp_matches(x_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$') AND try_cast(x_at AS TIMESTAMPTZ) IS NOT NULL) THEN 'closed_at'
+        WHEN m_at IS NOT NULL AND NOT (regexp_matches(m_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$') AND try_cast(m_at AS TIMESTAMPTZ) IS NOT NULL) THEN 'merged_at'
+        END AS field
+    FROM checked
+)
+"""
+
+PARSE_PAGE_RECORDS_SQL = PAGE_OBJECTS_CTES_SQL + """
+SELECT fetch_id, page, position, repository_name,
+       CAST(json_extract_string(obj, '$.id') AS BIGINT) AS id,
+       CASE WHEN json_type(json_extract(obj, '$.number')) IN ('UBIGINT', 'BIGINT')
+            THEN try_cast(json_extract_string(obj, '$.number') AS BIGINT) END AS number,
+       json_extract_string(obj, '$.state') AS state,
+       json_extract_string(obj, '$.title') AS title,
+       json_extract_string(obj, '$.user.login') AS user_login,
+       CASE WHEN json_type(json_extract(obj, '$.user.id')) IN ('UBIGINT', 'BIGINT')
+            THEN try_cast(json_extract_string(obj, '$.user.id') AS BIGINT) END AS user_id,
+       CAST(c_at AS TIMESTAMPTZ) AS created_at, CAST(u_at AS TIMESTAMPTZ) AS updated_at,
+       CAST(x_at AS TIMESTAMPTZ) AS closed_at, CAST(m_at AS TIMESTAMPTZ) AS merged_at
+FROM judged_objects WHERE field IS NULL
+"""
+
+REJECTED_PAGE_RECORDS_SQL = PAGE_OBJECTS_CTES_SQL + """
+SELECT fetch_id, page, position,
+       CASE WHEN id_ok THEN CAST(json_extract_string(obj, '$.id') AS BIGINT) END AS pr_id,
+       field, CASE WHEN field = 'id' THEN 'bad_id' ELSE 'bad_timestamp' END AS reason
+FROM judged_objects WHERE field IS NOT NULL
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prlens.sources.api_pages import OBJECT_SCHEMA, kept_objects
+from prlens.sources.api_pages import OBJECT_SCHEMA, PAGE_OBJECTS_CTES_SQL, kept_objects
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -50,3 +50,17 @@ def write_landings(landed: DataFrame, path: str) -> None:
 def read_landings(spark: SparkSession, path: str) -> DataFrame:
     """The landed raw zone, one row per landed object."""
     return spark.read.schema(LANDING_SCHEMA).parquet(path).select(*LANDING_COLUMNS)
+
+
+# Reference SQL (DuckDB) of the landed objects over the table ``api_pages``;
+# ``record`` is the object's JSON text.
+LATEST_LANDINGS_SQL = PAGE_OBJECTS_CTES_SQL + """
+, runs AS (SELECT repository_name, fetch_id, min(requested_at) AS first_at FROM objects
+           GROUP BY repository_name, fetch_id)
+, winners AS (SELECT repository_name, arg_max(fetch_id, (first_at, fetch_id)) AS fetch_id FROM runs
+              GROUP BY repository_name)
+SELECT c.repository_name, c.fetch_id, c.page, c.position,
+       CASE WHEN c.id_ok THEN CAST(json_extract_string(c.obj, '$.id') AS BIGINT) END AS pr_id,
+       CAST(c.obj AS VARCHAR) AS record
+FROM checked c JOIN winners w ON c.repository_name = w.repository_name AND c.fetch_id = w.fetch_id
+"""

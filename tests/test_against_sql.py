@@ -1,13 +1,17 @@
 """Each query equals its reference SQL run by DuckDB over the same tables."""
 
+import json
 import os
 
 import pytest
 
 from prlens.operators import dashboard as dash_ops
 from prlens.operators import marts, quality, reports, staging
-from prlens.plans import analytics, audits, dashboard, warehouse
-from tests.compare import assert_same_rows
+from prlens.plans import analytics, audits, dashboard, ingest, warehouse
+from prlens.sources import api_pages as ap
+from prlens.sources.landing import LATEST_LANDINGS_SQL, latest_landings
+from prlens.sources.tables import read_api_pages
+from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 CASES = {
@@ -42,6 +46,12 @@ CASES = {
     "unregistered_repositories": (audits.unregistered_repositories, quality.UNREGISTERED_REPOSITORIES_SQL),
     "renamed_authors": (audits.renamed_authors, quality.RENAMED_AUTHORS_SQL),
     "validate_registry": (audits.validate_registry, quality.VALIDATE_REGISTRY_SQL),
+    "duplicate_pr_records": (audits.duplicate_pr_records, quality.DUPLICATE_PR_RECORDS_SQL),
+    "staging_quality_report": (audits.staging_quality_report, quality.STAGING_QUALITY_REPORT_SQL),
+    "fetch_pages": (ingest.fetch_pages, ap.FETCH_PAGES_SQL),
+    "fetch_run_telemetry": (ingest.fetch_run_telemetry, ap.FETCH_RUN_TELEMETRY_SQL),
+    "parse_page_records": (ingest.parse_page_records, ap.PARSE_PAGE_RECORDS_SQL),
+    "rejected_page_records": (ingest.rejected_page_records, ap.REJECTED_PAGE_RECORDS_SQL),
 }
 
 # Values rounded to hundredths may differ by one hundredth when the exact
@@ -58,3 +68,18 @@ def test_query_matches_sql(spark, name, tables):
     job, sql = CASES[name]
     d = data_dir(tables)
     assert_same_rows(job(spark, d), d, sql, round_tol=0.01 if name in ROUNDED else 0.0)
+
+
+@pytest.mark.parametrize("tables", DIRS)
+def test_landed_objects_match_sql(spark, tables):
+    d = data_dir(tables)
+    landed = latest_landings(read_api_pages(spark, d))
+    cols, expected = duck(d, LATEST_LANDINGS_SQL)
+    assert cols == landed.columns
+    got = landed.collect()
+
+    def norm(rows):
+        return sorted((r[0], r[1], r[2], r[3], r[4], json.dumps(json.loads(r[5]), sort_keys=True))
+                      for r in rows)
+
+    assert norm([tuple(r) for r in got]) == norm(expected)
