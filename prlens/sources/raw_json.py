@@ -43,9 +43,11 @@ def read_raw_json(spark: SparkSession, root: str, multiline: bool = True) -> Dat
 
 def write_raw_json(landed: DataFrame, root: str) -> None:
     """Write landed object texts as JSON Lines, one folder per repository,
-    replacing only the repositories present."""
-    (landed.select("record", "repository_name")
-     .repartition("repository_name")
+    replacing only the repositories present. Rows are spread by (repository,
+    run, page) so that a large repository is written by many tasks."""
+    (landed.select("record", "repository_name", "fetch_id", "page")
+     .repartition("repository_name", "fetch_id", "page")
+     .select("record", "repository_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("repository_name").text(root))
 
