@@ -181,3 +181,31 @@ def test_identities_follow_long_login_chains(spark):
     assert got[40]["component_ids"] == 40 and got[40]["component_logins"] == 40
     assert got[103]["identity_id"] == 103 and got[103]["component_logins"] == 0
     assert got[102]["identity_id"] == 100 and got[102]["component_ids"] == 3
+
+
+def test_merges_rewrite_only_touched_buckets(spark, out_dir):
+    raw = landings(spark).withColumn("input_key", landing_key())
+    table = LatestStateTable(spark, out_dir, bucket_width=100)   # ids 101-107 and 201-205
+    first = raw.where(F.col("repository_name") == "alpha")
+    table.apply(latest_versions(first), first.select("input_key").distinct())
+    second = raw.where(F.col("repository_name") == "beta")
+    table.apply(latest_versions(second), second.select("input_key").distinct())
+    assert sorted((b, v) for b, v, _ in table.manifest()) == [(1, 1), (2, 2)]
+    assert as_set(table.current()) == as_set(latest_versions(raw))
+
+
+def test_unlogged_merge_is_ignored_and_redone(spark, out_dir):
+    raw = landings(spark).withColumn("input_key", landing_key())
+    table = LatestStateTable(spark, out_dir, bucket_width=100)
+    alpha = raw.where(F.col("repository_name") == "alpha")
+    table.apply(latest_versions(alpha), alpha.select("input_key").distinct())
+    before = as_set(table.current())
+    # a merge that stopped after writing its data and bucket list, before its log
+    stray = latest_versions(raw).limit(2).withColumn("pr_title", F.lit("half-written"))
+    stray.write.parquet(os.path.join(out_dir, "data", "version=2", "attempt=astopped", "bucket=1"))
+    spark.createDataFrame([(2, "astopped", 1)], "version long, attempt string, bucket long") \
+        .write.mode("append").parquet(os.path.join(out_dir, "_buckets"))
+    assert as_set(table.current()) == before
+    beta = raw.where(F.col("repository_name") == "beta")
+    assert table.apply(latest_versions(beta), beta.select("input_key").distinct()) == 2
+    assert as_set(table.current()) == as_set(latest_versions(raw))
