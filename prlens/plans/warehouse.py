@@ -28,6 +28,17 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
+    """Materialize ``df`` as catalog table ``table``, replacing any earlier
+    version; with ``path`` the table's Parquet files live there. Returns a
+    reader of the table."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if path:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
 def stage_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the staging table (replacing the previous one) and its
     per-repository summary; return the written staging table."""

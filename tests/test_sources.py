@@ -83,3 +83,20 @@ def test_unparseable_timestamp_fails_the_read(spark, tmp_path):
     (folder / "prs.json").write_text(json.dumps([obj(1, created="not a date")]))
     with pytest.raises(Exception):
         read_raw_json(spark, str(tmp_path)).collect()
+
+
+def test_tagged_landings_union_by_name(spark):
+    from prlens.sources.raw_json import tag_repository, union_landings
+
+    a = tag_repository(spark.createDataFrame([(1, "x")], "id long, title string"), "alpha")
+    b = tag_repository(spark.createDataFrame([("y", 2, True), ("y", 2, True)], "title string, id long, draft boolean"),
+                       "beta")
+    got = sorted(tuple(r) for r in union_landings(a, b).select("id", "title", "repository_name", "draft").collect())
+    assert got == [(1, "x", "alpha", None), (2, "y", "beta", True), (2, "y", "beta", True)]
+
+
+def test_replace_table_overwrites_the_catalog_table(spark):
+    from prlens.plans.warehouse import replace_table
+
+    replace_table(spark.range(3), "prlens_replace_probe")
+    assert replace_table(spark.range(5, 7), "prlens_replace_probe").count() == 2
