@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +21,18 @@ class WorkspaceNotConfigured(RuntimeError):
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder."""
+    """The session's shared checkpoint folder.
+
+    A session on a local master with no checkpoint folder gets a fresh
+    temporary one, since all its tasks share one machine; on a cluster the
+    folder must be configured.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="prlens-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise WorkspaceNotConfigured(
             "set spark.checkpoint.dir to a shared folder, or pass an output folder"

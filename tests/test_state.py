@@ -209,3 +209,12 @@ def test_unlogged_merge_is_ignored_and_redone(spark, out_dir):
     beta = raw.where(F.col("repository_name") == "beta")
     assert table.apply(latest_versions(beta), beta.select("input_key").distinct()) == 2
     assert as_set(table.current()) == as_set(latest_versions(raw))
+
+
+def test_workspace_is_the_checkpoint_folder(spark):
+    from prlens.workspace import job_dir, shared_root
+
+    root = shared_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir")
+    assert job_dir(spark, "/data/a", "x").startswith(root) and job_dir(spark, "/data/a", "x") != \
+        job_dir(spark, "/data/b", "x")
