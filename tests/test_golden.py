@@ -1,5 +1,7 @@
 """Hand-checked answers on the twelve-PR fixture."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -165,3 +167,33 @@ def test_session_time_zone_does_not_move_weekdays(spark, star):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_negative_cycle_time_passes_the_cap(spark):
+    rows = fixture.raw_rows()
+    early = list(rows[0])
+    early[9] = early[6] - dt.timedelta(hours=2)          # PR 101 merged before it was created
+    early[8], early[7] = early[9], early[9]
+    rows[0] = tuple(early)
+    star = star_from_raw(fixture.raw_df(spark, rows), fixture.registry_df(spark))
+    capped = {r["pr_id"]: r["cycle_time_hours"] for r in dash.capped_merged_prs(star.serving, 120.0).collect()}
+    assert capped[101] == -2.0
+    low = {r[0]: r["whisker_low"] for r in dash.cycle_time_box_stats(star.serving, 120.0).collect()}
+    assert low["alpha"] == -2.0
+
+
+def test_author_without_login(spark):
+    rows = fixture.raw_rows()
+    nameless = list(rows[6])
+    nameless[5] = (None, 4)                               # PR 107's account has no login
+    rows[6] = tuple(nameless)
+    star = star_from_raw(fixture.raw_df(spark, rows), fixture.registry_df(spark))
+    counts = {(r[0], r[1]): r[2] for r in reports.author_merge_counts(star.serving).collect()}
+    assert counts[("alpha", None)] == 1
+    view = star.serving
+    pareto = {r[1] for r in dash.contributor_pareto(view, 250.0).collect() if r[0] == "alpha"}
+    assert None not in pareto
+    # Within a 250 h cap there are 9 capped rows (PR 105 has no author); PR 107
+    # (200 h, no login) counts only in the denominator; the top three logins
+    # hold ann 3 + eve 2 + one of the single merges.
+    assert dash.kpi_top3_share(view, 250.0).first()[0] == pytest.approx(6 / 9 * 100)
