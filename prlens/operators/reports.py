@@ -23,19 +23,30 @@ from prlens.operators.serving import ROWS, StarView
 REPORT_FRACTIONS = (0.25, 0.5, 0.75, 0.9)
 
 
+def counted_by_value(rows: DataFrame, keys, measures: dict | None = None) -> DataFrame:
+    """Rows per (keys, cycle time in hundredths ``c``), plus extra summed measures.
+
+    Exact quantiles then run on these counts: the first aggregation spreads a
+    hot group's rows over many reducers by value, and the per-group quantile
+    sees one row per distinct value instead of one partial map per task.
+    """
+    measures = measures or {}
+    return rows.groupBy(*keys, centi().alias("c")).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(name) for name, m in measures.items()])
+
+
 def cycle_time_percentiles(fact: DataFrame, fractions=REPORT_FRACTIONS) -> DataFrame:
     """Report 1: exact interpolated p25, p50, p75 and p90 of merged cycle times.
 
     Uses registered fact rows with ``merged_at`` set, repeats counted and
     negative durations included. Repositories without merges are absent.
     """
-    q = F.percentile(centi(), list(fractions))
     merged = registered_facts(fact).where(F.col("merged_at").isNotNull())
-    agg = merged.groupBy("repository_name").agg(
-        F.count(F.lit(1)).alias("merged_prs_count"), q.alias("q"))
+    agg = counted_by_value(merged, ["repository_name"]).groupBy("repository_name").agg(
+        F.sum("n").alias("merged_prs_count"), F.percentile("c", list(fractions), F.col("n")).alias("q"))
     return agg.select(
         "repository_name",
-        "merged_prs_count",
+        F.col("merged_prs_count").cast("long").alias("merged_prs_count"),
         hours(F.col("q")[0]).alias("p25_hrs"),
         hours(F.col("q")[1]).alias("p50_median_hrs"),
         hours(F.col("q")[2]).alias("p75_hrs"),
@@ -117,31 +128,33 @@ def weekday_velocity(fact: DataFrame) -> DataFrame:
     rows and NULL when none merged. Rows come ordered by repository, then
     Sunday to Saturday.
     """
-    f = registered_facts(fact)
+    keys = ["repository_name", "day_opened", "dow"]
+    f = registered_facts(fact).select(
+        "repository_name", day_name("created_at").alias("day_opened"), dow_index("created_at").alias("dow"),
+        "merged_at", "cycle_time_hours")
     return (
-        f.groupBy("repository_name", day_name("created_at").alias("day_opened"),
-                  dow_index("created_at").alias("dow"))
-        .agg(
-            F.count(F.lit(1)).alias("prs_opened"),
-            F.count("merged_at").alias("prs_merged"),
-            hours(F.median(centi())).alias("median_cycle_hrs"),
-        )
+        _velocity(f, keys)
         .orderBy("repository_name", F.asc_nulls_last("dow"))
         .select("repository_name", "day_opened", "prs_opened", "prs_merged", "median_cycle_hrs")
     )
 
 
+def _velocity(rows: DataFrame, keys) -> DataFrame:
+    """Opened rows, merged rows and the median merged cycle time per group."""
+    merged_flag = F.when(F.col("merged_at").isNotNull(), 1).otherwise(0)
+    counted = counted_by_value(rows, keys, {"m": merged_flag})
+    return counted.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("prs_opened"),
+        F.sum("m").cast("long").alias("prs_merged"),
+        hours(F.percentile("c", 0.5, F.col("n"))).alias("median_cycle_hrs"),
+    )
+
+
 def monthly_velocity(fact: DataFrame) -> DataFrame:
     """Opened, merged and median cycle time per repository and UTC month of opening."""
-    f = registered_facts(fact)
-    return (
-        f.groupBy("repository_name", month_label("created_at").alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("prs_opened"),
-            F.count("merged_at").alias("prs_merged"),
-            hours(F.median(centi())).alias("median_cycle_hrs"),
-        )
-    )
+    f = registered_facts(fact).select(
+        "repository_name", month_label("created_at").alias("month"), "merged_at", "cycle_time_hours")
+    return _velocity(f, ["repository_name", "month"])
 
 
 def repository_scorecard(fact: DataFrame, top_k: int = 3) -> DataFrame:
@@ -167,9 +180,9 @@ def repository_scorecard(fact: DataFrame, top_k: int = 3) -> DataFrame:
               .otherwise(F.lit(0))).alias("top_m"),
     )
     quant = (
-        f.where(F.col("merged_at").isNotNull())
+        counted_by_value(f.where(F.col("merged_at").isNotNull()), ["repository_name"])
         .groupBy("repository_name")
-        .agg(F.percentile(centi(), [0.5, 0.9]).alias("q"))
+        .agg(F.percentile("c", [0.5, 0.9], F.col("n")).alias("q"))
     )
     return volume.join(quant, "repository_name", "left").select(
         "repository_name",

@@ -45,15 +45,21 @@ def staging_summary(staging: DataFrame) -> DataFrame:
 
     Every name counts, registered or not; repeats count each time. Mean and
     median are over the non-NULL cycle times, rounded to hundredths, and NULL
-    when nothing merged.
+    when nothing merged. Rows are first counted per (name, cycle time), so a
+    large repository's values are spread over many reducers before the
+    per-name statistics.
     """
+    merged_flag = F.when(F.col("merged_at").isNotNull(), 1).otherwise(0)
+    counted = staging.groupBy("repository_name", centi().alias("c")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(merged_flag).alias("m"))
     return (
-        staging.groupBy("repository_name")
+        counted.groupBy("repository_name")
         .agg(
-            F.count(F.lit(1)).alias("total_prs"),
-            F.count("merged_at").alias("merged_prs"),
-            F.avg(centi()).alias("avg_c"),
-            F.median(centi()).alias("median_c"),
+            F.sum("n").cast("long").alias("total_prs"),
+            F.sum("m").cast("long").alias("merged_prs"),
+            F.try_divide(F.sum(F.col("c") * F.col("n")).cast("double"),
+                         F.sum(F.when(F.col("c").isNotNull(), F.col("n")))).alias("avg_c"),
+            F.percentile("c", 0.5, F.col("n")).alias("median_c"),
         )
         .select(
             "repository_name",
