@@ -192,14 +192,14 @@ def as_raw_prs(typed: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) of the page decisions over the table ``api_pages``:
-# copies dropped, each page judged, and the requested prefix of each run.
+# copies dropped, each page classified, and the requested prefix of each run.
 FETCH_DECISIONS_CTES_SQL = r"""
 WITH pages AS (
     SELECT * EXCLUDE (dup) FROM (
         SELECT *, row_number() OVER (PARTITION BY fetch_id, page ORDER BY requested_at) AS dup
         FROM api_pages WHERE page >= 1)
     WHERE dup = 1
-), judged AS (
+), classified AS (
     SELECT *, CASE WHEN status IN (403, 429) THEN 'rate_limited'
                    WHEN status <> 200 THEN 'http_error'
                    WHEN NOT coalesce(json_valid(body), false) THEN 'invalid'
@@ -212,7 +212,7 @@ WITH pages AS (
            coalesce(sum(CASE WHEN outcome <> 'kept' THEN 1 ELSE 0 END) OVER (
                PARTITION BY fetch_id ORDER BY page ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
                AS stops_before
-    FROM judged
+    FROM classified
 ), requested AS (
     SELECT *, CASE WHEN outcome IN ('kept', 'empty') THEN CAST(json_array_length(body) AS INTEGER) END
                AS n_records
@@ -260,7 +260,7 @@ PAGE_OBJECTS_CTES_SQL = FETCH_DECISIONS_CTES_SQL + r"""
         json_extract_string(obj, '$.created_at') AS c_at, json_extract_string(obj, '$.updated_at') AS u_at,
         json_extract_string(obj, '$.closed_at') AS x_at, json_extract_string(obj, '$.merged_at') AS m_at
     FROM objects
-), judged_objects AS (
+), classified_objects AS (
     SELECT *, CASE
         WHEN NOT id_ok THEN 'id'
         WHEN c_at IS NOT NULL AND NOT (regexp_matches(c_at, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$') AND try_cast(c_at AS TIMESTAMPTZ) IS NOT NULL) THEN 'created_at'
@@ -284,12 +284,12 @@ SELECT fetch_id, page, position, repository_name,
             THEN try_cast(json_extract_string(obj, '$.user.id') AS BIGINT) END AS user_id,
        CAST(c_at AS TIMESTAMPTZ) AS created_at, CAST(u_at AS TIMESTAMPTZ) AS updated_at,
        CAST(x_at AS TIMESTAMPTZ) AS closed_at, CAST(m_at AS TIMESTAMPTZ) AS merged_at
-FROM judged_objects WHERE field IS NULL
+FROM classified_objects WHERE field IS NULL
 """
 
 REJECTED_PAGE_RECORDS_SQL = PAGE_OBJECTS_CTES_SQL + """
 SELECT fetch_id, page, position,
        CASE WHEN id_ok THEN CAST(json_extract_string(obj, '$.id') AS BIGINT) END AS pr_id,
        field, CASE WHEN field = 'id' THEN 'bad_id' ELSE 'bad_timestamp' END AS reason
-FROM judged_objects WHERE field IS NOT NULL
+FROM classified_objects WHERE field IS NOT NULL
 """
