@@ -70,3 +70,36 @@ def elt_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     write_parquet(reports.top_contributors(share), os.path.join(report_dir, "top_contributors"))
     write_parquet(reports.weekday_velocity(fact), os.path.join(report_dir, "weekday_velocity"))
     return fact
+
+
+# Reference SQL (DuckDB) of the fact the full refresh returns, over the
+# tables ``api_pages`` and ``repositories``: valid objects of each
+# repository's latest run that landed objects, typed and joined to the
+# registry by exact name.
+ELT_FACT_SQL = ap.PAGE_OBJECTS_CTES_SQL + """
+, runs AS (SELECT repository_name, fetch_id, min(requested_at) AS first_at FROM objects
+           GROUP BY repository_name, fetch_id)
+, winners AS (SELECT repository_name, arg_max(fetch_id, (first_at, fetch_id)) AS fetch_id FROM runs
+              GROUP BY repository_name)
+, reg AS (SELECT repository_name, min(repository_id) AS repository_id FROM repositories
+          WHERE repository_name IS NOT NULL GROUP BY repository_name)
+, typed AS (
+    SELECT o.repository_name,
+           CAST(json_extract_string(o.obj, '$.id') AS BIGINT) AS pr_id,
+           CASE WHEN json_type(json_extract(o.obj, '$.number')) IN ('UBIGINT', 'BIGINT')
+                THEN try_cast(json_extract_string(o.obj, '$.number') AS BIGINT) END AS pr_number,
+           CASE WHEN json_type(json_extract(o.obj, '$.user.id')) IN ('UBIGINT', 'BIGINT')
+                THEN try_cast(json_extract_string(o.obj, '$.user.id') AS BIGINT) END AS author_id,
+           json_extract_string(o.obj, '$.state') AS pr_state,
+           json_extract_string(o.obj, '$.title') AS pr_title,
+           CAST(o.c_at AS TIMESTAMPTZ) AS created_at, CAST(o.u_at AS TIMESTAMPTZ) AS updated_at,
+           CAST(o.x_at AS TIMESTAMPTZ) AS closed_at, CAST(o.m_at AS TIMESTAMPTZ) AS merged_at
+    FROM classified_objects o JOIN winners w ON o.repository_name = w.repository_name AND o.fetch_id = w.fetch_id
+    WHERE o.field IS NULL)
+SELECT t.pr_id, t.pr_number, CAST(r.repository_id AS INTEGER) AS repository_id, t.repository_name, t.author_id,
+       t.pr_state, t.pr_title, t.created_at, t.updated_at, t.closed_at, t.merged_at,
+       t.merged_at IS NOT NULL AS is_merged,
+       round(date_diff('second', t.created_at, t.merged_at) / 3600.0::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE
+           AS cycle_time_hours
+FROM typed t LEFT JOIN reg r ON t.repository_name = r.repository_name
+"""

@@ -52,6 +52,7 @@ CASES = {
     "fetch_run_telemetry": (ingest.fetch_run_telemetry, ap.FETCH_RUN_TELEMETRY_SQL),
     "parse_page_records": (ingest.parse_page_records, ap.PARSE_PAGE_RECORDS_SQL),
     "rejected_page_records": (ingest.rejected_page_records, ap.REJECTED_PAGE_RECORDS_SQL),
+    "elt_full_refresh": (ingest.elt_full_refresh, ingest.ELT_FACT_SQL),
 }
 
 # Values rounded to hundredths may differ by one hundredth when the exact
