@@ -56,10 +56,11 @@ def elt_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     base = job_dir(spark, tables_dir, "elt", out_dir)
     landing_path = os.path.join(base, "landing")
     write_landings(latest_landings(read_api_pages(spark, tables_dir)), landing_path)
-    validated = ap.validate_objects(read_landings(spark, landing_path))
+    validated = ap.validate_objects(read_landings(spark, landing_path)).persist()
     write_parquet(ap.rejected_objects(validated), os.path.join(base, "quarantine"))
     raw = ap.as_raw_prs(ap.typed_objects(validated))
     staging = write_parquet(stage_pull_requests(raw), os.path.join(base, "stg_pull_requests"))
+    validated.unpersist()
     written = write_star(staging, read_registry(spark, tables_dir), os.path.join(base, "marts"))
     checked_row_counts(written, staging)
     fact = written["fact_pull_requests"]

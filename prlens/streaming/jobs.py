@@ -61,10 +61,14 @@ def latest_state_stream(landings: DataFrame, table: LatestStateTable, checkpoint
         applied = table.applied_keys()
         if applied is not None and applied.where(F.col("input_key") == key).limit(1).count() > 0:
             return
-        if batch.limit(1).count() == 0:
-            return
-        keys = batch.sparkSession.range(1).select(F.lit(key).alias("input_key"))
-        table.apply(latest_versions(batch), keys)
+        batch = batch.persist()
+        try:
+            if batch.limit(1).count() == 0:
+                return
+            keys = batch.sparkSession.range(1).select(F.lit(key).alias("input_key"))
+            table.apply(latest_versions(batch), keys)
+        finally:
+            batch.unpersist()
 
     writer = landings.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
