@@ -1,5 +1,7 @@
 """The composed report and dashboard jobs agree with the single figures."""
 
+from collections import Counter
+
 import pytest
 
 from prlens.plans import analytics, dashboard, overview
@@ -35,3 +37,27 @@ def test_analytics_reports_match_the_single_reports(spark, out_dir):
     assert len({(k[0], k[1]) for k in t}) == analytics.top_contributors(spark, d).count()
     w = figures(got, "weekday_velocity")
     assert len({(k[0], k[1]) for k in w}) == analytics.weekday_velocity(spark, d).count()
+
+
+def test_streaming_intake_equals_batch_weekday_counts(spark, out_dir):
+    from prlens.plans import streams
+
+    d = data_dir("odd")
+    got = streams.stream_weekday_intake(spark, d, out_dir=out_dir)
+    streamed = {(r["repository_name"], r["day_opened"]): (r["prs_opened"], r["prs_merged"]) for r in got.collect()}
+    batch = {(r["repository_name"], r["day_opened"]): (r["prs_opened"], r["prs_merged"])
+             for r in analytics.weekday_velocity(spark, d).collect()}
+    assert streamed == batch
+
+
+def test_table_preview_returns_distinct_fact_rows(spark):
+    from prlens.plans import warehouse
+
+    d = data_dir("odd")
+    preview = Counter(tuple(r) for r in warehouse.table_preview(spark, d).collect())
+    fact = warehouse.fact_pull_requests(spark, d)
+    assert sum(preview.values()) == 3
+    assert fact.columns == warehouse.table_preview(spark, d).columns
+    for row, times in preview.items():
+        copies = Counter(tuple(r) for r in fact.where(fact.pr_id == row[0]).collect())
+        assert copies[row] >= times
