@@ -146,3 +146,30 @@ class LatestStateTable:
                           F.lit(attempt).alias("attempt"), "input_key") \
             .write.mode("append").parquet(self.log_path)
         return version
+
+
+# Reference SQL (DuckDB) of the latest version per pull request over the
+# table ``raw_prs``; ties on (updated_at, snapshot_at) are broken by the other
+# columns, larger first, NULL lowest.
+LATEST_PULL_REQUESTS_SQL = """
+WITH stg AS (
+    SELECT id AS pr_id, number AS pr_number, repository_name, state AS pr_state, title AS pr_title,
+           "user".login AS author_username, "user".id AS author_user_id,
+           created_at, updated_at, closed_at, merged_at, merged_at IS NOT NULL AS is_merged,
+           round(date_diff('second', created_at, merged_at) / 3600.0::DOUBLE * 100.0::DOUBLE) / 100.0::DOUBLE
+               AS cycle_time_hours,
+           snapshot_at
+    FROM raw_prs
+), ranked AS (
+    SELECT *, count(*) OVER (PARTITION BY pr_id) AS versions,
+           row_number() OVER (PARTITION BY pr_id ORDER BY
+               updated_at DESC NULLS LAST, snapshot_at DESC NULLS LAST, pr_number DESC NULLS LAST,
+               repository_name DESC NULLS LAST, pr_state DESC NULLS LAST, pr_title DESC NULLS LAST,
+               author_username DESC NULLS LAST, author_user_id DESC NULLS LAST, created_at DESC NULLS LAST,
+               closed_at DESC NULLS LAST, merged_at DESC NULLS LAST) AS rn
+    FROM stg
+)
+SELECT pr_id, pr_number, repository_name, pr_state, pr_title, author_username, author_user_id, created_at,
+       updated_at, closed_at, merged_at, is_merged, cycle_time_hours, snapshot_at, versions
+FROM ranked WHERE rn = 1
+"""

@@ -223,3 +223,15 @@ def run_parse_records_stream(spark: SparkSession, pages: DataFrame, out_dir: str
     valid, rejected = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
     _finish(parse_records_stream(pages, valid, rejected, os.path.join(out_dir, "_checkpoint")))
     return spark.read.parquet(valid).drop("batch"), spark.read.parquet(rejected).drop("batch")
+
+
+# Reference SQL (DuckDB) of the running weekday intake once every landing of
+# ``raw_prs`` has been read, with ``repositories`` as the registry.
+WEEKDAY_INTAKE_COUNTS_SQL = """
+SELECT repository_name, dayname(timezone('UTC', created_at)) AS day_opened,
+       CAST(dayofweek(timezone('UTC', created_at)) AS BIGINT) AS dow_index,
+       count(*) AS prs_opened, count(merged_at) AS prs_merged
+FROM raw_prs
+WHERE repository_name IN (SELECT repository_name FROM repositories)
+GROUP BY repository_name, dayname(timezone('UTC', created_at)), dayofweek(timezone('UTC', created_at))
+"""

@@ -6,8 +6,9 @@ import os
 import pytest
 
 from prlens.operators import dashboard as dash_ops
-from prlens.operators import marts, quality, reports, staging
-from prlens.plans import analytics, audits, dashboard, ingest, warehouse
+from prlens.operators import marts, quality, reports, staging, upsert
+from prlens.plans import analytics, audits, dashboard, ingest, streams, warehouse
+from prlens.streaming import jobs as stream_jobs
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import LATEST_LANDINGS_SQL, latest_landings
 from prlens.sources.tables import read_api_pages
@@ -53,6 +54,12 @@ CASES = {
     "parse_page_records": (ingest.parse_page_records, ap.PARSE_PAGE_RECORDS_SQL),
     "rejected_page_records": (ingest.rejected_page_records, ap.REJECTED_PAGE_RECORDS_SQL),
     "elt_full_refresh": (ingest.elt_full_refresh, ingest.ELT_FACT_SQL),
+    "upsert_latest_pull_requests": (warehouse.upsert_latest_pull_requests, upsert.LATEST_PULL_REQUESTS_SQL),
+    "stream_latest_pr_state": (streams.stream_latest_pr_state, upsert.LATEST_PULL_REQUESTS_SQL),
+    "stream_weekday_intake": (streams.stream_weekday_intake, stream_jobs.WEEKDAY_INTAKE_COUNTS_SQL),
+    "stream_stage_raw_zone": (streams.stream_stage_raw_zone, marts.STAGING_SQL),
+    "stream_fetch_pages": (streams.stream_fetch_pages, ap.FETCH_PAGES_SQL),
+    "stream_parse_page_records": (streams.stream_parse_page_records, ap.PARSE_PAGE_RECORDS_SQL),
 }
 
 # Values rounded to hundredths may differ by one hundredth when the exact
