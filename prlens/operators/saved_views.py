@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.operators.dashboard import box_stats_from_counts, merged_flag, one, pareto_from_counts
+from prlens.operators.marts import STAR_SCHEMA_CTES_SQL
 from prlens.operators.serving import LOGIN, WITH_ID, StarView
 
 
@@ -119,3 +120,71 @@ def saved_view_weekday_intake(selections: DataFrame, view: StarView) -> DataFram
     pairs = selections.select("view_id", "repository_name").distinct()
     return pairs.join(per_day, "repository_name", "inner").select(
         "view_id", "repository_name", "day_created", "dow_index", "opened")
+
+
+# Reference SQL (DuckDB) of the saved-view figures over ``raw_prs``,
+# ``repositories`` and ``saved_views``: each view's selected rows ``vrows``
+# and capped rows ``vcapped``.
+SAVED_VIEW_CTES_SQL = STAR_SCHEMA_CTES_SQL + """
+, default_cap AS (SELECT least(coalesce(nullif(max(cycle_time_hours), 0.0), 200.0), 120.0) AS cap FROM v)
+, caps AS (SELECT view_id, coalesce(cap_hours, (SELECT cap FROM default_cap)) AS cap_used FROM saved_views)
+, sel AS (
+    SELECT DISTINCT view_id, repository_name FROM (
+        SELECT view_id, unnest(repositories) AS repository_name FROM saved_views WHERE repositories IS NOT NULL)
+    WHERE repository_name IS NOT NULL
+    UNION
+    SELECT s.view_id, r.repository_name FROM saved_views s, (SELECT DISTINCT repository_name FROM v) r
+    WHERE s.repositories IS NULL)
+, vrows AS (SELECT s.view_id, v.* FROM sel s JOIN v ON s.repository_name = v.repository_name)
+, vcapped AS (SELECT r.* FROM vrows r JOIN caps c ON r.view_id = c.view_id
+              WHERE r.is_merged AND r.cycle_time_hours <= c.cap_used)
+"""
+
+SAVED_VIEW_KPIS_SQL = SAVED_VIEW_CTES_SQL + """
+, tot AS (SELECT view_id, count(*) AS n, count(*) FILTER (WHERE is_merged) AS m FROM vrows GROUP BY view_id)
+, med AS (SELECT view_id, median(cycle_time_hours) AS med, count(*) AS cn FROM vcapped GROUP BY view_id)
+, logins AS (SELECT view_id, author_username, count(*) AS c,
+                    row_number() OVER (PARTITION BY view_id ORDER BY count(*) DESC, author_username) AS rk
+             FROM vcapped WHERE author_username IS NOT NULL GROUP BY view_id, author_username)
+, top AS (SELECT view_id, sum(c) AS t FROM logins WHERE rk <= 3 GROUP BY view_id)
+SELECT c.view_id, c.cap_used, coalesce(tot.n, 0) AS total_prs, coalesce(tot.m, 0) AS merged_prs,
+       coalesce(tot.m::DOUBLE / nullif(tot.n, 0) * 100, 0.0) AS merge_rate,
+       coalesce(med.med, 0.0) AS median_cycle,
+       coalesce(coalesce(top.t, 0)::DOUBLE / nullif(med.cn, 0) * 100, 0.0) AS top3_share
+FROM caps c LEFT JOIN tot ON c.view_id = tot.view_id LEFT JOIN med ON c.view_id = med.view_id
+LEFT JOIN top ON c.view_id = top.view_id
+"""
+
+SAVED_VIEW_BOX_STATS_SQL = SAVED_VIEW_CTES_SQL + """
+, q AS (
+    SELECT view_id, repository_name, count(*) AS n, quantile_cont(cycle_time_hours, 0.25) AS q1,
+           quantile_cont(cycle_time_hours, 0.5) AS median, quantile_cont(cycle_time_hours, 0.75) AS q3
+    FROM vcapped GROUP BY view_id, repository_name)
+, f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT f.view_id, f.repository_name, f.n, f.q1, f.median, f.q3,
+       min(c.cycle_time_hours) FILTER (WHERE c.cycle_time_hours >= f.lo) AS whisker_low,
+       max(c.cycle_time_hours) FILTER (WHERE c.cycle_time_hours <= f.hi) AS whisker_high,
+       count(*) FILTER (WHERE c.cycle_time_hours < f.lo OR c.cycle_time_hours > f.hi) AS n_outliers
+FROM vcapped c JOIN f ON c.view_id = f.view_id AND c.repository_name = f.repository_name
+GROUP BY f.view_id, f.repository_name, f.n, f.q1, f.median, f.q3
+"""
+
+SAVED_VIEW_PARETO_SQL = SAVED_VIEW_CTES_SQL + """
+, c AS (SELECT view_id, repository_name, author_username, count(*) AS merges FROM vcapped
+        WHERE author_username IS NOT NULL GROUP BY view_id, repository_name, author_username)
+, p AS (
+    SELECT *, sum(merges) OVER (PARTITION BY view_id, repository_name ORDER BY merges DESC, author_username
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+           sum(merges) OVER (PARTITION BY view_id, repository_name) AS tot,
+           row_number() OVER (PARTITION BY view_id, repository_name ORDER BY merges DESC, author_username) AS rk
+    FROM c)
+SELECT view_id, repository_name, author_username, merges, cum * 100.0::DOUBLE / tot AS cumulative_pct,
+       CAST(rk AS INTEGER) AS author_rank, cum * 100.0::DOUBLE / tot >= 80 AS reaches_threshold
+FROM p
+"""
+
+SAVED_VIEW_WEEKDAY_INTAKE_SQL = SAVED_VIEW_CTES_SQL + """
+SELECT view_id, repository_name, day_created, dow_index, count(pr_id) AS opened FROM vrows
+WHERE day_created IS NOT NULL AND dow_index IS NOT NULL
+GROUP BY view_id, repository_name, day_created, dow_index
+"""
