@@ -71,3 +71,24 @@ def author_identities(raw: DataFrame) -> DataFrame:
             .select(F.col("v").alias("author_id"), F.col("label").alias("identity_id"),
                     "component_ids",
                     F.coalesce("component_logins", F.lit(0)).cast("long").alias("component_logins")))
+
+
+# Reference SQL (DuckDB) of the identities over ``raw_prs``: reachability
+# through shared logins by a recursive query (fine for checking small
+# tables, quadratic in component size).
+AUTHOR_IDENTITIES_SQL = """
+WITH RECURSIVE ids AS (SELECT DISTINCT "user".id AS v FROM raw_prs WHERE "user".id IS NOT NULL)
+, pairs AS (SELECT DISTINCT "user".id AS v, "user".login AS login FROM raw_prs
+            WHERE "user".id IS NOT NULL AND "user".login IS NOT NULL)
+, edges AS (SELECT DISTINCT a.v AS src, b.v AS dst FROM pairs a JOIN pairs b ON a.login = b.login)
+, reach(v, r) AS (
+    SELECT v, v FROM ids
+    UNION
+    SELECT reach.v, edges.dst FROM reach JOIN edges ON reach.r = edges.src)
+, labels AS (SELECT v, min(r) AS identity_id FROM reach GROUP BY v)
+, sizes AS (SELECT identity_id, count(*) AS component_ids FROM labels GROUP BY identity_id)
+, logins AS (SELECT l.identity_id, count(DISTINCT p.login) AS component_logins
+             FROM labels l JOIN pairs p ON l.v = p.v GROUP BY l.identity_id)
+SELECT l.v AS author_id, l.identity_id, s.component_ids, coalesce(g.component_logins, 0) AS component_logins
+FROM labels l JOIN sizes s ON l.identity_id = s.identity_id LEFT JOIN logins g ON l.identity_id = g.identity_id
+"""

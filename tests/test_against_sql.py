@@ -6,7 +6,7 @@ import os
 import pytest
 
 from prlens.operators import dashboard as dash_ops
-from prlens.operators import marts, quality, reports, saved_views, staging, upsert
+from prlens.operators import identities, marts, quality, reports, saved_views, staging, upsert
 from prlens.plans import analytics, audits, dashboard, ingest, streams, warehouse
 from prlens.streaming import jobs as stream_jobs
 from prlens.sources import api_pages as ap
@@ -64,6 +64,7 @@ CASES = {
     "saved_view_box_stats": (dashboard.saved_view_box_stats, saved_views.SAVED_VIEW_BOX_STATS_SQL),
     "saved_view_pareto": (dashboard.saved_view_pareto, saved_views.SAVED_VIEW_PARETO_SQL),
     "saved_view_weekday_intake": (dashboard.saved_view_weekday_intake, saved_views.SAVED_VIEW_WEEKDAY_INTAKE_SQL),
+    "author_identities": (audits.author_identities, identities.AUTHOR_IDENTITIES_SQL),
 }
 
 # Values rounded to hundredths may differ by one hundredth when the exact
