@@ -65,6 +65,7 @@ CASES = {
     "saved_view_pareto": (dashboard.saved_view_pareto, saved_views.SAVED_VIEW_PARETO_SQL),
     "saved_view_weekday_intake": (dashboard.saved_view_weekday_intake, saved_views.SAVED_VIEW_WEEKDAY_INTAKE_SQL),
     "author_identities": (audits.author_identities, identities.AUTHOR_IDENTITIES_SQL),
+    "stream_rejected_page_records": (streams.stream_rejected_page_records, ap.REJECTED_PAGE_RECORDS_SQL),
 }
 
 # Values rounded to hundredths may differ by one hundredth when the exact
