@@ -50,21 +50,25 @@ def body_array(body: Column | str = "body") -> Column:
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
-    """Every replayed page with its parsed array, outcome and record count,
-    clustered by run with duplicate rows dropped."""
+    """Every replayed page with its array length, outcome and record count,
+    clustered by run with duplicate rows dropped.
+
+    The array length is taken before the shuffle, so jobs that only need the
+    decisions never move response bodies across the network; bodies are
+    parsed into objects only for kept pages (:func:`kept_objects`).
+    """
     status = F.col("status")
-    arr = F.when(status == 200, body_array())
     outcome = (F.when(status.isin(*RATE_LIMITED_STATUSES), F.lit("rate_limited"))
                .when(status != 200, F.lit("http_error"))
-               .when(F.col("arr").isNull(), F.lit("invalid"))
-               .when(F.size("arr") == 0, F.lit("empty"))
+               .when(F.col("n").isNull(), F.lit("invalid"))
+               .when(F.col("n") == 0, F.lit("empty"))
                .otherwise(F.lit(KEPT)))
-    return (pages.repartition("fetch_id")
+    return (pages.withColumn("n", F.when(status == 200, F.json_array_length("body")))
+            .repartition("fetch_id")
             .dropDuplicates(["fetch_id", "page"])
-            .withColumn("arr", arr)
             .withColumn("outcome", outcome)
             .withColumn("n_records",
-                        F.when(F.col("outcome").isin(KEPT, "empty"), F.size("arr")).cast("int")))
+                        F.when(F.col("outcome").isin(KEPT, "empty"), F.col("n")).cast("int")))
 
 
 def requested_pages(pages: DataFrame) -> DataFrame:
@@ -130,7 +134,7 @@ def kept_objects(pages: DataFrame) -> DataFrame:
     """Objects of kept pages: run, page, 0-based position and the object text."""
     return (requested_pages(pages).where(F.col("outcome") == KEPT)
             .select("fetch_id", "repository_name", "page", "requested_at",
-                    F.posexplode("arr").alias("position", "record"))
+                    F.posexplode(body_array()).alias("position", "record"))
             .withColumn("position", F.col("position").cast("int")))
 
 
