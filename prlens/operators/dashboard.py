@@ -4,7 +4,8 @@ The serving view is the star view (:class:`prlens.operators.serving.StarView`).
 A *selection* keeps the rows of the named repositories (``None`` keeps all,
 an empty list none); the *capped set* keeps the selected merged rows whose
 cycle time is at most the cap, inclusive. The cap only drops rows, it never
-clamps them.
+clamps them. A cap is a number or a Column, such as the default cap as a
+scalar subquery.
 
 Every figure is computed from counts aggregated per author id before the
 author join (see ``StarView.aggregate``): per repository, per (repository,
@@ -47,17 +48,27 @@ def cycle_cap_bounds(view: StarView) -> DataFrame:
 
 
 def default_cap(view: StarView) -> float:
-    """The default cap as a number, so that it becomes a literal filter."""
+    """The default cap as a number (runs a Spark job)."""
     return float(cycle_cap_bounds(view).first()["default_cap"])
 
 
-def resolve_cap(view: StarView, cap: float | None) -> float:
-    return default_cap(view) if cap is None else float(cap)
+def default_cap_column(view: StarView) -> Column:
+    """The default cap as a scalar subquery: the query that uses it computes
+    it in the same plan, without a separate job or a trip through Python."""
+    return cycle_cap_bounds(view).select("default_cap").scalar()
+
+
+def resolve_cap(view: StarView, cap: float | None) -> Column:
+    """The cap to use: ``cap`` if given, else the view's default cap."""
+    return default_cap_column(view) if cap is None else F.lit(float(cap))
+
+
+def cap_column(cap) -> Column:
+    return cap if isinstance(cap, Column) else F.lit(float(cap))
 
 
 def capped_condition(cap) -> Column:
-    cap_col = cap if isinstance(cap, Column) else F.lit(float(cap))
-    return F.col("is_merged") & (F.col("cycle_time_hours") <= cap_col)
+    return F.col("is_merged") & (F.col("cycle_time_hours") <= cap_column(cap))
 
 
 def merged_flag() -> Column:
@@ -65,7 +76,7 @@ def merged_flag() -> Column:
     return F.when(F.col("is_merged"), F.col(ROWS)).otherwise(0)
 
 
-def capped_merged_prs(view: StarView, cap: float) -> DataFrame:
+def capped_merged_prs(view: StarView, cap) -> DataFrame:
     """The capped set row by row: selected merged rows with cycle time at most ``cap``."""
     return view.rows().where(capped_condition(cap)).select(
         "pr_id", "pr_number", "repository_name", "author_username", "cycle_time_hours")
@@ -99,7 +110,7 @@ def _cycle_counts(view: StarView, cap, keys: Sequence[str] = ()) -> DataFrame:
     return view.aggregate([*keys, "cycle_time_hours"], {"cnt": one()}, where=capped_condition(cap))
 
 
-def kpi_median_cycle(view: StarView, cap: float) -> DataFrame:
+def kpi_median_cycle(view: StarView, cap) -> DataFrame:
     """Median cycle time of the capped set, unrounded; 0.0 when it is empty."""
     return _cycle_counts(view, cap).agg(
         F.coalesce(F.percentile("cycle_time_hours", 0.5, F.col("cnt")), F.lit(0.0)).alias("median_cycle"))
@@ -119,13 +130,13 @@ def _top_k_and_total(logins: DataFrame, k: int) -> DataFrame:
     return top.unionByName(total).agg(F.sum("top").alias("top"), F.sum("all").alias("all"))
 
 
-def kpi_top3_share(view: StarView, cap: float, k: int = 3) -> DataFrame:
+def kpi_top3_share(view: StarView, cap, k: int = 3) -> DataFrame:
     """Percent of capped rows by the ``k`` logins with most of them, pooled
     over repositories; NULL logins count only in the denominator."""
     return _top_k_and_total(_login_counts(view, cap), k).select(_rate("top", "all").alias("top3_share"))
 
 
-def dashboard_kpis(view: StarView, cap: float, k: int = 3) -> DataFrame:
+def dashboard_kpis(view: StarView, cap, k: int = 3) -> DataFrame:
     """All four KPIs in one row: merge figures over the selection, median and
     top-``k`` share over the capped set."""
     null_long, null_double = F.lit(None).cast("long"), F.lit(None).cast("double")
@@ -139,7 +150,7 @@ def dashboard_kpis(view: StarView, cap: float, k: int = 3) -> DataFrame:
     both = totals.unionByName(median).unionByName(top).agg(
         *[F.max(c).alias(c) for c in ("total_prs", "merged_prs", "median_cycle", "top", "all")])
     return both.select(
-        F.lit(float(cap)).alias("cap_used"),
+        cap_column(cap).cast("double").alias("cap_used"),
         "total_prs",
         "merged_prs",
         _rate("merged_prs", "total_prs").alias("merge_rate"),
@@ -182,7 +193,7 @@ def box_stats_from_counts(counts: DataFrame, keys: Sequence[str],
     )
 
 
-def cycle_time_box_stats(view: StarView, cap: float) -> DataFrame:
+def cycle_time_box_stats(view: StarView, cap) -> DataFrame:
     """Box-plot numbers of the capped cycle times per repository."""
     return box_stats_from_counts(_cycle_counts(view, cap, ["repository_name"]), ["repository_name"])
 
@@ -209,7 +220,7 @@ def pareto_from_counts(counts: DataFrame, keys: Sequence[str], threshold_pct: fl
     )
 
 
-def contributor_pareto(view: StarView, cap: float, threshold_pct: float = 80.0) -> DataFrame:
+def contributor_pareto(view: StarView, cap, threshold_pct: float = 80.0) -> DataFrame:
     """Unrounded Pareto curve of capped merges per repository and login."""
     counts = _login_counts(view, cap, ["repository_name"]).withColumnRenamed("cnt", "merges")
     return pareto_from_counts(counts, ["repository_name"], threshold_pct)

@@ -14,16 +14,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prlens.operators.dashboard import box_stats_from_counts, merged_flag, one, pareto_from_counts
+from prlens.operators.dashboard import box_stats_from_counts, cap_column, merged_flag, one, pareto_from_counts
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL
 from prlens.operators.serving import LOGIN, WITH_ID, StarView
 
 
-def view_parameters(saved_views: DataFrame, default_cap: float) -> DataFrame:
-    """(``view_id``, ``repositories``, ``cap_used``) per saved view."""
+def view_parameters(saved_views: DataFrame, default_cap) -> DataFrame:
+    """(``view_id``, ``repositories``, ``cap_used``) per saved view; the
+    default cap is a number or a Column."""
     return saved_views.select(
         "view_id", "repositories",
-        F.coalesce(F.col("cap_hours"), F.lit(float(default_cap))).alias("cap_used"))
+        F.coalesce(F.col("cap_hours"), cap_column(default_cap).cast("double")).alias("cap_used"))
 
 
 # Views selecting every repository are broadcast to the repository list when

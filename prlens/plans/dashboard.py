@@ -92,7 +92,7 @@ def dashboard_kpis(spark: SparkSession, tables_dir: str,
 
 def _views(spark, tables_dir):
     view = serving_view(spark, tables_dir)
-    params = sv.view_parameters(read_saved_views(spark, tables_dir), dash.default_cap(view))
+    params = sv.view_parameters(read_saved_views(spark, tables_dir), dash.default_cap_column(view))
     return params, sv.view_selections(params, view), view
 
 
