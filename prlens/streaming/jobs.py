@@ -6,7 +6,7 @@
   into the versioned current-state table, keyed by the batch id so a
   replayed batch is not applied twice;
 * weekday intake: a streaming aggregation over a bounded key space
-  (repositories x 7), rewritten whole after every batch;
+  (repositories x 7), published whole by every batch into its own folder;
 * page decisions: a per-run state machine (``applyInPandasWithState``) that
   releases a page once all earlier pages of its run have arrived; bodies are
   parsed on the JVM before and after it, so only page numbers, outcomes and
@@ -94,7 +94,9 @@ def weekday_intake_stream(landings: DataFrame, registry: DataFrame, sink: str, c
               .agg(F.count(F.lit(1)).alias("prs_opened"), F.count("merged_at").alias("prs_merged")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        # each batch publishes the whole (bounded) result into its own folder;
+        # a replayed batch rewrites only its own folder
+        batch.write.mode("overwrite").parquet(os.path.join(sink, f"batch={batch_id}"))
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -106,10 +108,17 @@ def run_weekday_intake_stream(spark: SparkSession, landings: DataFrame, registry
                               out_dir: str) -> DataFrame:
     sink = os.path.join(out_dir, "weekday_intake")
     _finish(weekday_intake_stream(landings, registry, sink, os.path.join(out_dir, "_checkpoint")))
-    return spark.read.parquet(sink).select(
+    return latest_published(spark, sink).select(
         "repository_name", "day_opened", "dow_index", "prs_opened", "prs_merged")
 
 
+def latest_published(spark: SparkSession, sink: str) -> DataFrame:
+    """The result published by the latest batch of a complete-mode sink."""
+    published = spark.read.parquet(sink)
+    latest = published.agg(F.max("batch")).first()[0]
+    return published.where(F.col("batch") == F.lit(latest)).drop("batch")
+
+
 # Columns a page carries into the per-run state machine.
 _PAGE_FIELDS = ("fetch_id", "repository_name", "page", "max_pages", "status", "n_records",
                 "rate_remaining", "rate_reset", "outcome", "records")
