@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from prlens.operators import reports
 from prlens.operators.serving import StarView
-from prlens.plans.warehouse import checked_row_counts, write_parquet, write_star
+from prlens.plans.warehouse import checked_row_counts, write_all, write_parquet, write_star
 from prlens.operators.staging import stage_pull_requests
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import latest_landings, read_landings, write_landings
@@ -67,9 +67,12 @@ def elt_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     view = StarView(fact, written["dim_authors"])
     share = reports.author_merge_share(reports.author_merge_counts(view))
     report_dir = os.path.join(base, "reports")
-    write_parquet(reports.cycle_time_percentiles(fact), os.path.join(report_dir, "cycle_time_percentiles"))
-    write_parquet(reports.top_contributors(share), os.path.join(report_dir, "top_contributors"))
-    write_parquet(reports.weekday_velocity(fact), os.path.join(report_dir, "weekday_velocity"))
+    write_all({
+        "cycle_time_percentiles": (reports.cycle_time_percentiles(fact),
+                                   os.path.join(report_dir, "cycle_time_percentiles")),
+        "top_contributors": (reports.top_contributors(share), os.path.join(report_dir, "top_contributors")),
+        "weekday_velocity": (reports.weekday_velocity(fact), os.path.join(report_dir, "weekday_velocity")),
+    })
     return fact
 
 

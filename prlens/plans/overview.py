@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from prlens.operators import dashboard as dash
 from prlens.operators import reports
 from prlens.operators.serving import StarView
-from prlens.plans.warehouse import build_star_schema, export_marts
+from prlens.plans.warehouse import build_star_schema, export_marts, write_all
 from prlens.workspace import job_dir
 
 
@@ -52,15 +52,12 @@ def analytics_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     authors = spark.read.parquet(os.path.join(base, "dim_authors"))
     view = StarView(fact, authors)
     out = job_dir(spark, tables_dir, "reports", out_dir)
-    written = {}
-    for name, df in (
-        ("cycle_time_percentiles", reports.cycle_time_percentiles(fact)),
-        ("top_contributors", reports.top_contributors(
-            reports.author_merge_share(reports.author_merge_counts(view)))),
-        ("weekday_velocity", reports.weekday_velocity(fact)),
-    ):
-        df.write.mode("overwrite").parquet(os.path.join(out, name))
-        written[name] = spark.read.parquet(os.path.join(out, name))
+    written = write_all({
+        "cycle_time_percentiles": (reports.cycle_time_percentiles(fact), os.path.join(out, "cycle_time_percentiles")),
+        "top_contributors": (reports.top_contributors(reports.author_merge_share(reports.author_merge_counts(view))),
+                             os.path.join(out, "top_contributors")),
+        "weekday_velocity": (reports.weekday_velocity(fact), os.path.join(out, "weekday_velocity")),
+    })
     return _union([
         long_figures(written["cycle_time_percentiles"], "cycle_time_percentiles",
                      ["merged_prs_count", "p25_hrs", "p50_median_hrs", "p75_hrs", "p90_hrs"]),

@@ -8,6 +8,7 @@ rows, and a rerun after a failed run repairs every output it writes.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,18 @@ def write_parquet(df: DataFrame, path: str, compression: str = "snappy") -> Data
     return df.sparkSession.read.parquet(path)
 
 
+def write_all(outputs: dict[str, tuple[DataFrame, str]], max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent datasets as concurrent Spark jobs; return readers.
+
+    Each write is its own job submitted from a thread of a small pool, so
+    small jobs overlap instead of waiting for each other; a failed write
+    raises after the others finish.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(outputs)))) as pool:
+        futures = {name: pool.submit(write_parquet, df, path) for name, (df, path) in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def replace_table(df: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Materialize ``df`` as catalog table ``table``, replacing any earlier
     version; with ``path`` the table's Parquet files live there. Returns a
@@ -79,7 +92,7 @@ def write_star(staging: DataFrame, registry: DataFrame, base: str) -> dict[str,
         "dim_authors": marts.dim_authors(staging),
         "fact_pull_requests": marts.fact_pull_requests(staging, registry),
     }
-    return {name: write_parquet(df, os.path.join(base, name)) for name, df in built.items()}
+    return write_all({name: (df, os.path.join(base, name)) for name, df in built.items()})
 
 
 def checked_row_counts(written: dict[str, DataFrame], staging: DataFrame) -> DataFrame:
@@ -121,10 +134,10 @@ def export_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     base = job_dir(spark, tables_dir, "export", out_dir)
     marts_by_name = {"dim_repositories": star.dim_repositories, "dim_authors": star.dim_authors,
                      "fact_pull_requests": star.fact}
+    written_all = write_all({name: (df, os.path.join(base, name)) for name, df in marts_by_name.items()})
     parts = []
-    for name, df in marts_by_name.items():
+    for name, written in written_all.items():
         path = os.path.join(base, name)
-        written = write_parquet(df, path, compression="snappy")
         size_kb = float(dataset_size_kb(spark, path).first()["size_kb"])
         parts.append(written.agg(F.count(F.lit(1)).alias("row_count"))
                      .select(F.lit(name).alias("table_name"), "row_count",
