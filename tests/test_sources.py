@@ -100,3 +100,16 @@ def test_replace_table_overwrites_the_catalog_table(spark):
 
     replace_table(spark.range(3), "prlens_replace_probe")
     assert replace_table(spark.range(5, 7), "prlens_replace_probe").count() == 2
+
+
+def test_concurrent_writes_report_a_failed_write(spark, out_dir):
+    import os
+
+    from prlens.plans.warehouse import write_all
+
+    good = spark.range(3)
+    bad = spark.range(3).selectExpr("raise_error('made-up failure for the test') AS x")
+    with pytest.raises(Exception):
+        write_all({"good": (good, os.path.join(out_dir, "good")), "bad": (bad, os.path.join(out_dir, "bad"))})
+    written = write_all({"a": (good, os.path.join(out_dir, "a")), "b": (good, os.path.join(out_dir, "b"))})
+    assert {k: v.count() for k, v in written.items()} == {"a": 3, "b": 3}
