@@ -61,3 +61,9 @@ def test_dashboard_selection_reaches_the_scan(spark):
 def test_no_unconditional_broadcast_hints_on_fact_data(spark):
     text = plan(dashboard.star_view(spark, data_dir("sf0.01")))
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
+
+
+def test_page_decisions_shuffle_no_bodies(spark):
+    text = plan(ingest.fetch_pages(spark, data_dir("sf0.01")))
+    exchanged = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", text)
+    assert exchanged and all("body" not in cols for cols in exchanged)
