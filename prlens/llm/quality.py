@@ -12,6 +12,8 @@ order of rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -78,8 +80,8 @@ def _measure(column: pa.Array) -> list[np.ndarray]:
     breaks = np.flatnonzero(words.data == 10)
     starts = np.union1d(words.offsets[:-1], breaks + 1)
     starts = starts[starts < len(words.data)]
-    ends = np.append(starts[1:], len(words.data))
-    ends = ends - ((words.data[ends - 1] == 10) if len(ends) else 0)
+    ends = np.append(starts[1:], len(words.data))[:len(starts)]
+    ends = ends - (words.data[ends - 1] == 10)
     with_word = np.searchsorted(words.starts, ends) > np.searchsorted(words.starts, starts)
     starts, ends = starts[with_word], ends[with_word]
     line_docs = np.searchsorted(words.offsets, starts, "right") - 1
@@ -208,20 +210,17 @@ def group_estimates(cells: DataFrame, grid: list[str]) -> DataFrame:
     A group under ``MIN_GROUP`` documents takes the cells of its language, and
     a language under that size those of all documents.
     """
-    levels = cells.groupBy("_lang", "_source").agg(F.sum("count").alias("_n"))
-    by_lang = cells.groupBy("_lang").agg(F.sum("count").alias("_n_lang"))
-    levels = levels.join(by_lang.withColumnRenamed("_lang", "_l"), F.col("_lang").eqNullSafe(F.col("_l"))).select(
-        F.col("_lang").alias("_for_lang"), F.col("_source").alias("_for_source"),
-        F.when(F.col("_n") >= MIN_GROUP, F.struct(F.lit(2).alias("level"), F.col("_lang").alias("l"), F.col("_source").alias("s")))
-        .when(F.col("_n_lang") >= MIN_GROUP, F.struct(F.lit(1).alias("level"), F.col("_lang").alias("l"), F.lit(None).cast("string").alias("s")))
-        .otherwise(F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("l"), F.lit(None).cast("string").alias("s")))
-        .alias("_fit"))
-    pooled = cells.select(
-        F.explode(F.array(
-            F.struct(F.lit(2).alias("level"), F.col("_lang").alias("l"), F.col("_source").alias("s")),
-            F.struct(F.lit(1).alias("level"), F.col("_lang").alias("l"), F.lit(None).cast("string").alias("s")),
-            F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("l"), F.lit(None).cast("string").alias("s")),
-        )).alias("_pool"), *grid, "count").groupBy("_pool", *grid).agg(F.sum("count").alias("count"))
+    nothing = F.lit(None).cast("string")
+    pools = {2: (F.col("_lang"), F.col("_source")), 1: (F.col("_lang"), nothing), 0: (nothing, nothing)}
+    sizes = cells.groupBy("_lang", "_source").agg(F.sum("count").alias("_n"))
+    by_lang = cells.groupBy(F.col("_lang").alias("_l")).agg(F.sum("count").alias("_n_lang"))
+    level = F.when(F.col("_n") >= MIN_GROUP, 2).when(F.col("_n_lang") >= MIN_GROUP, 1).otherwise(0)
+    groups = sizes.join(by_lang, F.col("_lang").eqNullSafe(F.col("_l"))).select(
+        F.col("_lang").alias("_for_lang"), F.col("_source").alias("_for_source"), level.alias("_level"),
+        F.when(level > 0, F.col("_lang")).alias("_fit_lang"), F.when(level > 1, F.col("_source")).alias("_fit_source"))
+    flat = reduce(DataFrame.union, (
+        cells.select(F.lit(level).alias("level"), lang.alias("l"), source.alias("s"), *grid, "count")
+        .groupBy("level", "l", "s", *grid).agg(F.sum("count").alias("count")) for level, (lang, source) in pools.items()))
 
     steps = np.array([step for step, _, _ in FEATURES.values()])
 
@@ -231,8 +230,8 @@ def group_estimates(cells: DataFrame, grid: list[str]) -> DataFrame:
         return pd.DataFrame({"level": [pool["level"].iloc[0]], "l": [pool["l"].iloc[0]], "s": [pool["s"].iloc[0]],
                              "_centre": [centre.tolist()], "_inverse": [inverse.ravel().tolist()]})
 
-    flat = pooled.select("_pool.*", *grid, "count")
     fitted = flat.groupBy("level", "l", "s").applyInPandas(
         fit, "level int, l string, s string, _centre array<double>, _inverse array<double>")
-    return levels.join(fitted, F.col("_fit").eqNullSafe(F.struct("level", "l", "s"))).select(
-        "_for_lang", "_for_source", "_centre", "_inverse")
+    same = (F.col("_level") == F.col("level")) & F.col("_fit_lang").eqNullSafe(F.col("l")) \
+        & F.col("_fit_source").eqNullSafe(F.col("s"))
+    return groups.join(fitted, same).select("_for_lang", "_for_source", "_centre", "_inverse")

@@ -24,6 +24,12 @@ PERIOD = 7
 COVER = (0, 1, 3)          # every difference modulo 7 is one between two of these
 ANCHOR = WINDOW - PERIOD + 1
 _SECOND = 0xC2B2AE3D27D4EB4F
+_UPPER = np.uint64(((1 << 32) - 1) << 32)  # second hashes keep 32 bits, next to the first hash in a shuffled row
+
+
+def anchor_names(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """48-bit hashes of anchors; a false match only nominates windows that are compared in full."""
+    return window_hashes(hashes, ANCHOR)[at] >> np.uint64(16)
 
 
 def anchor_starts(first: np.ndarray) -> np.ndarray:
@@ -56,13 +62,13 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     def anchors(group: tuple, table: pa.Table) -> pa.Table:
         hashes, first = hashed_words(table, text)
-        found = np.unique(window_hashes(hashes, ANCHOR)[anchor_starts(first)])
+        found = np.unique(anchor_names(hashes, anchor_starts(first)))
         return pa.table({"block": np.full(len(found), group[0].as_py(), np.int32), "hash": found.view(np.int64)})
 
     def windows(group: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         hashes, first = hashed_words(table, text)
         at = anchor_starts(first)
-        found = window_hashes(hashes, ANCHOR)[at]
+        found = anchor_names(hashes, at)
         _, index, times = np.unique(found, return_inverse=True, return_counts=True)
         elsewhere = np.isin(found, known.column("hash").to_numpy().view(np.uint64))
         starts = windows_around(at[elsewhere | (times[index] > 1)], first)
@@ -71,18 +77,18 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
         names, starts = names[order], starts[order]
         runs = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(names) else np.zeros(0, np.int64)
         owner = ranks(table.column(key))[np.searchsorted(first, starts, "right") - 1]
-        second = window_hashes(hashes, WINDOW, _SECOND)[starts[runs]]
+        second = window_hashes(hashes, WINDOW, _SECOND)[starts[runs]] & _UPPER
+        least = np.minimum.reduceat(owner, runs) if len(runs) else owner
+        most = np.maximum.reduceat(owner, runs) if len(runs) else owner
+        order = np.argsort(least, kind="stable")  # rows of one document together compress better
         return pa.table({
-            "block": np.full(len(runs), group[0].as_py(), np.int32), "hash": names[runs].view(np.int64),
-            "second": second.view(np.int64),
-            "least": np.minimum.reduceat(owner, runs) if len(runs) else owner,
-            "most": np.maximum.reduceat(owner, runs) if len(runs) else owner})
+            "block": np.full(len(runs), group[0].as_py(), np.int32), "least": least[order], "most": most[order],
+            "second": second[order].view(np.int64), "hash": names[runs][order].view(np.int64)})
 
     def remove(group: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
         names = known.column("hash").to_numpy().view(np.uint64)
         order = np.argsort(names, kind="stable")
         names = names[order]
-        second = known.column("second").to_numpy().view(np.uint64)[order]
         least = known.column("least").to_numpy()[order]
         out = []
         for part in slices_of(table, text):
@@ -93,8 +99,6 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
                 found = window_hashes(hashes, WINDOW)[starts]
                 at = np.minimum(np.searchsorted(names, found), len(names) - 1)
                 hit = names[at] == found
-                starts, at = starts[hit], at[hit]
-                hit = second[at] == window_hashes(hashes, WINDOW, _SECOND)[starts]
                 hit &= least[at] < ranks(part.column(key))[words.documents[starts]]
                 starts = starts[hit]
             else:
@@ -111,9 +115,9 @@ def without_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str =
 
     repeated = shared(by_block.applyInArrow(anchors, "block int, hash long")).select("block", "hash")
     found = by_block.cogroup(repeated.groupBy("block")).applyInArrow(
-        windows, "block int, hash long, second long, least long, most long")
+        windows, "block int, least long, most long, second long, hash long")
     same = Window.partitionBy("hash", "second")
     earlier = found.withColumn("least", F.min("least").over(same)).filter("least < most").select(
-        "block", "hash", "second", "least")
+        "block", "least", "hash")
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "block")
     return by_block.cogroup(earlier.groupBy("block")).applyInArrow(remove, f"{fields}, n_words long, n_removed long")

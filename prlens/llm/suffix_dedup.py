@@ -46,7 +46,9 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     """Stretches of ``PASSAGE`` words or more that a document shares with another.
 
     One row per stretch: the key, ``start_word``, ``n_words`` and ``other``, the smallest
-    key seen to share part of it. Stretches that touch or overlap are one. Null,
+    key seen to share part of it. Stretches that touch or overlap are one. A
+    suffix is compared with the nearest other documents in the order, so where
+    several passages overlap, the end of a stretch can stay unreported. Null,
     empty and short texts have none; a passage repeated only within its own
     document is not reported. Keys are integers and not null.
     """
