@@ -2,13 +2,8 @@
 
 Ids are the vertices of a graph; two ids are linked when some rows give them
 the same login. Identities are the connected components, labelled by their
-smallest id. The components are found with iterative minimum-label
-propagation plus pointer jumping (each vertex adopts its label's label),
-which needs a number of rounds logarithmic in the component diameter rather
-than linear. Each login contributes a star of edges to its smallest id, never
-all pairs of the ids that share it. Every round's labels are checkpointed to
-reliable storage, which cuts the lineage and lets a lost executor recompute
-only the current round.
+smallest id (see :mod:`prlens.operators.components`). Each login contributes a
+star of edges to its smallest id, never all pairs of the ids that share it.
 """
 
 from __future__ import annotations
@@ -16,52 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prlens.workspace import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
+from prlens.operators.components import connected_components
 
 
 def login_edges(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Vertices (distinct non-NULL ids) and undirected star edges per login."""
+    """Vertices (distinct non-NULL ids) and star edges per login."""
     ids = raw.where(F.col("user.id").isNotNull()).select(F.col("user.id").alias("v")).distinct()
     pairs = (raw.where(F.col("user.id").isNotNull() & F.col("user.login").isNotNull())
              .select(F.col("user.id").alias("v"), F.col("user.login").alias("login")).distinct())
     root = pairs.groupBy("login").agg(F.min("v").alias("root"))
-    star = pairs.join(root, "login").where(F.col("v") != F.col("root")).select(
-        F.col("v").alias("src"), F.col("root").alias("dst"))
-    edges = star.unionByName(star.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    edges = pairs.join(root, "login").where(F.col("v") != F.col("root")).select(
+        F.col("v").alias("src"), F.col("root").alias("dst")).distinct()
     return ids, edges
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(``v``, ``label``): the smallest vertex of each vertex's component."""
-    spark = vertices.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        neighbour = (edges.join(labels.withColumnRenamed("v", "dst"), "dst")
-                     .groupBy("src").agg(F.min("label").alias("cand"))
-                     .withColumnRenamed("src", "v"))
-        stepped = labels.join(neighbour, "v", "left").select(
-            "v", F.least("label", F.coalesce("cand", "label")).alias("label"))
-        jumped = (stepped.alias("a")
-                  .join(stepped.alias("b"), F.col("a.label") == F.col("b.v"))
-                  .select(F.col("a.v").alias("v"), F.least("a.label", "b.label").alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-
 def author_identities(raw: DataFrame) -> DataFrame:
     """One row per author id: its identity (smallest id of its component), the
     number of ids in the component and the distinct logins they used."""
     vertices, edges = login_edges(raw)
-    labels = connected_components(vertices, edges)
+    linked = connected_components(edges).select(F.col("node").alias("v"), "component")
+    labels = vertices.join(linked, "v", "left").select("v", F.coalesce("component", "v").alias("label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_ids"))
     logins = (raw.where(F.col("user.id").isNotNull() & F.col("user.login").isNotNull())
               .select(F.col("user.id").alias("v"), F.col("user.login").alias("login")).distinct()

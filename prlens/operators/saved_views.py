@@ -27,32 +27,21 @@ def view_parameters(saved_views: DataFrame, default_cap) -> DataFrame:
         F.coalesce(F.col("cap_hours"), cap_column(default_cap).cast("double")).alias("cap_used"))
 
 
-# Views selecting every repository are broadcast to the repository list when
-# there are at most this many of them.
-MAX_BROADCAST_VIEWS = 100_000
-
-
-def view_selections(params: DataFrame, view: StarView,
-                    max_broadcast_views: int = MAX_BROADCAST_VIEWS) -> DataFrame:
+def view_selections(params: DataFrame, view: StarView) -> DataFrame:
     """One row per (view, selected repository name) with the view's cap.
 
     A listed name counts once. A view with a NULL list selects every name of
     the serving view, so its rows are the product of the views selecting
     everything and the view's repositories, which is the size of the result by
-    definition. Both are dimension tables; the views are counted first and
-    broadcast to the repository rows when few, otherwise Spark's distributed
-    product pairs their partitions.
+    definition. Both are dimension tables, and Spark chooses how to pair them by
+    their sizes.
     """
     listed = params.where(F.col("repositories").isNotNull()).select(
         "view_id", "cap_used",
         F.explode(F.array_distinct("repositories")).alias("repository_name"),
     ).where(F.col("repository_name").isNotNull())
     selects_all = params.where(F.col("repositories").isNull()).select("view_id", "cap_used")
-    n_all = selects_all.count()
-    if n_all == 0:
-        return listed
-    side = F.broadcast(selects_all) if n_all <= max_broadcast_views else selects_all
-    every = view.repository_names().crossJoin(side).select("view_id", "cap_used", "repository_name")
+    every = view.repository_names().crossJoin(selects_all).select("view_id", "cap_used", "repository_name")
     return listed.unionByName(every)
 
 

@@ -148,9 +148,9 @@ def export_marts(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return out
 
 
-def landing_key(snapshot_col: str = "snapshot_at") -> F.Column:
-    """Text key of the landing a raw row came from (its snapshot instant)."""
-    return F.concat(F.lit("landing:"), F.unix_micros(F.col(snapshot_col)).cast("string"))
+def landing_key() -> F.Column:
+    """Text key of the landing a raw row came from: its repository and snapshot instant."""
+    return F.concat_ws(":", F.lit("landing"), "repository_name", F.unix_micros("snapshot_at").cast("string"))
 
 
 def upsert_latest_pull_requests(spark: SparkSession, tables_dir: str,

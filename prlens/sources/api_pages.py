@@ -41,12 +41,18 @@ OBJECT_SCHEMA = T.StructType([
 INSTANT_FIELDS = ("created_at", "updated_at", "closed_at", "merged_at")
 
 # ISO-8601 date-time with seconds (optional fraction) and 'Z' or a +-HH:MM offset.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def body_array(body: Column | str = "body") -> Column:
-    """The body as an array of element texts; NULL unless it is a JSON array."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, T.ArrayType(T.StringType()))
+    """The body as an array of element texts; NULL unless the whole body is one strict JSON array.
+
+    Spark's JSON reader ignores what follows the first value, so the body is
+    parsed as the only element of an array: anything after it breaks that array.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]")),
+                          T.ArrayType(T.ArrayType(T.StringType())), {"allowSingleQuotes": "false"})
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
@@ -63,7 +69,7 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
                .when(F.col("n").isNull(), F.lit("invalid"))
                .when(F.col("n") == 0, F.lit("empty"))
                .otherwise(F.lit(KEPT)))
-    return (pages.withColumn("n", F.when(status == 200, F.json_array_length("body")))
+    return (pages.withColumn("n", F.when(status == 200, F.size(body_array())))
             .repartition("fetch_id")
             .dropDuplicates(["fetch_id", "page"])
             .withColumn("outcome", outcome)

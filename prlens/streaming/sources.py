@@ -7,25 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from prlens.schemas import API_PAGE, RAW_PR
 
 
-def file_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None,
+def file_stream(spark: SparkSession, folder: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (optionally only names matching
-    ``file_glob``), read with a fixed schema so no file is sampled."""
+    """Parquet files arriving in ``folder``, read with a fixed schema so no file is sampled."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def raw_landing_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def raw_landing_stream(spark: SparkSession, folder: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw pull-request landings as a stream."""
-    return file_stream(spark, folder, RAW_PR, file_glob, max_files_per_trigger)
+    return file_stream(spark, folder, RAW_PR, max_files_per_trigger)
 
 
-def api_page_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
+def api_page_stream(spark: SparkSession, folder: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Replayed API responses as a stream."""
-    return file_stream(spark, folder, API_PAGE, file_glob, max_files_per_trigger)
+    return file_stream(spark, folder, API_PAGE, max_files_per_trigger)

@@ -48,8 +48,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def input_key(tables_dir: str) -> str:
-    """Stable short name of an input folder."""
-    return hashlib.sha1(os.path.abspath(tables_dir).encode("utf-8")).hexdigest()[:16]
+    """Stable short name of an input folder; a URI is taken as it is, whatever the working folder."""
+    place = tables_dir.rstrip("/") if "://" in tables_dir or tables_dir.startswith("file:") else os.path.abspath(tables_dir)
+    return hashlib.sha1(place.encode("utf-8")).hexdigest()[:16]
 
 
 def job_dir(spark: SparkSession, tables_dir: str, job: str, out_dir: str | None = None) -> str:

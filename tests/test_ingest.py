@@ -2,6 +2,9 @@
 
 import json
 
+import pytest
+from pyspark.sql import functions as F
+
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import latest_landings, read_landings, write_landings
 from tests.pages import obj, page, pages_df
@@ -114,3 +117,17 @@ def test_landing_rerun_is_idempotent(spark, out_dir):
     once = sorted(map(tuple, read_landings(spark, out_dir).collect()))
     write_landings(latest_landings(df), out_dir)
     assert sorted(map(tuple, read_landings(spark, out_dir).collect())) == once
+
+
+@pytest.mark.parametrize("body, length", [
+    ('[{"id":1}] x', None), ("[{'id':1}]", None), ('[{"id":1}', None), ("[1],[2]", None), ('{"id":1}', None),
+    ("", None), ("null", None), (None, None), ("[]", 0), (' [{"id":1}, {"id":2}]\n', 2)])
+def test_only_one_whole_strict_array_is_a_page(spark, body, length):
+    row = spark.createDataFrame([(body,)], "body string").select(F.size(ap.body_array())).first()
+    assert row[0] == length
+
+
+def test_instants_end_with_their_zone(spark):
+    # a made-up object whose instant ends with a line break
+    pages = pages_df(spark, [page(1, "r", 1, objects=[obj(1), obj(2, created="2024-01-05T10:00:00Z\n")])])
+    assert [r["field"] for r in ap.rejected_page_records(pages).collect()] == ["created_at"]

@@ -3,15 +3,18 @@ identity resolution."""
 
 import datetime as dt
 import os
+import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from prlens.operators.components import connected_components
 from prlens.operators.identities import author_identities
 from prlens.operators.upsert import LatestStateTable, latest_versions
 from prlens.plans.incremental import StarMarts, refresh_star
 from prlens.plans.star import star_from_raw
-from prlens.plans.warehouse import landing_key
+from prlens.plans.warehouse import landing_key, upsert_latest_pull_requests
 from prlens.schemas import RAW_PR
 from prlens.streaming import jobs
 from prlens.streaming.sources import api_page_stream, raw_landing_stream
@@ -183,6 +186,37 @@ def test_identities_follow_long_login_chains(spark):
     assert got[102]["identity_id"] == 100 and got[102]["component_ids"] == 3
 
 
+@pytest.mark.parametrize("order", ["rising then falling", "shuffled"])
+def test_components_of_long_chains_in_any_order(spark, order):
+    # a chain of 1,000 ids; the smallest id must reach both ends
+    ids = list(range(1, 1001))
+    if order == "shuffled":
+        random.Random(3).shuffle(ids)
+    else:
+        ids = ids[::2] + ids[1::2][::-1]
+    edges = spark.createDataFrame(list(zip(ids, ids[1:])) + [(5000, 5001), (5001, 5000), (6000, 6000)], "src long, dst long")
+    got = dict(connected_components(edges).collect())
+    assert got == {**dict.fromkeys(ids, 1), 5000: 5000, 5001: 5000, 6000: 6000}
+
+
+def test_landings_of_the_same_instant_are_all_applied(spark, tmp_path):
+    # made-up landings: two repositories land at the same instant, in separate runs
+    rows = landings(spark).withColumn("snapshot_at", F.lit(fixture.SNAPSHOT))
+    rows.where("repository_name = 'alpha'").write.parquet(f"{tmp_path}/raw_prs.parquet")
+    upsert_latest_pull_requests(spark, str(tmp_path), f"{tmp_path}/out")
+    rows.where("repository_name = 'beta'").write.mode("append").parquet(f"{tmp_path}/raw_prs.parquet")
+    got = upsert_latest_pull_requests(spark, str(tmp_path), f"{tmp_path}/out")
+    assert {r[0] for r in got.select("repository_name").distinct().collect()} == {"alpha", "beta"}
+
+
+def test_inputs_with_a_scheme_keep_their_folder(monkeypatch, tmp_path):
+    from prlens.workspace import input_key
+
+    before = input_key("hdfs:///data/prs")
+    monkeypatch.chdir(tmp_path)
+    assert input_key("hdfs:///data/prs/") == before != input_key("hdfs:///data/other")
+
+
 def test_merges_rewrite_only_touched_buckets(spark, out_dir):
     raw = landings(spark).withColumn("input_key", landing_key())
     table = LatestStateTable(spark, out_dir, bucket_width=100)   # ids 101-107 and 201-205
