@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from prlens.llm.wordspans import Words, byte_slices, mix
 
-MAX_POSITIVES = 2_500      # confirmed toxic texts that the classifier is fitted to, at most
-MAX_UNLABELLED = 5_000     # unlabelled texts, at most
+MAX_POSITIVES = 1_200      # confirmed toxic texts that the classifier is fitted to, at most
+MAX_UNLABELLED = 2_400     # unlabelled texts, at most
 MAX_FEATURES = 2_000
 LEAST_TEXTS = 3            # toxic texts that a feature must occur in
 STEM_BYTES = (5, 6, 7, 8)  # lengths of word beginnings
