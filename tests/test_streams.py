@@ -27,6 +27,5 @@ def parts(spark, tmp_path_factory):
 @pytest.mark.parametrize("stream, batch", JOBS, ids=lambda job: job.__name__)
 def test_streams_read_every_part_file(spark, parts, stream, batch):
     got, expected = stream(spark, parts, max_files=1), batch(spark, data_dir("sf0.001"))
-    expected = expected.select(got.columns)
-    assert got.count() == expected.count() > 0
-    assert got.exceptAll(expected).count() == 0 == expected.exceptAll(got).count()
+    got_rows = sorted(map(str, got.collect()))
+    assert got_rows and got_rows == sorted(map(str, expected.select(got.columns).collect()))
