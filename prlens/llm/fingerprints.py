@@ -73,22 +73,22 @@ def likeness(a: str, b: str) -> Column:
 def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts that resemble one with a smaller key: (key, other, jaccard).
 
-    ``prints`` has the key and ``fingerprint`` of each row of ``docs``. Equal
-    fingerprints are first reduced to their smallest key. Keys that agree in a
-    band of the fingerprint are compared with the smallest key in that band,
-    and a Jaccard similarity of the shingle sets of at least ``SIMILARITY``
-    confirms them. Texts without words resemble none.
+    ``prints`` has the key, ``fingerprint`` and ``digest`` (of the text) of each row
+    of ``docs``. Equal digests resemble their smallest key, which alone is
+    compared with others: keys that agree in a band of the fingerprint with the
+    smallest key in that band, where a Jaccard similarity of the shingle sets of
+    at least ``SIMILARITY`` confirms them. Only texts of such pairs are read again.
+    Texts without words resemble none.
     """
     width = 2 * BAND_VALUES
     prints = prints.filter(F.col("fingerprint") != F.lit(b"\xff" * (2 * PERMUTATIONS)))
-    same = Window.partitionBy("fingerprint")
-    least = prints.groupBy("fingerprint").agg(F.min(key).alias("key"))
+    least = prints.groupBy("digest").agg(F.min(key).alias("key"), F.first("fingerprint").alias("fingerprint"))
     bands = least.select("key", F.explode(F.array(
         *(F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * width, width)) for i in range(BANDS)))).alias("band"))
-    pairs = bands.withColumn("other", F.min("key").over(Window.partitionBy("band"))).filter("key <> other") \
-        .select("key", "other").distinct()
-    copies = prints.select(F.col(key).alias("key"), F.min(key).over(same).alias("other")).filter("key <> other")
-    pairs = stored(pairs.union(copies))
+    pairs = stored(bands.withColumn("other", F.min("key").over(Window.partitionBy("band"))).filter("key <> other")
+                   .select("key", "other").distinct())
+    copies = prints.select(key, "digest").join(least.select("digest", F.col("key").alias("other")), "digest") \
+        .filter(F.col(key) != F.col("other")).select(key, "other", F.lit(1.0).alias("jaccard"))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
 
     def confirm(batches):
@@ -102,7 +102,8 @@ def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text:
                 [batch.column("key"), batch.column("other"), pa.array(jaccard, pa.float64())], ["key", "other", "jaccard"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    others = rows.select(F.col("key").alias("other"), F.col("text").alias("other_text"))
-    return rows.join(pairs, "key").join(others, "other").select("key", "other", "text", "other_text") \
-        .mapInArrow(confirm, f"key {kind}, other {kind}, jaccard double") \
-        .filter(F.col("jaccard") >= SIMILARITY).withColumnRenamed("key", key)
+    others = rows.select(F.col("key").alias("other"), F.col("text").alias("other_text")) \
+        .join(pairs.select("other").distinct(), "other", "left_semi")
+    alike = rows.join(pairs, "key").join(others, "other").select("key", "other", "text", "other_text") \
+        .mapInArrow(confirm, f"key {kind}, other {kind}, jaccard double").filter(F.col("jaccard") >= SIMILARITY)
+    return alike.withColumnRenamed("key", key).union(copies)

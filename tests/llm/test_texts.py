@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pyspark.sql import functions as F
+
 from prlens.llm import packing, piece_scan, quality, toxicity
 from prlens.llm.fingerprints import similar_texts, with_fingerprint
 from prlens.llm.wordspans import Words, byte_slices
@@ -114,13 +116,11 @@ def test_fingerprints_find_similar_texts(spark, docs):
     prints = with_fingerprint(table.select("doc_id", "text"))
     values = {r.doc_id: r.fingerprint for r in prints.collect()}
     assert values[4] == values[42] != values[5] and values[43] == values[44]
-    found = {(r.doc_id, r.other) for r in similar_texts(prints.select("doc_id", "fingerprint"), table).collect()}
+    found = {(r.doc_id, r.other) for r in similar_texts(prints.select("doc_id", "fingerprint", F.md5("text").alias("digest")), table).collect()}
     assert (42, 4) in found and found <= {(42, 4), (41, 1)}
 
 
 def test_toxic_texts_score_higher_when_held_out(spark, docs):
-    from pyspark.sql import functions as F
-
     plain = texts_of(300)
     # made-up insults in every third text
     texts = [text + " you grobbling snarf" if i % 3 == 0 else text for i, text in enumerate(plain)]
