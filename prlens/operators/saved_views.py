@@ -4,9 +4,10 @@ A saved view names a repository selection (NULL: every repository of the
 serving view; an empty list: none) and a cap (NULL: the default cap). The
 views are expanded into (view, repository, cap) selection rows, which are
 joined on the repository name with counts of the serving view aggregated per
-repository, per (repository, cycle time), per (repository, login, cycle time)
-and per (repository, weekday). Each view's cap is then a filter on those
-counts. No fact row is ever copied once per view.
+repository, per (repository, cycle time), per (repository, login, cap) and per
+(repository, weekday). Each view's cap is then a filter on those counts. Counts
+by login tell apart only the caps that views use, not single cycle times, so a
+view is joined to at most one row per login and cap.
 """
 
 from __future__ import annotations
@@ -45,14 +46,21 @@ def view_selections(params: DataFrame, view: StarView) -> DataFrame:
     return listed.unionByName(every)
 
 
-def _merged_counts(view: StarView, *keys: str) -> DataFrame:
-    return view.aggregate(["repository_name", *keys, "cycle_time_hours"], {"cnt": one()},
+def _merged_counts(view: StarView) -> DataFrame:
+    return view.aggregate(["repository_name", "cycle_time_hours"], {"cnt": one()},
                           where=F.col("is_merged"))
 
 
-def _capped(selections: DataFrame, counts: DataFrame) -> DataFrame:
-    return (selections.join(counts, "repository_name", "inner")
-            .where(F.col("cycle_time_hours") <= F.col("cap_used")))
+def _login_counts(view: StarView, selections: DataFrame) -> DataFrame:
+    """Merged rows per (repository, login, least cap that keeps them); rows beyond every cap are left out."""
+    caps = selections.select("cap_used").distinct().agg(F.collect_set("cap_used").alias("caps")).scalar()
+    least = F.array_min(F.filter("caps", lambda cap: cap >= F.col("cycle_time_hours")))
+    return view.aggregate(["repository_name", LOGIN, "least_cap"], {"cnt": one()}, where=F.col("is_merged"),
+                          derived={"caps": caps, "least_cap": least}).where(F.col("least_cap").isNotNull())
+
+
+def _capped(selections: DataFrame, counts: DataFrame, value: str = "cycle_time_hours") -> DataFrame:
+    return selections.join(counts, "repository_name", "inner").where(F.col(value) <= F.col("cap_used"))
 
 
 def saved_view_kpis(params: DataFrame, selections: DataFrame, view: StarView, k: int = 3) -> DataFrame:
@@ -63,7 +71,7 @@ def saved_view_kpis(params: DataFrame, selections: DataFrame, view: StarView, k:
     med = _capped(selections, _merged_counts(view)).groupBy("view_id").agg(
         F.percentile("cycle_time_hours", 0.5, F.col("cnt")).alias("median_cycle"),
         F.sum("cnt").alias("capped_n"))
-    per_login = (_capped(selections, _merged_counts(view, LOGIN))
+    per_login = (_capped(selections, _login_counts(view, selections), "least_cap")
                  .where(F.col(LOGIN).isNotNull())
                  .groupBy("view_id", LOGIN).agg(F.sum("cnt").alias("m")))
     rank = F.row_number().over(Window.partitionBy("view_id").orderBy(F.desc("m"), F.asc(LOGIN)))
@@ -97,7 +105,7 @@ def saved_view_box_stats(selections: DataFrame, view: StarView) -> DataFrame:
 
 def saved_view_pareto(selections: DataFrame, view: StarView, threshold_pct: float = 80.0) -> DataFrame:
     """Pareto curve per (view, repository, login) over the view's capped set."""
-    counts = (_capped(selections, _merged_counts(view, LOGIN))
+    counts = (_capped(selections, _login_counts(view, selections), "least_cap")
               .groupBy("view_id", "repository_name", LOGIN)
               .agg(F.sum("cnt").alias("merges")))
     return pareto_from_counts(counts, ["view_id", "repository_name"], threshold_pct)

@@ -12,15 +12,11 @@ smaller aggregate to the logins:
 * not grouped by login: weight the per-id aggregate by the id's number of
   logins.
 
-The fact side shrinks on the map side before any shuffle, so an author or a
-repository holding a third of all rows costs one pre-aggregated row per task
-instead of a third of the join. :meth:`StarView.rows` still gives the joined
+Each figure filters the fact rows first and groups them by its own keys and the
+author id, so only the combined counts of those keys are shuffled. A figure
+over cycle times still has up to one group per merged row of an author; all
+others have far fewer groups than rows. :meth:`StarView.rows` gives the joined
 rows for listings.
-
-All figures of one view start from a single base aggregate, rows per
-(repository, author id, cycle time, merge flag, weekday). Every figure of a
-query reads the same base, so the fact is scanned and shuffled once and the
-other branches reuse that exchange.
 """
 
 from __future__ import annotations
@@ -35,9 +31,7 @@ from prlens.functions.exprs import day_name, dow_index
 from prlens.operators.marts import registered_facts, star_view
 
 LOGIN = "author_username"
-# Grouping columns of the base aggregate, and its two measures: rows, and
-# rows with a non-NULL pr_id.
-BASE_KEYS = ("repository_name", "author_id", "cycle_time_hours", "is_merged", "day_created", "dow_index")
+# Measures of a fact row: 1, and 1 if it has a pr_id.
 ROWS = "rows"
 WITH_ID = "with_id"
 # View columns that are derived from fact columns.
@@ -76,12 +70,6 @@ class StarView:
             return v.where(F.lit(False))
         return v.where(F.col("repository_name").isin(self.repositories))
 
-    @cached_property
-    def base(self) -> DataFrame:
-        """Rows per (repository, author id, cycle time, merge flag, weekday)."""
-        return self.facts().groupBy(*BASE_KEYS).agg(
-            F.count(F.lit(1)).alias(ROWS), F.count("pr_id").alias(WITH_ID))
-
     @cached_property
     def _logins(self) -> DataFrame:
         return self.authors.select("author_id", LOGIN)
@@ -91,18 +79,22 @@ class StarView:
         return self.authors.groupBy("author_id").agg(F.count(F.lit(1)).alias("_k"))
 
     def aggregate(self, keys: Iterable[str], measures: Mapping[str, Column],
-                  where: Column | None = None) -> DataFrame:
+                  where: Column | None = None, derived: Mapping[str, Column] | None = None) -> DataFrame:
         """Additive ``measures`` summed over the view rows, grouped by ``keys``
-        (view columns, the login included).
+        (view columns, the login included, or columns of ``derived``, which are
+        added in turn and may use earlier ones).
 
-        Measures and ``where`` are expressions over the base aggregate's
-        columns: the grouping columns and ``rows`` / ``with_id``. The result
-        equals grouping the joined view, without joining fact-sized data.
+        Measures, ``where`` and ``derived`` are expressions over the fact's
+        columns, ``rows`` and ``with_id``. The result equals grouping the
+        joined view, without joining fact-sized data.
         """
         keys = list(keys)
-        f = self.base
+        f = self.facts()
         if where is not None:
             f = f.where(where)
+        f = f.withColumns({ROWS: F.lit(1), WITH_ID: F.col("pr_id").isNotNull().cast("int")})
+        for name, column in (derived or {}).items():
+            f = f.withColumn(name, column)
         fact_keys = [k for k in keys if k != LOGIN]
         per_id = f.groupBy(*fact_keys, "author_id").agg(
             *[F.sum(c).alias(name) for name, c in measures.items()])
@@ -117,8 +109,8 @@ class StarView:
     def max_cycle_time(self) -> DataFrame:
         """Largest cycle time of the view: repeats do not change a maximum, so
         no join is needed."""
-        return self.base.agg(F.max("cycle_time_hours").alias("mx"))
+        return self.facts().agg(F.max("cycle_time_hours").alias("mx"))
 
     def repository_names(self) -> DataFrame:
         """Distinct repository names of the view, without the join."""
-        return self.base.select("repository_name").distinct()
+        return self.facts().select("repository_name").distinct()

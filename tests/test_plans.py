@@ -58,6 +58,17 @@ def test_dashboard_selection_reaches_the_scan(spark):
     assert "In(repository_name, [monorepo])" in text or "EqualTo(repository_name,monorepo)" in text
 
 
+@pytest.mark.parametrize("query, unused", [
+    (dashboard.kpi_merge_rate, {"cycle_time_hours", "is_merged", "day_created", "dow_index"}),
+    (dashboard.weekday_intake, {"cycle_time_hours", "is_merged"}),
+    (analytics.top_contributors, {"cycle_time_hours", "is_merged", "day_created", "dow_index"}),
+])
+def test_figures_shuffle_by_their_own_keys(spark, query, unused):
+    dealt = re.findall(r"hashpartitioning\(([^)]*), \d+", plan(query(spark, data_dir("sf0.01"))))
+    used = {name for columns in dealt for name in re.findall(r"(\w+)#", columns)}
+    assert "author_id" in used and not used & unused
+
+
 def test_no_unconditional_broadcast_hints_on_fact_data(spark):
     text = plan(dashboard.star_view(spark, data_dir("sf0.01")))
     assert "SortMergeJoin" in text or "BroadcastHashJoin" in text
