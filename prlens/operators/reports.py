@@ -97,14 +97,20 @@ def author_merge_share(counts: DataFrame) -> DataFrame:
     )
 
 
-def top_contributors(share: DataFrame, n: int = 5) -> DataFrame:
-    """Report 2: the first ``n`` authors of each repository's ranking.
+def top_contributors(counts: DataFrame, n: int = 5) -> DataFrame:
+    """Report 2: the first ``n`` authors of each repository by merges.
 
-    Shares come from the full ranking, so they are of *all* merges of the
-    repository, computed before the cut.
+    Each task keeps only its own first ``n`` authors before the shuffle. Shares
+    are of *all* merges of the repository, which are summed apart.
     """
-    return share.where(F.col("author_rank") <= n).select(
-        "repository_name", "author_username", "merged_prs", "pct_of_repo_merges", "cumulative_pct")
+    _, ordered, running = _ranking_window()
+    top = counts.select("repository_name", "author_username", "merged_prs", F.row_number().over(ordered).alias("rank"))
+    totals = counts.groupBy("repository_name").agg(F.sum("merged_prs").alias("total"))
+    share = (F.col("merged_prs"), F.sum("merged_prs").over(running))
+    return top.where(F.col("rank") <= n).join(totals, "repository_name").select(
+        "repository_name", "author_username", "merged_prs",
+        *[round2(merged * 100.0 / F.col("total")).alias(name)
+          for merged, name in zip(share, ("pct_of_repo_merges", "cumulative_pct"))])
 
 
 def authors_to_threshold(share: DataFrame, threshold_pct: float = 80.0) -> DataFrame:
@@ -161,24 +167,19 @@ def repository_scorecard(fact: DataFrame, top_k: int = 3) -> DataFrame:
     """One scorecard row per registered repository with rows.
 
     Volume, merges and authors come from one aggregation per (repository,
-    author id), which the map side combines; the top-``top_k`` author share
-    ranks those per-author rows, and the quantiles come from a second
+    author id), which the map side combines; only the first ``top_k`` authors
+    of each task reach the ranking, and the quantiles come from a second
     aggregation over merged rows only.
     """
     f = registered_facts(fact)
     per_author = f.groupBy("repository_name", "author_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("merged_at").alias("m"))
-    rank = F.row_number().over(
-        Window.partitionBy("repository_name").orderBy(
-            F.col("author_id").isNull(), F.desc("m"), F.asc("author_id")))
-    ranked = per_author.withColumn("rk", rank)
-    volume = ranked.groupBy("repository_name").agg(
-        F.sum("n").alias("total_prs"),
-        F.sum("m").alias("merged_prs"),
-        F.count("author_id").alias("authors"),
-        F.sum(F.when(F.col("author_id").isNotNull() & (F.col("rk") <= top_k), F.col("m"))
-              .otherwise(F.lit(0))).alias("top_m"),
-    )
+    rank = F.row_number().over(Window.partitionBy("repository_name").orderBy(F.desc("m"), F.asc("author_id")))
+    top = (per_author.where(F.col("author_id").isNotNull()).select("repository_name", "m", rank.alias("rk"))
+           .where(F.col("rk") <= top_k).groupBy("repository_name").agg(F.sum("m").alias("top_m")))
+    volume = per_author.groupBy("repository_name").agg(
+        F.sum("n").alias("total_prs"), F.sum("m").alias("merged_prs"), F.count("author_id").alias("authors"),
+    ).join(top, "repository_name", "left").fillna(0, ["top_m"])
     quant = (
         counted_by_value(f.where(F.col("merged_at").isNotNull()), ["repository_name"])
         .groupBy("repository_name")

@@ -138,7 +138,7 @@ class LatestStateTable:
             merged_in = old.unionByName(merged_in)
         merged = _reduce(merged_in).withColumn("bucket", self.bucket_of("pr_id"))
         target = os.path.join(self.data_path, f"version={version}", f"attempt={attempt}")
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(target)
+        merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(target)
         self.spark.createDataFrame([(version, attempt, int(b)) for b in sorted(touched)],
                                    "version long, attempt string, bucket long") \
             .write.mode("append").parquet(self.buckets_path)

@@ -25,7 +25,7 @@ def author_merge_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_contributors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report 2: top five merged-PR authors per repository."""
-    return reports.top_contributors(author_merge_share(spark, tables_dir))
+    return reports.top_contributors(author_merge_counts(spark, tables_dir))
 
 
 def authors_to_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:

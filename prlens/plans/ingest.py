@@ -13,6 +13,7 @@ from prlens.plans.warehouse import checked_row_counts, write_all, write_parquet,
 from prlens.operators.staging import stage_pull_requests
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import latest_landings, read_landings, write_landings
+from prlens.sources.raw_json import read_landed_objects, rejected_landings, typed_landings, write_raw_json
 from prlens.sources.tables import read_api_pages, read_registry
 from prlens.workspace import job_dir
 
@@ -46,6 +47,19 @@ def extract_and_land(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_landings(spark, path)
 
 
+def reload_json_raw_zone(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land the fetched objects as JSON per repository and read all landings back typed.
+
+    Invalid objects are set aside in ``quarantine`` with their field and reason.
+    """
+    base = job_dir(spark, tables_dir, "json_raw_zone", out_dir)
+    path = os.path.join(base, "landings")
+    write_raw_json(latest_landings(read_api_pages(spark, tables_dir)), path)
+    landed = read_landed_objects(spark, path)
+    write_parquet(rejected_landings(landed), os.path.join(base, "quarantine"))
+    return typed_landings(landed)
+
+
 def elt_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Full refresh from replayed pages to the star schema and the reports.
 
@@ -65,12 +79,12 @@ def elt_full_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None =
     checked_row_counts(written, staging)
     fact = written["fact_pull_requests"]
     view = StarView(fact, written["dim_authors"])
-    share = reports.author_merge_share(reports.author_merge_counts(view))
+    counts = reports.author_merge_counts(view)
     report_dir = os.path.join(base, "reports")
     write_all({
         "cycle_time_percentiles": (reports.cycle_time_percentiles(fact),
                                    os.path.join(report_dir, "cycle_time_percentiles")),
-        "top_contributors": (reports.top_contributors(share), os.path.join(report_dir, "top_contributors")),
+        "top_contributors": (reports.top_contributors(counts), os.path.join(report_dir, "top_contributors")),
         "weekday_velocity": (reports.weekday_velocity(fact), os.path.join(report_dir, "weekday_velocity")),
     })
     return fact

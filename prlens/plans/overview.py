@@ -54,7 +54,7 @@ def analytics_reports(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = job_dir(spark, tables_dir, "reports", out_dir)
     written = write_all({
         "cycle_time_percentiles": (reports.cycle_time_percentiles(fact), os.path.join(out, "cycle_time_percentiles")),
-        "top_contributors": (reports.top_contributors(reports.author_merge_share(reports.author_merge_counts(view))),
+        "top_contributors": (reports.top_contributors(reports.author_merge_counts(view)),
                              os.path.join(out, "top_contributors")),
         "weekday_velocity": (reports.weekday_velocity(fact), os.path.join(out, "weekday_velocity")),
     })

@@ -84,6 +84,27 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame
     return star_from_tables(spark, tables_dir).fact.limit(n)
 
 
+def column_samples(name: str, table: DataFrame, n: int = 3) -> DataFrame:
+    """One row per column of a table: its type and its values, as text, in the same ``n`` rows."""
+    fields = table.schema.fields
+    rows = table.limit(n).agg(F.collect_list(
+        F.struct(*[F.col(f.name).cast("string").alias(f.name) for f in fields])).alias("rows"))
+    columns = F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"),
+                 F.lit(f.dataType.simpleString()).alias("column_type"),
+                 F.col(f"rows.{f.name}").alias("sample_values"))
+        for i, f in enumerate(fields, 1)])
+    return rows.select(F.lit(name).alias("table_name"), F.inline(columns))
+
+
+def inspect_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Column names, types and a few sample rows of all three marts."""
+    star = star_from_tables(spark, tables_dir)
+    return (column_samples("dim_repositories", star.dim_repositories)
+            .union(column_samples("dim_authors", star.dim_authors))
+            .union(column_samples("fact_pull_requests", star.fact)))
+
+
 def write_star(staging: DataFrame, registry: DataFrame, base: str) -> dict[str, DataFrame]:
     """Build the three marts from a written staging table and replace them
     under ``base``; return readers of the written marts."""

@@ -40,12 +40,11 @@ def latest_landings(pages: DataFrame) -> DataFrame:
 def write_landings(landed: DataFrame, path: str) -> None:
     """Replace the landings of the repositories present in ``landed``.
 
-    Rows are spread by (repository, run, page), so a repository holding a
-    large share of all objects is written by many tasks into several files of
-    its partition instead of one task.
+    Spark rebalances the rows by repository: small ones share a task and have
+    one file each, a large one is written by several tasks.
     """
     (landed.select("fetch_id", "page", "position", "pr_id", "record", "repository_name")
-     .repartition("repository_name", "fetch_id", "page")
+     .hint("rebalance", "repository_name")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("repository_name")

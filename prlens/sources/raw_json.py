@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prlens.schemas import USER
+from prlens.sources.api_pages import INSTANT_FIELDS, validate_objects
 
 RAW_JSON_OBJECT = T.StructType([
     T.StructField("id", T.LongType()),
@@ -43,15 +44,46 @@ def read_raw_json(spark: SparkSession, root: str, multiline: bool = True) -> Dat
 
 def write_raw_json(landed: DataFrame, root: str) -> None:
     """Write landed object texts as JSON Lines, one folder per repository,
-    replacing only the repositories present. Rows are spread by (repository,
-    run, page) so that a large repository is written by many tasks."""
-    (landed.select("record", "repository_name", "fetch_id", "page")
-     .repartition("repository_name", "fetch_id", "page")
-     .select("record", "repository_name")
+    replacing only the repositories present. Spark rebalances the rows by
+    repository: small ones share a task, a large one is written by several."""
+    (landed.select("record", "repository_name").hint("rebalance", "repository_name")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("repository_name").text(root))
 
 
+LANDED_DETAILS = T.StructType([
+    T.StructField("draft", T.BooleanType()),
+    T.StructField("labels", T.ArrayType(T.StructType([T.StructField("name", T.StringType())]))),
+    T.StructField("author_association", T.StringType()),
+    T.StructField("body", T.StringType()),
+])
+
+
+def read_landed_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Objects written by :func:`write_raw_json`, all repositories in one scan, each one validated.
+
+    An object that fails validation has its ``field`` and ``reason`` set and
+    never stops the read.
+    """
+    texts = spark.read.schema("record string, repository_name string").option("lineSep", "\n").text(root)
+    return validate_objects(texts)
+
+
+def typed_landings(validated: DataFrame) -> DataFrame:
+    """The valid objects as typed rows, fields matched by name; absent fields are NULL."""
+    rows = validated.where("field IS NULL").withColumn("d", F.from_json("record", LANDED_DETAILS))
+    return rows.select(
+        "repository_name", "o.id", "o.number", "o.state", "o.title", "o.user",
+        *[F.try_to_timestamp(F.col(f"o.{name}")).alias(name) for name in INSTANT_FIELDS],
+        "d.draft", F.col("d.labels.name").alias("labels"), "d.author_association", "d.body")
+
+
+def rejected_landings(validated: DataFrame) -> DataFrame:
+    """The objects set aside, as landed, with the failing field and the reason."""
+    return validated.where("field IS NOT NULL").select(
+        "repository_name", F.col("o.id").alias("pr_id"), "field", "reason", "record")
+
+
 def tag_repository(raw: DataFrame, name: str) -> DataFrame:
     """Label rows by the repository their file was landed for."""
     return raw.withColumn("repository_name", F.lit(name))

@@ -6,8 +6,9 @@ import os
 import pytest
 
 from prlens.operators import dashboard as dash_ops
+from prlens.operators import lifecycle as life_ops
 from prlens.operators import identities, marts, quality, reports, saved_views, staging, upsert
-from prlens.plans import analytics, audits, dashboard, ingest, streams, warehouse
+from prlens.plans import analytics, audits, dashboard, ingest, lifecycle, streams, warehouse
 from prlens.streaming import jobs as stream_jobs
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import LATEST_LANDINGS_SQL, latest_landings
@@ -64,6 +65,11 @@ CASES = {
     "saved_view_box_stats": (dashboard.saved_view_box_stats, saved_views.SAVED_VIEW_BOX_STATS_SQL),
     "saved_view_pareto": (dashboard.saved_view_pareto, saved_views.SAVED_VIEW_PARETO_SQL),
     "saved_view_weekday_intake": (dashboard.saved_view_weekday_intake, saved_views.SAVED_VIEW_WEEKDAY_INTAKE_SQL),
+    "pull_request_history": (lifecycle.pull_request_history, life_ops.PULL_REQUEST_HISTORY_SQL),
+    "review_latency": (lifecycle.review_latency, life_ops.REVIEW_LATENCY_SQL),
+    "open_pr_backlog": (lifecycle.open_pr_backlog, life_ops.OPEN_PR_BACKLOG_SQL),
+    "label_velocity": (lifecycle.label_velocity, life_ops.LABEL_VELOCITY_SQL),
+    "draft_conversion": (lifecycle.draft_conversion, life_ops.DRAFT_CONVERSION_SQL),
     "author_identities": (audits.author_identities, identities.AUTHOR_IDENTITIES_SQL),
     "stream_rejected_page_records": (streams.stream_rejected_page_records, ap.REJECTED_PAGE_RECORDS_SQL),
 }

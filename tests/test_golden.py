@@ -59,7 +59,7 @@ def test_weekday_velocity_order_and_values(star):
 
 def test_top_contributors(star):
     share = reports.author_merge_share(reports.author_merge_counts(star.serving))
-    got = {(r[0], r[1]): tuple(r)[2:] for r in reports.top_contributors(share).collect()}
+    got = {(r[0], r[1]): tuple(r)[2:] for r in reports.top_contributors(reports.author_merge_counts(star.serving)).collect()}
     assert got == {
         ("alpha", "ann"): (2, 40.0, 40.0), ("alpha", "bob"): (1, 20.0, 60.0),
         ("alpha", "cy"): (1, 20.0, 80.0), ("alpha", "dee"): (1, 20.0, 100.0),
@@ -70,8 +70,8 @@ def test_top_contributors(star):
 
 
 def test_top_contributors_cut_keeps_login_order(star):
-    share = reports.author_merge_share(reports.author_merge_counts(star.serving))
-    got = sorted((r[0], r[1]) for r in reports.top_contributors(share, n=2).collect())
+    counts = reports.author_merge_counts(star.serving)
+    got = sorted((r[0], r[1]) for r in reports.top_contributors(counts, n=2).collect())
     assert got == [("alpha", "ann"), ("alpha", "bob"), ("beta", "ann"), ("beta", "eve")]
 
 

@@ -84,5 +84,5 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert rows(dash.dashboard_kpis(one.serving, 100.0)) == rows(dash.dashboard_kpis(many.serving, 100.0))
     assert rows(dash.cycle_time_box_stats(one.serving, 100.0)) == \
         rows(dash.cycle_time_box_stats(many.serving, 100.0))
-    assert rows(reports.top_contributors(reports.author_merge_share(reports.author_merge_counts(one.serving)))) \
-        == rows(reports.top_contributors(reports.author_merge_share(reports.author_merge_counts(many.serving))))
+    assert rows(reports.top_contributors(reports.author_merge_counts(one.serving))) \
+        == rows(reports.top_contributors(reports.author_merge_counts(many.serving)))
