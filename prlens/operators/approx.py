@@ -7,7 +7,7 @@ of all rows still ships only one small sketch per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prlens.operators.marts import registered_facts
@@ -52,14 +52,14 @@ def heavy_hitter_authors(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Author ids with at least ``min_share`` of a repository's merged rows.
 
     Counting per (repository, author) combines on the map side, so the shuffle
-    carries one row per author per task; the per-repository window then sees
-    one row per author. The counts are exact, which meets any error bound.
+    carries one row per author per task; repository totals are summed apart and
+    joined. The counts are exact, which meets any error bound.
     """
     merged = registered_facts(fact).where(
         F.col("merged_at").isNotNull() & F.col("author_id").isNotNull())
     counts = merged.groupBy("repository_name", "author_id").agg(
         F.count(F.lit(1)).alias("est_merged"))
-    total = F.sum("est_merged").over(Window.partitionBy("repository_name"))
-    return (counts.withColumn("m", total)
+    totals = counts.groupBy("repository_name").agg(F.sum("est_merged").alias("m"))
+    return (counts.join(totals, "repository_name")
             .where(F.col("est_merged") >= F.col("m") * float(min_share))
             .select("repository_name", "author_id", "est_merged"))

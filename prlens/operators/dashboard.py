@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL
+from prlens.operators.ranking import ranked
 from prlens.operators.serving import LOGIN, ROWS, WITH_ID, StarView
 
 DEFAULT_CAP_HOURS = 120.0
@@ -204,20 +205,10 @@ def pareto_from_counts(counts: DataFrame, keys: Sequence[str], threshold_pct: fl
     Logins are ordered by merges descending, then login ascending; the running
     share is of the group's merges by non-NULL logins and is not rounded.
     """
-    keys = list(keys)
-    c = counts.where(F.col(LOGIN).isNotNull())
-    group = Window.partitionBy(*keys)
-    ordered = group.orderBy(F.desc("merges"), F.asc(LOGIN))
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        c.withColumn("cum", F.sum("merges").over(running))
-        .withColumn("tot", F.sum("merges").over(group))
-        .withColumn("author_rank", F.row_number().over(ordered).cast("int"))
-        .withColumn("cumulative_pct", F.col("cum") * 100.0 / F.col("tot"))
-        .select(*keys, LOGIN, F.col("merges").cast("long").alias("merges"),
-                "cumulative_pct", "author_rank",
-                (F.col("cumulative_pct") >= float(threshold_pct)).alias("reaches_threshold"))
-    )
+    curve = ranked(counts.where(F.col(LOGIN).isNotNull()), keys, LOGIN, "merges")
+    return curve.withColumn("cumulative_pct", F.col("running") * 100.0 / F.col("total")).select(
+        *keys, LOGIN, F.col("merges").cast("long").alias("merges"), "cumulative_pct", "author_rank",
+        (F.col("cumulative_pct") >= float(threshold_pct)).alias("reaches_threshold"))
 
 
 def contributor_pareto(view: StarView, cap, threshold_pct: float = 80.0) -> DataFrame:

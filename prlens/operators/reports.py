@@ -7,8 +7,8 @@ combines partial maps on the map side, so a repository holding a large share
 of all rows costs memory in proportion to its *distinct* cycle times, not its
 rows. Quantiles are then turned back into hours and rounded to hundredths.
 
-Contributor rankings aggregate first and window second: the windows see one
-row per (repository, author), never one row per pull request.
+Contributor rankings aggregate first: they see one row per (repository,
+author), never one row per pull request, and no task ranks a whole repository.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from prlens.functions.exprs import centi, day_name, dow_index, hours, month_label, round2
 from prlens.operators.marts import STAR_SCHEMA_CTES_SQL, registered_facts
+from prlens.operators.ranking import ranked
 from prlens.operators.serving import ROWS, StarView
 
 REPORT_FRACTIONS = (0.25, 0.5, 0.75, 0.9)
@@ -65,13 +66,6 @@ def author_merge_counts(view: StarView) -> DataFrame:
                           where=F.col("is_merged"))
 
 
-def _ranking_window():
-    by_repo = Window.partitionBy("repository_name")
-    ordered = by_repo.orderBy(F.desc("merged_prs"), F.asc_nulls_last("author_username"))
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return by_repo, ordered, running
-
-
 def author_merge_share(counts: DataFrame) -> DataFrame:
     """Full contributor ranking per repository with share and cumulative share.
 
@@ -79,21 +73,15 @@ def author_merge_share(counts: DataFrame) -> DataFrame:
     last, so ties are broken the same way by the running sum and the rank.
     Percentages are of all groups of the repository and rounded to hundredths.
     """
-    by_repo, ordered, running = _ranking_window()
-    return (
-        counts.withColumn("repo_total_merged", F.sum("merged_prs").over(by_repo))
-        .withColumn("cumulative_prs", F.sum("merged_prs").over(running))
-        .withColumn("author_rank", F.row_number().over(ordered))
-        .select(
-            "repository_name",
-            "author_username",
-            "merged_prs",
-            "repo_total_merged",
-            round2(F.col("merged_prs") * 100.0 / F.col("repo_total_merged")).alias("pct_of_repo_merges"),
-            "cumulative_prs",
-            round2(F.col("cumulative_prs") * 100.0 / F.col("repo_total_merged")).alias("cumulative_pct"),
-            F.col("author_rank").cast("int").alias("author_rank"),
-        )
+    return ranked(counts, ["repository_name"], "author_username", "merged_prs").select(
+        "repository_name",
+        "author_username",
+        "merged_prs",
+        F.col("total").alias("repo_total_merged"),
+        round2(F.col("merged_prs") * 100.0 / F.col("total")).alias("pct_of_repo_merges"),
+        F.col("running").alias("cumulative_prs"),
+        round2(F.col("running") * 100.0 / F.col("total")).alias("cumulative_pct"),
+        "author_rank",
     )
 
 
@@ -103,7 +91,8 @@ def top_contributors(counts: DataFrame, n: int = 5) -> DataFrame:
     Each task keeps only its own first ``n`` authors before the shuffle. Shares
     are of *all* merges of the repository, which are summed apart.
     """
-    _, ordered, running = _ranking_window()
+    ordered = Window.partitionBy("repository_name").orderBy(F.desc("merged_prs"), F.asc_nulls_last("author_username"))
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     top = counts.select("repository_name", "author_username", "merged_prs", F.row_number().over(ordered).alias("rank"))
     totals = counts.groupBy("repository_name").agg(F.sum("merged_prs").alias("total"))
     share = (F.col("merged_prs"), F.sum("merged_prs").over(running))
