@@ -1,0 +1,72 @@
+"""Pairs of documents that are alike by their prints, among all members of a group.
+
+A print is a row of minimum hashes: the share of equal values estimates how much
+two documents have in common. Comparing prints is cheap enough for every pair of
+a group, also where a very common passage has put many unlike documents together,
+so that only pairs with a chance are left for a comparison of their texts.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+VALUES = 128               # two-byte values of a print
+TILE = 16_384              # members that one task compares with as many others
+CELLS = 1 << 22            # pairs compared at once
+
+
+def close_pairs(members: DataFrame, prints: DataFrame, least: float, best: bool) -> DataFrame:
+    """Pairs (key, other) of a group whose prints agree in a share of at least ``least``.
+
+    ``members`` has ``group``, ``key``, ``team`` and ``open``, ``prints`` has ``key`` and
+    ``print``. Every open key meets all smaller keys of its groups that are of another
+    team; with ``best``, only the most alike of each group is returned.
+    """
+    group = Window.partitionBy("group")
+    members = members.withColumns({
+        "tiles": F.ceil(F.count("*").over(group) / TILE).cast("int"), "asked": F.max("open").over(group),
+        "mixed": F.min("team").over(group) != F.max("team").over(group)}).filter("asked and mixed")
+    tile = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int")
+    steps = F.sequence(F.lit(0), F.col("tiles") - 1)
+
+    def role(a, b, asks, answers):
+        return F.struct(a.alias("a"), b.alias("b"), asks.alias("asks"), answers.alias("answers"))
+
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
+    roles = F.when(F.col("tiles") == 1, F.array(role(zero, zero, F.col("open"), yes))).otherwise(F.concat(
+        F.transform(steps, lambda i: role(tile, i, F.col("open"), no)),
+        F.transform(steps, lambda i: role(i, tile, no, yes))))
+    dealt = members.select("group", "key", "team", F.explode(roles).alias("role")).filter("role.asks or role.answers") \
+        .join(prints, "key").select("group", "key", "team", "role.*", "print")
+
+    def compare(table: pa.Table) -> pa.Table:
+        keys = table.column("key").combine_chunks()
+        rank, team = (pc.rank(table.column(name).combine_chunks(), tiebreaker="dense").to_numpy() for name in ("key", "team"))
+        values = np.frombuffer(b"".join(table.column("print").to_pylist()), "<u2").reshape(-1, VALUES).T
+        asks, answers = (np.flatnonzero(table.column(name).to_numpy()) for name in ("asks", "answers"))
+        right = np.ascontiguousarray(values[:, answers])
+        found = [np.zeros((2, 0), np.int64)]
+        step = max(1, CELLS // max(1, len(answers)))
+        for start in range(0, len(asks), step):
+            rows = asks[start:start + step]
+            equal = np.zeros((len(rows), len(answers)), np.uint8)
+            for mine, theirs in zip(values[:, rows], right):
+                equal += mine[:, None] == theirs
+            equal[(rank[rows][:, None] <= rank[answers]) | (team[rows][:, None] == team[answers])] = 0
+            close = equal >= least * VALUES
+            if best:
+                top = equal.argmax(axis=1)
+                at = np.flatnonzero(close[np.arange(len(rows)), top])
+                found.append(np.stack([rows[at], answers[top[at]]]))
+            else:
+                at, other = np.nonzero(close)
+                found.append(np.stack([rows[at], answers[other]]))
+        key, other = np.concatenate(found, axis=1)
+        return pa.table({"key": keys.take(pa.array(key)), "other": keys.take(pa.array(other))})
+
+    kind = members.schema["key"].dataType.simpleString()
+    return dealt.groupBy("group", "a", "b").applyInArrow(compare, f"key {kind}, other {kind}").distinct()

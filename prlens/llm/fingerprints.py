@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
+from prlens.llm.close_pairs import close_pairs
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, byte_slices, shingles
 
@@ -23,6 +24,7 @@ PERMUTATIONS = 128
 BANDS = 21
 BAND_VALUES = 6
 SIMILARITY = 0.8
+CHANCE = 0.65              # least share of equal values, over four standard deviations below SIMILARITY
 
 _rng = np.random.Generator(np.random.PCG64(97))
 _FACTORS = _rng.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -32,10 +34,15 @@ _SHIFTS = _rng.integers(0, 1 << 63, PERMUTATIONS, dtype=np.uint64)
 def signatures(column: pa.Array) -> np.ndarray:
     """One row of ``PERMUTATIONS`` 16-bit values per text; all ones for a text without words."""
     words = Words(column)
+    return least_values(words, shingles(words, SHINGLE))
+
+
+def least_values(words: Words, names: np.ndarray) -> np.ndarray:
+    """The least value of each hash function over the names, one a word, of each text."""
     out = np.full((len(words.counts), PERMUTATIONS), 0xFFFF, "<u2")
     some = np.flatnonzero(words.counts)
     if len(some):
-        values = shingles(words, SHINGLE) >> np.uint64(32)
+        values = names >> np.uint64(32)
         starts = words.first[some]
         for i in range(PERMUTATIONS):
             hashed = (values * _FACTORS[i] + _SHIFTS[i]) >> np.uint64(32)
@@ -75,18 +82,20 @@ def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text:
 
     ``prints`` has the key, ``fingerprint`` and ``digest`` (of the text) of each row
     of ``docs``. Equal digests resemble their smallest key, which alone is
-    compared with others: keys that agree in a band of the fingerprint with the
-    smallest key in that band, where a Jaccard similarity of the shingle sets of
-    at least ``SIMILARITY`` confirms them. Only texts of such pairs are read again.
-    Texts without words resemble none.
+    compared with others: keys that agree in a band of the fingerprint, where a
+    Jaccard similarity of the shingle sets of at least ``SIMILARITY`` confirms them.
+    A key first meets the smallest one of each of its bands. If none is confirmed, it
+    meets the most alike fingerprint of each band, and then all others that have a
+    chance. Only texts of such pairs are read again. Texts without words resemble none.
     """
     width = 2 * BAND_VALUES
     prints = prints.filter(F.col("fingerprint") != F.lit(b"\xff" * (2 * PERMUTATIONS)))
     least = prints.groupBy("digest").agg(F.min(key).alias("key"), F.first("fingerprint").alias("fingerprint"))
     bands = least.select("key", F.explode(F.array(
         *(F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * width, width)) for i in range(BANDS)))).alias("band"))
-    pairs = stored(bands.withColumn("other", F.min("key").over(Window.partitionBy("band"))).filter("key <> other")
-                   .select("key", "other").distinct())
+    band = Window.partitionBy("band")
+    bands = stored(bands.withColumns({"least": F.min("key").over(band), "size": F.count("*").over(band)}).filter("size > 1"))
+    pairs = stored(bands.filter("key <> least").select("key", F.col("least").alias("other")).distinct())
     copies = prints.select(key, "digest").join(least.select("digest", F.col("key").alias("other")), "digest") \
         .filter(F.col(key) != F.col("other")).select(key, "other", F.lit(1.0).alias("jaccard"))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -102,8 +111,21 @@ def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text:
                 [batch.column("key"), batch.column("other"), pa.array(jaccard, pa.float64())], ["key", "other", "jaccard"])
 
     kind = rows.schema["key"].dataType.simpleString()
-    others = rows.select(F.col("key").alias("other"), F.col("text").alias("other_text")) \
-        .join(pairs.select("other").distinct(), "other", "left_semi")
-    alike = rows.join(pairs, "key").join(others, "other").select("key", "other", "text", "other_text") \
-        .mapInArrow(confirm, f"key {kind}, other {kind}, jaccard double").filter(F.col("jaccard") >= SIMILARITY)
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        others = rows.select(F.col("key").alias("other"), F.col("text").alias("other_text")) \
+            .join(pairs.select("other").distinct(), "other", "left_semi")
+        return rows.join(pairs, "key").join(others, "other").select("key", "other", "text", "other_text") \
+            .mapInArrow(confirm, f"key {kind}, other {kind}, jaccard double").filter(F.col("jaccard") >= SIMILARITY)
+
+    alike = stored(confirmed(pairs))
+    for best in (True, False):
+        found = alike.select("key", F.lit(True).alias("found")).distinct()
+        members = bands.filter("size > 2").join(found, "key", "left").select(
+            F.col("band").alias("group"), "key", F.col("key").alias("team"),
+            (F.col("found").isNull() & (F.col("key") != F.col("least"))).alias("open"))
+        met = close_pairs(members, least.select("key", F.col("fingerprint").alias("print")), CHANCE, best)
+        met = stored(met.join(pairs, ["key", "other"], "left_anti"))
+        if not met.isEmpty():
+            alike, pairs = alike.union(stored(confirmed(met))), pairs.union(met)
     return alike.withColumnRenamed("key", key).union(copies)

@@ -120,6 +120,20 @@ def test_fingerprints_find_similar_texts(spark, docs):
     assert (42, 4) in found and found <= {(42, 4), (41, 1)}
 
 
+def test_similar_texts_are_found_behind_a_common_template(spark, docs):
+    # made-up letters with a common template, and short ones that are little more than it
+    rng = random.Random(3)
+
+    def own(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(7)) for _ in range(n))
+
+    template = own(100)
+    table = docs(*(f"{template} {own(40)}" for _ in range(400)), *(f"{template} {own(2)}" for _ in range(10)))
+    prints = with_fingerprint(table.select("doc_id", "text")).select("doc_id", "fingerprint", F.md5("text").alias("digest"))
+    found = similar_texts(prints, table).collect()
+    assert {r.doc_id for r in found} == set(range(402, 411)) and all(400 < r.other < r.doc_id for r in found)
+
+
 def test_toxic_texts_score_higher_when_held_out(spark, docs):
     plain = texts_of(300)
     # made-up insults in every third text
