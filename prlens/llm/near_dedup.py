@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from prlens.llm.close_pairs import close_pairs
+from prlens.llm.fingerprints import least_values
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, byte_slices, mix, shingles
 from prlens.operators.components import connected_components
@@ -24,6 +26,9 @@ from prlens.operators.components import connected_components
 SHINGLE = 5
 SKETCHES = 32
 SIMILARITY = 0.8
+#: Least share of equal print values. Similar texts have 0.64 of the longer one's pairs of words in common, a Jaccard
+#: similarity of 0.47; this is four standard deviations below.
+CHANCE = 0.29
 _POSITION_BITS = np.uint64(28)
 _POSITIONS = np.uint64((1 << 28) - 1)
 _LAST = np.uint64((1 << 64) - 1)
@@ -34,9 +39,9 @@ _FACTORS = _rng.integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) +
 _SHIFTS = _rng.integers(0, 1 << 63, SKETCHES, dtype=np.uint64)
 
 
-def labelled_shingles(words: Words) -> np.ndarray:
+def labelled_shingles(words: Words, size: int = SHINGLE) -> np.ndarray:
     """Hash of the shingle that ends at each word together with its occurrence number in the text."""
-    names = shingles(words, SHINGLE)
+    names = shingles(words, size)
     keys = mix(names + words.documents.astype(np.uint64) * _SALT)
     order = np.argsort(keys, kind="stable")
     place = np.arange(len(keys))
@@ -113,10 +118,10 @@ def _longest_increasing(values: list[int]) -> list[int]:
 
 
 def candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (key, other) of texts that share a sketch.
+    """First pairs (key, other) of texts that share a sketch.
 
-    Within a sketch value each text is compared with the smallest key and with
-    its neighbour by number of words, not with all others.
+    Within a sketch value each text meets the smallest key and its neighbour by
+    number of words, which links most copies; ``linked`` compares the others.
     """
     values = sketches.select("key", "n_words", F.explode("sketches").alias("value"))
     same = Window.partitionBy("value")
@@ -127,6 +132,32 @@ def candidates(sketches: DataFrame) -> DataFrame:
         F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
 
 
+def linked(sketched: DataFrame, rows: DataFrame) -> DataFrame:
+    """Links (src, dst) that connect all similar texts that share a sketch.
+
+    After the first pairs, texts of a sketch value that are not connected yet meet
+    the one with the most alike print, and then all that have a chance.
+    """
+    pairs = stored(candidates(sketched))
+    links = stored(verified(pairs, rows))
+    values = sketched.select("key", F.explode(F.array_distinct("sketches")).alias("group"))
+    values = values.withColumn("size", F.count("*").over(Window.partitionBy("group"))).filter("size > 2")
+    for best in (True, False):
+        members = values.join(components(links), "key", "left").select(
+            "group", "key", F.coalesce("component", "key").alias("team"), F.lit(True).alias("open"))
+        met = close_pairs(members, sketched.select("key", "print"), CHANCE, best)
+        met = stored(met.join(pairs, ["key", "other"], "left_anti"))
+        if not met.isEmpty():
+            links, pairs = links.union(stored(verified(met, rows))), pairs.union(met)
+    return links
+
+
+def components(links: DataFrame) -> DataFrame:
+    """(key, component) of all linked keys."""
+    return stored(connected_components(links.select(F.col("key").alias("src"), F.col("other").alias("dst")))
+                  .select(F.col("node").alias("key"), "component"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Class of every document: (key, ``class_id``, ``class_size``).
 
@@ -142,23 +173,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 values = order_sketches(part.column("text"))
-                n_words = Words(part.column("text")).counts
+                words = Words(part.column("text"))
+                prints = [row.tobytes() for row in least_values(words, labelled_shingles(words, 2))]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(0, values.size + 1, SKETCHES), pa.int32()), pa.array(values.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), part.column("digest"), pa.array(n_words.astype(np.int64)), lists],
-                    ["key", "digest", "n_words", "sketches"])
+                    [part.column("key"), part.column("digest"), pa.array(words.counts.astype(np.int64)), lists,
+                     pa.array(prints, pa.binary())], ["key", "digest", "n_words", "sketches", "print"])
 
     kind = rows.schema["key"].dataType.simpleString()
     sketched = stored(rows.withColumn("digest", F.unhex(F.md5("text"))).mapInArrow(
-        sketch, f"key {kind}, digest binary, n_words long, sketches array<long>"))
+        sketch, f"key {kind}, digest binary, n_words long, sketches array<long>, print binary"))
     least = sketched.groupBy("digest").agg(F.min("key").alias("least"))
     copies = sketched.select("key", "digest").join(least, "digest").select("key", F.col("least").alias("other"))
     copies = stored(copies)
     single = copies.filter("key = other").select("key")
-    pairs = stored(candidates(sketched.filter("n_words > 0").join(single, "key", "left_semi")))
-    links = verified(pairs, rows).select(F.col("key").alias("src"), F.col("other").alias("dst"))
-    classes = connected_components(stored(links)).select(F.col("node").alias("other"), "component")
+    links = linked(sketched.filter("n_words > 0").join(single.distinct(), "key", "left_semi").dropDuplicates(["key"]), rows)
+    classes = components(links).withColumnRenamed("key", "other")
     found = copies.join(classes, "other", "left").select("key", F.coalesce("component", "other").alias("class_id"))
     sizes = found.groupBy("class_id").agg(F.countDistinct("key").alias("class_size"))
     return found.join(sizes, "class_id").select(F.col("key").alias(key), "class_id", "class_size")

@@ -1,7 +1,9 @@
 """Operators that compare documents, against brute force over small tables."""
 
+import itertools
 import random
 
+from prlens.llm import blocks
 from prlens.llm.near_dedup import near_duplicates
 from prlens.llm.sharding import balanced_shards, difference_sizes
 from prlens.llm.substring_dedup import COVER, PERIOD, WINDOW, without_repeated_passages
@@ -78,6 +80,18 @@ def test_near_copies_share_a_class(spark, docs):
     assert all(got[i].class_size == 1 for i in range(21, 31))
 
 
+def test_near_copies_among_texts_of_stock_paragraphs_share_a_class(spark, docs):
+    # made-up documents of stock paragraphs, and copies that lack some words
+    rng = random.Random(8)
+    stock = [[f"s{i}w{j}" for j in range(rng.randint(18, 30))] for i in range(14)]
+    chosen = list(itertools.combinations(range(14), 4))
+    rng.shuffle(chosen)
+    texts = [[word for i in choice for word in stock[i]] for choice in chosen[:600]]
+    copies = [words[:-8] for words in texts[300:]]
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs(*map(" ".join, texts + copies))).collect()}
+    assert all(got[601 + i] == got[301 + i] for i in range(300))
+
+
 def test_differencing_balances_indivisible_sizes():
     rng = random.Random(4)
     sizes = sorted((rng.randint(1, 10_000) for _ in range(2000)), reverse=True)
