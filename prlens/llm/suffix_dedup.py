@@ -15,13 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.llm.blocks import hashed_words, ranks, shared, slices_of, with_blocks
+from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, window_hashes, window_starts
 
 PASSAGE = 50               # least words of a reported passage
 RUN = 8                    # words of a minimiser
 NEIGHBOURS = 20            # consecutive runs of which the least is retained
 LEFT = NEIGHBOURS          # words kept before a retained suffix: a passage has a minimiser in its first ones
-BLOCKS_PER_PART = 32
+SUFFIX = "run long, right string, left string, key long, at long"
+MATCH = "key long, start long, end long, other long, run long, right string, left string, owner long, at long"
 
 
 def minimisers(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,17 +67,14 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         here = names[times > 1]
         order = np.argsort(known.column("hash").to_numpy().view(np.uint64))
         there = known.column("hash").to_numpy().view(np.uint64)[order]
-        blocks = known.column("blocks").to_numpy()[order]
         out = []
         for part in slices_of(table, "text"):
             words = Words(part.column("text"))
             at, runs = minimisers(words.hashes(), words.first)
             place = np.minimum(np.searchsorted(there, runs), max(len(there) - 1, 0))
             elsewhere = there[place] == runs if len(there) else np.zeros(len(runs), bool)
-            # a run found in very many blocks is dealt into parts that each still hold many documents with it
-            parts = np.where(elsewhere, blocks[place] // BLOCKS_PER_PART, 0) + 1 if len(there) else np.ones(len(runs), int)
             chosen = np.flatnonzero(elsewhere | np.isin(runs, here))
-            at, runs, parts = at[chosen], runs[chosen], parts[chosen]
+            at, runs = at[chosen], runs[chosen]
             doc = words.documents[at]
             begin = np.maximum(at - LEFT, words.first[doc])
             end = np.minimum(at + PASSAGE, words.first[doc + 1])
@@ -87,39 +86,53 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
             right = texts(words.starts[at], words.ends[end - 1])
             left = texts(words.starts[begin], np.where(at > begin, words.ends[at - 1], 0))
             out.append(pa.table({
-                "run": runs.view(np.int64), "part": (group[0].as_py() % parts).astype(np.int32),
-                "right": pa.array(right, pa.string()), "left": pa.array(left, pa.string()),
+                "run": runs.view(np.int64), "right": pa.array(right, pa.string()), "left": pa.array(left, pa.string()),
                 "key": ranks(part.column("key"))[doc], "at": (at - words.first[doc]).astype(np.int64)}))
         return pa.concat_tables(out)
 
     known = shared(by_block.applyInArrow(retained, "block int, hash long"))
-    kept = by_block.cogroup(known.groupBy("block")).applyInArrow(
-        suffixes, "run long, part int, right string, left string, key long, at long")
-    ordered = kept.repartition("run", "part").sortWithinPartitions("run", "part", "right", "key")
-    return merged(ordered.mapInArrow(neighbour_matches, "key long, start long, end long, other long")) \
-        .withColumnRenamed("key", key)
+    kept = by_block.cogroup(known.groupBy("block")).applyInArrow(suffixes, SUFFIX)
+    # ranges of the order, so that a very common run is spread over tasks and neighbours still meet
+    ordered = kept.repartitionByRange("run", "right", "key").sortWithinPartitions("run", "right", "key")
+    found = stored(ordered.mapInArrow(neighbour_matches, MATCH))
+    ends = found.filter("right is not null").select("run", "right", "left", F.col("owner").alias("key"), "at")
+    across = ends.repartition(1).sortWithinPartitions("run", "right", "key").mapInArrow(neighbour_matches, MATCH)
+    spans = found.union(across).filter("start is not null").select("key", "start", "end", "other")
+    return merged(spans).withColumnRenamed("key", key)
 
 
 def neighbour_matches(batches):
-    """Matches of at least ``PASSAGE`` words between neighbours in the order of suffixes."""
+    """Matches of at least ``PASSAGE`` words between neighbours in the order of suffixes.
+
+    Also gives the suffixes of the first two and the last two documents in the order,
+    which have neighbours in the ranges before and after.
+    """
     before, current = [], []  # suffixes of the previous document in the order, and of the one being read
-    columns = ("run", "part", "right", "left", "key", "at")
+    groups = 0
     for batch in batches:
-        found = []
-        for row in zip(*(batch.column(name).to_pylist() for name in columns)):
-            row = (row[:2], row[2].split(" "), row[3].split(" ")[::-1] if row[3] else [], row[4], row[5])
+        found, ends = [], []
+        for row in zip(*(batch.column(name).to_pylist() for name in ("run", "right", "left", "key", "at"))):
+            row = (row[0], row[1].split(" "), row[2].split(" ")[::-1] if row[2] else [], row[3], row[4])
             if current and (row[0] != current[0][0] or row[3] != current[0][3]):
                 found.extend(_between(before, current))
+                groups += 1
+                if groups <= 2:
+                    ends.extend(current)
                 before = current if row[0] == current[0][0] else []
                 current = []
             current.append(row)
-        yield _match_batch(found)
-    yield _match_batch(list(_between(before, current)))
-
-
-def _match_batch(found: list) -> pa.RecordBatch:
-    names = ["key", "start", "end", "other"]
-    return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(4)], names)
+        yield _match_batch(found, ends)
+    yield _match_batch(list(_between(before, current)), (before if groups > 2 else []) + current)
+
+
+def _match_batch(found: list, ends: list) -> pa.RecordBatch:
+    matches = [pa.array([x[i] for x in found] + [None] * len(ends), pa.int64()) for i in range(4)]
+    none = [None] * len(found)
+    texts = [pa.array(none + [" ".join(x[1]) for x in ends], pa.string()),
+             pa.array(none + [" ".join(x[2][::-1]) for x in ends], pa.string())]
+    run, owner, at = (pa.array(none + [x[i] for x in ends], pa.int64()) for i in (0, 3, 4))
+    return pa.RecordBatch.from_arrays([*matches, run, *texts, owner, at],
+                                      ["key", "start", "end", "other", "run", "right", "left", "owner", "at"])
 
 
 def _between(before: list, current: list):

@@ -65,6 +65,20 @@ def test_long_passages_are_found_and_nothing_else(spark, docs):
     assert sum(map(len, covered.values())) > 0.98 * sum(map(len, expected.values()))
 
 
+def test_passages_of_very_common_phrases_are_found(spark, docs, monkeypatch):
+    # made-up form letters: all have each two phrases in a row, and two letters each share five in a row
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 200)
+    rng = random.Random(6)
+    phrases = [" ".join(f"p{i}w{j}" for j in range(16)) for i in range(7)]
+    rows = list(itertools.permutations(phrases, 2))
+    texts = [" ".join(f"{a} {b} x{i}y{j}" for j, (a, b) in enumerate(rows)) for i in range(70)]
+    for i in range(0, 20, 2):
+        passage = " ".join(rng.sample(phrases, 5))
+        texts[i] += " " + passage
+        texts[i + 1] += " " + passage
+    assert {r.doc_id for r in repeated_passages(docs(*texts)).collect()} == set(range(1, 21))
+
+
 def test_near_copies_share_a_class(spark, docs):
     texts = texts_of(40)
     rng = random.Random(2)
