@@ -10,6 +10,7 @@ powers of two, so no padding is needed.
 from __future__ import annotations
 
 import base64
+import json
 import os
 
 import numpy as np
@@ -24,25 +25,29 @@ SEQUENCE = 2048
 OPEN_WINDOWS = 8
 END_ID = 1
 RANKS = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _encoders: dict[str, UnitEncoder] = {}
 
 
-def byte_bpe(rank_file: str) -> UnitEncoder:
+def byte_bpe(rank_file: str, tokenizer_file: str) -> UnitEncoder:
     """Byte-level BPE ids of whole texts.
 
     The split pattern never joins a word to the white space after it, so texts
-    are cut before each run of white space.
+    are cut before each run of white space. The added tokens of the tokenizer
+    file have no white space; where a text contains one, it gets its own id.
     """
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    with open(tokenizer_file, encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
     def encode_units(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [encode(unit) for unit in units]
+        found = [encoding.encode(unit, allowed_special="all") for unit in units]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter((i for ids in found for i in ids), np.int32, int(sizes.sum())), sizes
 
@@ -64,9 +69,9 @@ def _after_wide_space(data: np.ndarray) -> np.ndarray:
 
 
 def encoder_in(tokenizer_dir: str) -> UnitEncoder:
-    """The worker's encoder for the rank file in a folder that every executor has."""
+    """The worker's encoder for the tokenizer files in a folder that every executor has."""
     if tokenizer_dir not in _encoders:
-        _encoders[tokenizer_dir] = byte_bpe(os.path.join(tokenizer_dir, RANKS))
+        _encoders[tokenizer_dir] = byte_bpe(*(os.path.join(tokenizer_dir, name) for name in (RANKS, TOKENIZER)))
     return _encoders[tokenizer_dir]
 
 

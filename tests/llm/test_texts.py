@@ -65,7 +65,9 @@ def test_packed_pieces_are_the_documents_tokens(spark, docs):
 
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    texts = ODD + texts_of(60) + [" ".join(texts_of(60, 2))]
+    # made-up texts with the tokenizer's added token
+    marked = ["<|endoftext|>", "one  <|endoftext|>two!<|endoftext|> <|endoftext|>\n\nthree<|endof", "text|> <|endoftext|"]
+    texts = ODD + texts_of(60) + [" ".join(texts_of(60, 2))] + marked
     rows = packing.pack_documents(docs(*texts).coalesce(2), folder).collect()
     pieces, sequences = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
