@@ -14,7 +14,8 @@ from prlens.operators.staging import stage_pull_requests
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import latest_landings, read_landings, write_landings
 from prlens.sources.raw_json import read_landed_objects, rejected_landings, typed_landings, write_raw_json
-from prlens.sources.tables import read_api_pages, read_registry
+from prlens.sources.rest import fetch_recorded_pages
+from prlens.sources.tables import read_api_pages, read_registry, read_table
 from prlens.workspace import job_dir
 
 
@@ -38,6 +39,11 @@ def rejected_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ap.rejected_page_records(read_api_pages(spark, tables_dir))
 
 
+def fetch_live_pages(spark: SparkSession, tables_dir: str, max_pages: int | None = None) -> DataFrame:
+    """Pages fetched for every registered repository, under the stop rules, from the recorded responses."""
+    return fetch_recorded_pages(read_registry(spark, tables_dir), read_table(spark, tables_dir, "canned_responses"), max_pages)
+
+
 def extract_and_land(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replay every fetch run, land each repository's latest successful run
     (keeping earlier landings of repositories whose run landed nothing) and

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.operators import lifecycle
+from prlens.operators import lifecycle, timelines
 from prlens.sources.tables import read_raw_prs, read_registry, read_table
 from prlens.workspace import job_dir, read_parquet_or_none
 
@@ -30,6 +30,21 @@ def open_pr_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lifecycle.open_pr_backlog(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
 
 
+def reviews_with_pr_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each review and comment with the state its pull request was last known to be in at that moment."""
+    return timelines.reviews_with_pr_state(read_raw_prs(spark, tables_dir), read_table(spark, tables_dir, "review_events"))
+
+
+def peak_open_prs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most pull requests a registered repository ever had open at once, and when."""
+    return timelines.peak_open_prs(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
+
+
+def cycle_time_with_open_prs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time to merge per registered repository, with pull requests that are not merged yet counted."""
+    return timelines.cycle_time_with_open_prs(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
+
+
 def extend_history(raw: DataFrame, path: str) -> DataFrame:
     """Add the versions of a landing to the history table at ``path`` and return the history.
 

@@ -42,6 +42,20 @@ API_PAGE = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# A page fetched for a registry repository, with how it ended.
+FETCHED_PAGE = T.StructType([
+    T.StructField("repository_id", T.IntegerType()),
+    T.StructField("owner", T.StringType()),
+    T.StructField("repository_name", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("status", T.IntegerType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("n_records", T.IntegerType()),
+    T.StructField("rate_remaining", T.LongType()),
+    T.StructField("rate_reset", T.LongType()),
+    T.StructField("body", T.StringType()),
+])
+
 REGISTRY = T.StructType([
     T.StructField("repository_id", T.IntegerType()),
     T.StructField("owner", T.StringType()),

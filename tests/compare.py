@@ -5,7 +5,7 @@ import math
 
 import duckdb
 
-TABLES = ("review_events", "raw_prs", "repositories", "saved_views", "api_pages")
+TABLES = ("canned_responses", "review_events", "raw_prs", "repositories", "saved_views", "api_pages")
 
 
 def duck(tables_dir: str, sql: str):

@@ -7,11 +7,12 @@ import pytest
 
 from prlens.operators import dashboard as dash_ops
 from prlens.operators import lifecycle as life_ops
-from prlens.operators import identities, marts, quality, reports, saved_views, staging, upsert
+from prlens.operators import identities, marts, quality, reports, saved_views, staging, timelines, upsert
 from prlens.plans import analytics, audits, dashboard, ingest, lifecycle, streams, warehouse
 from prlens.streaming import jobs as stream_jobs
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import LATEST_LANDINGS_SQL, latest_landings
+from prlens.sources.rest import FETCH_RECORDED_PAGES_SQL
 from prlens.sources.tables import read_api_pages
 from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
@@ -69,6 +70,10 @@ CASES = {
     "review_latency": (lifecycle.review_latency, life_ops.REVIEW_LATENCY_SQL),
     "open_pr_backlog": (lifecycle.open_pr_backlog, life_ops.OPEN_PR_BACKLOG_SQL),
     "label_velocity": (lifecycle.label_velocity, life_ops.LABEL_VELOCITY_SQL),
+    "reviews_with_pr_state": (lifecycle.reviews_with_pr_state, timelines.REVIEWS_WITH_PR_STATE_SQL),
+    "peak_open_prs": (lifecycle.peak_open_prs, timelines.PEAK_OPEN_PRS_SQL),
+    "cycle_time_with_open_prs": (lifecycle.cycle_time_with_open_prs, timelines.CYCLE_TIME_WITH_OPEN_PRS_SQL),
+    "fetch_live_pages": (ingest.fetch_live_pages, FETCH_RECORDED_PAGES_SQL),
     "draft_conversion": (lifecycle.draft_conversion, life_ops.DRAFT_CONVERSION_SQL),
     "author_identities": (audits.author_identities, identities.AUTHOR_IDENTITIES_SQL),
     "stream_rejected_page_records": (streams.stream_rejected_page_records, ap.REJECTED_PAGE_RECORDS_SQL),

@@ -3,7 +3,9 @@
 import json
 import os
 
-from prlens.operators import lifecycle
+from pyspark.sql import functions as F
+
+from prlens.operators import lifecycle, timelines
 from prlens.plans import ingest, warehouse
 from prlens.plans.lifecycle import extend_history
 from prlens.schemas import RAW_PR
@@ -111,3 +113,39 @@ def test_samples_of_a_mart_show_the_same_rows(spark):
     n, t = warehouse.column_samples("made", table).collect()
     assert tuple(n)[:4] == ("made", 1, "n", "bigint") and tuple(t)[:4] == ("made", 2, "t", "string")
     assert sorted(zip(n.sample_values, t.sample_values)) == [("1", "a"), ("2", None)]
+
+
+def test_a_review_meets_the_version_in_force_across_spans(spark):
+    raw = frame(spark, row(1, "2024-01-05"), row(1, "2024-03-01", merged="2024-03-01"), row(1, "2024-03-01"))
+    at = ["2024-01-04", "2024-01-05", "2024-02-20", "2024-02-29", "2024-03-01", "2025-01-01"]
+    events = spark.createDataFrame(
+        [(i, 1 + (i == 9), "review", None, None, ts(f"{day}T00:00:00Z")) for i, day in enumerate(at + at[:4])]
+        + [(0, 1, "review", None, None, ts("2024-01-04T00:00:00Z")), (99, 1, "review", "PENDING", None, None)],
+        "event_id long, pr_id long, event_type string, verdict string, user struct<login:string,id:long>, "
+        "submitted_at timestamp")
+    got = timelines.reviews_with_pr_state(raw, events).collect()
+    first, second = ts("2024-01-05T00:00:00Z"), ts("2024-03-01T00:00:00Z")
+    assert {r["event_id"]: r["version_from"] and r["version_from"].astimezone(first.tzinfo) for r in got} == {
+        0: None, 1: first, 2: first, 3: first, 4: second, 5: second, 6: None, 7: first, 8: first, 9: None}
+    assert len(got) == 10 and {r["merged_at"] is None for r in got if r["version_from"]} == {True, False}
+
+
+def test_a_pull_request_that_ends_as_another_opens_does_not_overlap_it(spark):
+    raw = frame(spark, row(1, "2024-01-09", created="2024-01-01", closed="2024-01-09"),
+                row(2, "2024-02-09", created="2024-01-09", closed="2024-02-09"),
+                row(3, "2024-01-20", created="2024-01-20", closed="2024-01-20"),
+                row(4, "2024-01-20", created="2024-01-20", repo="beta", closed="2024-01-02"))
+    got = {r[0]: (r[1], r[2]) for r in timelines.peak_open_prs(raw, fixture.registry_df(spark)).collect()}
+    assert got["beta"] == (0, None)
+    assert got["alpha"][0] == 1 and got["alpha"][1].astimezone(fixture.UTC) == ts("2024-01-01T00:00:00Z")
+
+
+def test_time_to_merge_counts_open_pull_requests(spark):
+    # durations in days: merged after 1, 1 and 3, closed after 1, still open after 9 when last seen
+    raw = frame(spark, row(1, "2024-01-06", merged="2024-01-06"), row(2, "2024-01-06", merged="2024-01-06"),
+                row(3, "2024-01-08", merged="2024-01-08"), row(4, "2024-01-06", closed="2024-01-06"),
+                row(5, "2024-01-05", snapshot="2024-01-14"), row(5, "2024-01-05", snapshot="2024-01-14"))
+    raw = raw.withColumn("snapshot_at", F.lit(ts("2024-01-14T00:00:00Z")))
+    # unmerged: 3/5 after one day, 3/5 x 1/2 after three
+    assert [tuple(r) for r in timelines.cycle_time_with_open_prs(raw, fixture.registry_df(spark)).collect()] \
+        == [("alpha", 5, 3, 24.0, 72.0, None, None)]

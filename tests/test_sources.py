@@ -8,7 +8,7 @@ import pytest
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import latest_landings
 from prlens.sources.raw_json import read_raw_json, write_raw_json
-from prlens.sources.rest import fetch_live_pages, page_stops_run
+from prlens.sources.rest import fetch_live_pages, fetch_recorded_pages, page_outcome, requested_pages
 from tests import fixture
 from tests.pages import obj
 
@@ -24,9 +24,51 @@ class FakeTransport:
         return status, 10 - page, 1_700_000_000, body
 
 
-def test_stop_rule_helper():
-    assert page_stops_run(200, "[]") and page_stops_run(429, "[1]") and page_stops_run(200, "[{")
-    assert not page_stops_run(200, json.dumps([obj(1)]))
+def test_page_outcomes():
+    assert page_outcome(200, "[]") == ("empty", 0)
+    assert page_outcome(429, "[1]") == ("rate_limited", None)
+    assert page_outcome(502, "[1]") == ("http_error", None)
+    assert [page_outcome(200, body)[0] for body in ("[{", "{}", "", "[NaN]", "[1] 2", "[" * 100_000)] == ["invalid"] * 6
+    assert page_outcome(200, json.dumps([obj(1)])) == ("kept", 1)
+
+
+def test_no_page_is_requested_after_a_stop():
+    asked = []
+
+    def ask(page):
+        asked.append(page)
+        return (200, None, None, "[1]") if page < 4 else None
+
+    assert [row["outcome"] for row in requested_pages(ask)] == ["kept", "kept", "kept", "no_response"]
+    assert asked == [1, 2, 3, 4]
+    assert len(list(requested_pages(ask, max_pages=2))) == 2 and asked[4:] == [1, 2]
+
+
+def test_a_broken_connection_keeps_earlier_pages_and_other_repositories(spark):
+    def transport(owner, repo, page, per_page):  # answers made up for the test
+        if repo == "alpha" and page == 2:
+            raise ConnectionResetError("made up for the test")
+        return 200, None, None, json.dumps([obj(page)] if page < 3 else [])
+
+    fetched = fetch_live_pages(fixture.registry_df(spark), "run", None, transport, pause_seconds=0, partitions=1)
+    assert sorted((r["repository_name"], r["page"]) for r in fetched.collect()) \
+        == [("alpha", 1), ("beta", 1), ("beta", 2), ("beta", 3)]
+
+
+def test_recorded_responses_answer_by_their_latest_recording(spark):
+    registry = spark.createDataFrame([(1, "acme", "alpha"), (2, "acme", "beta"), (3, "acme", "gamma")],
+                                     "repository_id int, owner string, repository_name string")
+    rows = [(5, "acme", "alpha", 1, 200, 9, 7, "[1, 2]"), (4, "acme", "alpha", 1, 404, None, None, "{}"),
+            (6, "acme", "alpha", 3, 200, None, None, "[3]"), (7, "acme", "beta", 1, 403, 0, 7, "{}"),
+            (8, "acme", "beta", 2, 200, None, None, "[4]"), (9, "other", "gamma", 1, 200, None, None, "[5]")]
+    responses = spark.createDataFrame(
+        rows, "response_id long, owner string, repository_name string, page int, status int, "
+              "rate_remaining long, rate_reset long, body string")
+    found = fetch_recorded_pages(registry, responses)
+    assert sorted((r["repository_id"], r["page"], r["status"], r["outcome"], r["n_records"]) for r in found.collect()) \
+        == [(1, 1, 200, "kept", 2), (1, 2, None, "no_response", None), (2, 1, 403, "rate_limited", None),
+            (3, 1, None, "no_response", None)]
+    assert fetch_recorded_pages(registry, responses, max_pages=1).count() == 3
 
 
 def test_live_fetch_applies_stop_rules(spark):
