@@ -10,12 +10,13 @@ texts without comparing all pairs, and the shingle sets themselves confirm them.
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from prlens.llm.close_pairs import close_pairs
+from prlens.llm.group_links import Measure, group_links
+from prlens.llm.hot_values import join_facts
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, byte_slices, shingles
 
@@ -78,54 +79,65 @@ def likeness(a: str, b: str) -> Column:
 
 
 def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Texts that resemble one with a smaller key: (key, other, jaccard).
+    """Texts that resemble one with a smaller key: (key, other).
 
     ``prints`` has the key, ``fingerprint`` and ``digest`` (of the text) of each row
     of ``docs``. Equal digests resemble their smallest key, which alone is
     compared with others: keys that agree in a band of the fingerprint, where a
     Jaccard similarity of the shingle sets of at least ``SIMILARITY`` confirms them.
     A key first meets the smallest one of each of its bands. If none is confirmed, it
-    meets the most alike fingerprint of each band, and then all others that have a
-    chance. Only texts of such pairs are read again. Texts without words resemble none.
+    meets all others of them that have a chance, the most alike first, until one is.
+    Texts without words resemble none, and an empty table gives no rows.
     """
     width = 2 * BAND_VALUES
     prints = prints.filter(F.col("fingerprint") != F.lit(b"\xff" * (2 * PERMUTATIONS)))
-    least = prints.groupBy("digest").agg(F.min(key).alias("key"), F.first("fingerprint").alias("fingerprint"))
-    bands = least.select("key", F.explode(F.array(
-        *(F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * width, width)) for i in range(BANDS)))).alias("band"))
-    band = Window.partitionBy("band")
-    bands = stored(bands.withColumns({"least": F.min("key").over(band), "size": F.count("*").over(band)}).filter("size > 1"))
-    pairs = stored(bands.filter("key <> least").select("key", F.col("least").alias("other")).distinct())
-    copies = prints.select(key, "digest").join(least.select("digest", F.col("key").alias("other")), "digest") \
-        .filter(F.col(key) != F.col("other")).select(key, "other", F.lit(1.0).alias("jaccard"))
+    least = stored(prints.groupBy("digest").agg(F.min(key).alias("key"), F.first("fingerprint").alias("print")).withColumn(
+        "groups", F.array(*(F.xxhash64(F.lit(i), F.substring("print", 1 + i * width, width)) for i in range(BANDS)))))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    bands = least.select("key", F.explode("groups").alias("band"))
+    first = bands.groupBy("band").agg(F.min("key").alias("other"), F.count("*").alias("size")).filter("size > 1")
+    pairs = join_facts(bands, stored(first), "band", "size").filter("key <> other").select("key", "other").distinct()
+    alike = stored(_confirmed(pairs, rows))
+    values = least.select("key", F.length("print").cast("long").alias("n_words"), "print", "groups")
+    found = alike.select("key", F.col("key").alias("team")).distinct()
+    alike = alike.union(group_links(values, rows, found, JACCARD, connect=False))
+    copies = prints.select(key, "digest").join(least.select("digest", F.col("key").alias("other")), "digest") \
+        .filter(F.col(key) != F.col("other")).select(key, "other")
+    return alike.withColumnRenamed("key", key).union(copies)
+
+
+def _shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    names = shingles(words, SHINGLE)
+    sets = [np.unique(names[a:b]) for a, b in zip(words.first[:-1], words.first[1:])]
+    return np.concatenate([names[:0], *sets]), np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
+
+
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return both / max(1, len(a) + len(b) - both)
+
+
+def _shared(hits: np.ndarray, sizes: np.ndarray, mine: int) -> np.ndarray:
+    both = np.add.reduceat(hits, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return both / (sizes + mine - both)
+
+
+JACCARD = Measure(_shingle_sets, jaccard, _shared, SIMILARITY, CHANCE)
+
+
+def _confirmed(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Pairs whose shingle sets have a Jaccard similarity of at least ``SIMILARITY``."""
 
     def confirm(batches):
         for batch in batches:
-            jaccard = []
-            for pair in zip(batch.column("text"), batch.column("other_text")):
-                left, right = (np.unique(shingles(Words(pa.array([x.as_py()], pa.string())), SHINGLE)) for x in pair)
-                both = len(np.intersect1d(left, right, assume_unique=True))
-                jaccard.append(both / (len(left) + len(right) - both))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("other"), pa.array(jaccard, pa.float64())], ["key", "other", "jaccard"])
+            for part in byte_slices(batch, "text"):
+                sides = [_shingle_sets(Words(part.column(name))) for name in ("text", "other_text")]
+                alike = [jaccard(*(names[first[i]:first[i + 1]] for names, first in sides)) >= SIMILARITY
+                         for i in range(part.num_rows)]
+                yield part.select(["key", "other"]).filter(pa.array(alike, pa.bool_()))
 
     kind = rows.schema["key"].dataType.simpleString()
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        others = rows.select(F.col("key").alias("other"), F.col("text").alias("other_text")) \
-            .join(pairs.select("other").distinct(), "other", "left_semi")
-        return rows.join(pairs, "key").join(others, "other").select("key", "other", "text", "other_text") \
-            .mapInArrow(confirm, f"key {kind}, other {kind}, jaccard double").filter(F.col("jaccard") >= SIMILARITY)
-
-    alike = stored(confirmed(pairs))
-    for best in (True, False):
-        found = alike.select("key", F.lit(True).alias("found")).distinct()
-        members = bands.filter("size > 2").join(found, "key", "left").select(
-            F.col("band").alias("group"), "key", F.col("key").alias("team"),
-            (F.col("found").isNull() & (F.col("key") != F.col("least"))).alias("open"))
-        met = close_pairs(members, least.select("key", F.col("fingerprint").alias("print")), CHANCE, best)
-        met = stored(met.join(pairs, ["key", "other"], "left_anti"))
-        if not met.isEmpty():
-            alike, pairs = alike.union(stored(confirmed(met))), pairs.union(met)
-    return alike.withColumnRenamed("key", key).union(copies)
+    others = rows.select(F.col("key").alias("other"), F.col("text").alias("other_text")) \
+        .join(pairs.select("other").distinct(), "other", "left_semi")
+    return rows.join(pairs, "key").join(others, "other").select("key", "other", "text", "other_text") \
+        .mapInArrow(confirm, f"key {kind}, other {kind}")

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from prlens.llm.close_pairs import close_pairs
 from prlens.llm.fingerprints import least_values
+from prlens.llm.group_links import Measure, group_links
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, byte_slices, mix, shingles
 from prlens.operators.components import connected_components
@@ -132,24 +132,29 @@ def candidates(sketches: DataFrame) -> DataFrame:
         F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
 
 
+def words_covered(hits: np.ndarray, sizes: np.ndarray, mine: int) -> np.ndarray:
+    """Bound of the aligned share: words of each text in shingles that the other text has, of the longer one's."""
+    starts = np.cumsum(sizes) - sizes
+    place = np.arange(len(hits)) - np.repeat(starts, sizes)
+    inside = hits.copy()
+    for back in range(1, SHINGLE):
+        inside[:-back] |= hits[back:] & (place[back:] >= back)
+    return np.add.reduceat(inside, starts, dtype=np.int64) / np.maximum(sizes, mine)
+
+
+ALIGNED = Measure(lambda words: (labelled_shingles(words), words.first), aligned_share, words_covered, SIMILARITY, CHANCE)
+
+
 def linked(sketched: DataFrame, rows: DataFrame) -> DataFrame:
-    """Links (src, dst) that connect all similar texts that share a sketch.
+    """Links (key, other) that connect all similar texts that share a sketch.
 
     After the first pairs, texts of a sketch value that are not connected yet meet
-    the one with the most alike print, and then all that have a chance.
+    all others of it.
     """
-    pairs = stored(candidates(sketched))
-    links = stored(verified(pairs, rows))
-    values = sketched.select("key", F.explode(F.array_distinct("sketches")).alias("group"))
-    values = values.withColumn("size", F.count("*").over(Window.partitionBy("group"))).filter("size > 2")
-    for best in (True, False):
-        members = values.join(components(links), "key", "left").select(
-            "group", "key", F.coalesce("component", "key").alias("team"), F.lit(True).alias("open"))
-        met = close_pairs(members, sketched.select("key", "print"), CHANCE, best)
-        met = stored(met.join(pairs, ["key", "other"], "left_anti"))
-        if not met.isEmpty():
-            links, pairs = links.union(stored(verified(met, rows))), pairs.union(met)
-    return links
+    links = stored(verified(candidates(sketched), rows).select("key", "other"))
+    teams = components(links).select("key", F.col("component").alias("team"))
+    values = sketched.select("key", "n_words", "print", F.col("sketches").alias("groups"))
+    return links.union(group_links(values, rows, teams, ALIGNED, connect=True))
 
 
 def components(links: DataFrame) -> DataFrame:
