@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
-from prlens.llm.group_links import Measure, group_links
-from prlens.llm.hot_values import join_facts
+from prlens.llm.group_links import Measure, group_links, shared_groups
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, byte_slices, shingles
 
@@ -94,13 +93,12 @@ def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text:
     least = stored(prints.groupBy("digest").agg(F.min(key).alias("key"), F.first("fingerprint").alias("print")).withColumn(
         "groups", F.array(*(F.xxhash64(F.lit(i), F.substring("print", 1 + i * width, width)) for i in range(BANDS)))))
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    bands = least.select("key", F.explode("groups").alias("band"))
-    first = bands.groupBy("band").agg(F.min("key").alias("other"), F.count("*").alias("size")).filter("size > 1")
-    pairs = join_facts(bands, stored(first), "band", "size").filter("key <> other").select("key", "other").distinct()
-    alike = stored(_confirmed(pairs, rows))
     values = least.select("key", F.length("print").cast("long").alias("n_words"), "print", "groups")
+    members = shared_groups(values)
+    pairs = members.filter("key <> least").select("key", F.col("least").alias("other")).distinct()
+    alike = stored(_confirmed(pairs, rows))
     found = alike.select("key", F.col("key").alias("team")).distinct()
-    alike = alike.union(group_links(values, rows, found, JACCARD, connect=False))
+    alike = alike.union(group_links(members, values, rows, found, JACCARD, connect=False))
     copies = prints.select(key, "digest").join(least.select("digest", F.col("key").alias("other")), "digest") \
         .filter(F.col(key) != F.col("other")).select(key, "other")
     return alike.withColumnRenamed("key", key).union(copies)

@@ -29,9 +29,10 @@ _TABLE = 1 << 22
 
 @dataclass(frozen=True)
 class Measure:
-    """How two texts are compared by their shingles, hashes of 64 bits.
+    """How two texts are compared by their shingles.
 
-    ``names`` gives the shingles of all texts of a slice and the first of each text.
+    ``names`` gives hashes of the shingles of all texts of a slice, of which 32 bits are
+    compared, and the first of each text.
     ``share`` is the similarity of two texts, ``bound`` an upper bound of it for several
     texts at once, from the places of their shingles that the asking text has.
     """
@@ -55,12 +56,12 @@ class Members:
         self.prints = np.frombuffer(b"".join(table.column("print").to_pylist()), "<u2").reshape(-1, VALUES)
         values = table.column("groups").combine_chunks().flatten().to_numpy()
         self.groups = values.reshape(len(self.keys), -1)
-        self.here = table.column("group")[0].as_py()
+        self.here = table.column("group")[0].as_py() >> 32
         names = table.column("names").to_pylist()
-        self.sizes = np.array([len(x) // 8 for x in names], np.int64)
+        self.sizes = np.array([len(x) // 4 for x in names], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.names = np.frombuffer(b"".join(names), "<u8")
-        self.slots = (self.names & np.uint64(_TABLE - 1)).astype(np.int32)
+        self.names = np.frombuffer(b"".join(names), "<u4")
+        self.slots = (self.names & np.uint32(_TABLE - 1)).astype(np.int32)
         self.table = np.zeros(_TABLE, bool)
 
     def of(self, i: int) -> np.ndarray:
@@ -99,25 +100,35 @@ class Members:
         self.table[mine] = False
 
 
-def group_links(values: DataFrame, rows: DataFrame, teams: DataFrame, measure: Measure, connect: bool) -> DataFrame:
+def shared_groups(values: DataFrame) -> DataFrame:
+    """(group, key, n_words, size, least) for every group of two keys or more.
+
+    ``values`` has ``key``, ``n_words`` and ``groups``, the group ids of the key.
+    """
+    members = values.select("key", "n_words", F.explode("groups").alias("group"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size"), F.min("key").alias("least")).filter("size > 1")
+    return stored(join_facts(members, stored(sizes), "group", "size"))
+
+
+def group_links(members: DataFrame, values: DataFrame, rows: DataFrame, teams: DataFrame, measure: Measure,
+                connect: bool) -> DataFrame:
     """Links (key, other), key > other, between similar members of each group of over two.
 
-    ``values`` has ``key``, ``n_words``, ``print`` and ``groups``, the group ids of the key (as many for
-    each); ``rows`` has ``key`` and ``text``. ``teams`` (key, team) names the keys that need no link
-    with each other. With ``connect``, the links connect all similar members of
+    ``members`` comes from ``shared_groups``; ``values`` has ``key``, ``print`` and ``groups``, as many for
+    each key; ``rows`` has ``key`` and ``text``. ``teams`` (key, team) names the keys that need no
+    link with each other. With ``connect``, the links connect all similar members of
     different teams. Without it, each key that has no team gets a link with one smaller
     key if there is any similar one.
     """
-    members = values.select("key", "n_words", F.explode("groups").alias("group")).join(teams, "key", "left")
-    members = stored(members.withColumn("team", F.coalesce("team", "key") if connect else F.col("team")))
+    members = stored(members.filter("size > 2").join(teams, "key", "left").withColumn(
+        "team", F.coalesce("team", "key") if connect else F.col("team")).drop("least"))
     counts = members.groupBy("group", "team").agg(F.count("*").alias("n"), F.sum("n_words").alias("words"))
     groups = counts.groupBy("group").agg(
-        F.sum("n").alias("size"), F.sum("words").alias("words"), F.count("*").alias("teams"),
-        F.max_by("team", "n").alias("main"), F.count_if(F.col("team").isNull()).alias("open"))
-    groups = stored(groups.filter("size > 2").filter("teams > 1" if connect else "open > 0").select(
-        "group", "size", "main", F.ceil(F.col("words") / TILE_WORDS).cast("int").alias("tiles")))
+        F.sum("n").alias("held"), F.ceil(F.sum("words") / TILE_WORDS).cast("int").alias("tiles"),
+        F.max_by("team", "n").alias("main"), F.count("*").alias("teams"), F.count_if(F.col("team").isNull()).alias("open"))
+    groups = stored(groups.filter("teams > 1" if connect else "open > 0").select("group", "held", "tiles", "main"))
     asks = F.col("team") != F.col("main") if connect else F.col("team").isNull()
-    members = join_facts(members, groups, "group", "size").withColumn("asks", asks)
+    members = stored(join_facts(members, groups, "group", "held").select("group", "key", "team", "tiles", asks.alias("asks")))
     tile = F.pmod(F.xxhash64("key"), F.col("tiles")).cast("int")
     steps = F.sequence(F.lit(0), F.col("tiles") - 1)
     yes, no = F.lit(True), F.lit(False)
@@ -137,12 +148,13 @@ def group_links(values: DataFrame, rows: DataFrame, teams: DataFrame, measure: M
         for batch in batches:
             for part in byte_slices(batch, "text"):
                 names, first = measure.names(Words(part.column("text")))
-                blob = names.astype("<u8").tobytes()
+                blob = names.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays([part.column("key"), pa.array(
-                    [blob[8 * a:8 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())], ["key", "names"])
+                    [blob[4 * a:4 * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())], pa.binary())], ["key", "names"])
 
     named = texts.select("key", "text").mapInArrow(name, f"key {kind}, names binary")
-    dealt = dealt.join(named.join(values.select("key", "print", "groups"), "key"), "key")
+    short = F.transform("groups", lambda x: F.shiftright(x, 32).cast("int"))
+    dealt = dealt.join(named.join(values.select("key", "print", short.alias("groups")), "key"), "key")
 
     def compare(table: pa.Table) -> pa.Table:
         found = []
@@ -160,4 +172,4 @@ def group_links(values: DataFrame, rows: DataFrame, teams: DataFrame, measure: M
         keys = table.column("key").combine_chunks()
         return pa.table({"key": keys.take(pa.array(key)), "other": keys.take(pa.array(other))})
 
-    return dealt.groupBy("group", "a", "b").applyInArrow(compare, f"key {kind}, other {kind}").distinct()
+    return stored(dealt.groupBy("group", "a", "b").applyInArrow(compare, f"key {kind}, other {kind}").distinct())

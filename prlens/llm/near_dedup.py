@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.llm.fingerprints import least_values
-from prlens.llm.group_links import Measure, group_links
+from prlens.llm.group_links import Measure, group_links, shared_groups
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, byte_slices, mix, shingles
 from prlens.operators.components import connected_components
@@ -83,8 +83,8 @@ def aligned_share(a: np.ndarray, b: np.ndarray) -> float:
     band = int((1 - SIMILARITY) * longer) + 1
     if abs(len(a) - len(b)) > band or not longer:
         return 0.0
-    _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-    near = np.abs(at_a - at_b) <= band
+    _, at_a, at_b = np.intersect1d(a, b, assume_unique=len(a) + len(b) < 2_000, return_indices=True)
+    near = (np.abs(at_a - at_b) <= band) & (at_a < len(a)) & (at_b >= 0)
     at_a, at_b = at_a[near], at_b[near]
     order = np.argsort(at_a)
     at_a, at_b = at_a[order], at_b[order]
@@ -117,16 +117,14 @@ def _longest_increasing(values: list[int]) -> list[int]:
     return chain[::-1]
 
 
-def candidates(sketches: DataFrame) -> DataFrame:
+def candidates(members: DataFrame) -> DataFrame:
     """First pairs (key, other) of texts that share a sketch.
 
     Within a sketch value each text meets the smallest key and its neighbour by
     number of words, which links most copies; ``linked`` compares the others.
     """
-    values = sketches.select("key", "n_words", F.explode("sketches").alias("value"))
-    same = Window.partitionBy("value")
-    found = values.select("key", F.min("key").over(same).alias("least"),
-                          F.lag("key").over(same.orderBy("n_words", "key")).alias("neighbour"))
+    same = Window.partitionBy("group").orderBy("n_words", "key")
+    found = members.select("key", "least", F.lag("key").over(same).alias("neighbour"))
     found = found.select("key", F.explode(F.array("least", "neighbour")).alias("other"))
     return found.filter("other <> key").select(
         F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
@@ -151,10 +149,11 @@ def linked(sketched: DataFrame, rows: DataFrame) -> DataFrame:
     After the first pairs, texts of a sketch value that are not connected yet meet
     all others of it.
     """
-    links = stored(verified(candidates(sketched), rows).select("key", "other"))
-    teams = components(links).select("key", F.col("component").alias("team"))
     values = sketched.select("key", "n_words", "print", F.col("sketches").alias("groups"))
-    return links.union(group_links(values, rows, teams, ALIGNED, connect=True))
+    members = shared_groups(values)
+    links = stored(verified(candidates(members), rows).select("key", "other"))
+    teams = components(links).select("key", F.col("component").alias("team"))
+    return links.union(group_links(members, values, rows, teams, ALIGNED, connect=True))
 
 
 def components(links: DataFrame) -> DataFrame:
