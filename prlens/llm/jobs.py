@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prlens.llm import (near_dedup, packing, piece_scan, quality, sharding, substring_dedup, suffix_dedup,
-                        surrogates, toxicity)
+from prlens.llm import (near_dedup, packing, piece_scan, quality, ranked_search, secret_scan, sharding, substring_dedup,
+                        suffix_dedup, surrogates, toxicity, whitening)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,3 +82,31 @@ def sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | N
     """
     model_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_scan.encode_texts(documents(spark, tables_dir), model_file)
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds secrets, and how many of them look live or are widely copied.
+
+    The table names no owners: the source stands for the owner, the document for the repository.
+    """
+    found = secret_scan.secret_spans(documents(spark, tables_dir).select("doc_id", "text", "source"))
+    base = F.filter("spans", lambda x: x["kind"].isin(*secret_scan.BASE))
+
+    def count(column: str, value: str):
+        return F.size(F.filter("spans", lambda x: x[column] == value)).cast("long")
+
+    return found.select(
+        "doc_id", *(count("kind", kind).alias(f"n_{kind}") for kind in secret_scan.BASE),
+        F.sha2(secret_scan.listed_spans(base), 256).alias("base_sha256"),
+        secret_scan.listed_spans(F.col("spans")).alias("spans"),
+        count("verdict", "live").alias("n_live"), count("verdict", "copied").alias("n_copied"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on its first 32 principal components, scaled to unit variance."""
+    return whitening.whitened(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.best_matches(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
