@@ -7,6 +7,7 @@ reduces large outputs (texts, token ids) to counts and digests.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,8 +71,17 @@ def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suffix_dedup.repeated_passages(documents(spark, tables_dir))
 
 
-def private_data_replaced(spark: SparkSession, tables_dir: str, secret: str = "corpus") -> DataFrame:
-    """Every document with its personal data replaced by surrogates."""
+def surrogate_key() -> str:
+    """The key of the surrogates: the environment variable SURROGATE_KEY, or a new random one."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
+def private_data_replaced(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by surrogates.
+
+    Surrogates of separate runs agree only if these are given the same secret.
+    """
+    secret = secret or surrogate_key()
     return surrogates.with_surrogates(documents(spark, tables_dir), secret).select("doc_id", "text", "n_entities")
 
 
