@@ -46,8 +46,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data by surrogates."""
-    return _documents(with_surrogates(docs.select(*COLUMNS), "corpus"))
+    """Replace personal data by surrogates; null and empty texts stay, and so does every row."""
+    return _documents(with_surrogates(docs.select(*COLUMNS), jobs.surrogate_key()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
