@@ -2,32 +2,43 @@
 
 Only the suffixes that start at minimisers are retained: a minimiser is the
 least hashed run of words among its neighbours, so equal passages retain the
-same suffixes. Sorted by their text, suffixes that share a passage stand next
-to each other; neighbours of different documents are compared and their match
-is extended to the right and to the left.
+same suffixes. Every passage has one among its first words, with at least
+``COMMON`` words of the passage to its right; suffixes whose next ``COMMON`` words occur
+nowhere else are dropped. The others are sorted by what follows. Neighbours of
+different documents are compared and their match is extended to the right and to
+the left.
+
+The order puts next to each other what goes on alike to the right. Where more than two
+documents go on alike but differ to the left, neighbours do not decide who shares most. The
+windows of ``PASSAGE`` words around those suffixes then do, by their hashes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.llm.blocks import hashed_words, ranks, shared, slices_of, with_blocks
+from prlens.llm.hot_values import join_facts
 from prlens.llm.stored import stored
-from prlens.llm.wordspans import Words, window_hashes, window_starts
+from prlens.llm.wordspans import Words, mix, window_hashes, window_starts
 
 PASSAGE = 50               # least words of a reported passage
 RUN = 8                    # words of a minimiser
 NEIGHBOURS = 20            # consecutive runs of which the least is retained
-LEFT = NEIGHBOURS          # words kept before a retained suffix: a passage has a minimiser in its first ones
-SUFFIX = "run long, right string, left string, key long, at long"
-MATCH = "key long, start long, end long, other long, run long, right string, left string, owner long, at long"
+LEFT = NEIGHBOURS - 1      # words before a retained suffix that a passage can begin with
+COMMON = PASSAGE - LEFT    # words that a passage has at least from its first retained suffix on
+_WEIGHTS = np.random.Generator(np.random.PCG64(50)).integers(0, 1 << 63, PASSAGE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+SUFFIX = "common long, right binary, left binary, key long, at long"
+MATCH = "key long, start long, end long, other long, window long"
 
 
 def minimisers(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions of the retained suffixes, and the hashes of their runs."""
+    """Word positions of the retained suffixes, and the hashes of their next ``COMMON`` words."""
     runs = window_hashes(hashes, RUN)
     starts = window_starts(first, RUN + NEIGHBOURS - 1)
     if not len(starts):
@@ -41,18 +52,32 @@ def minimisers(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nd
         least[:len(least) - step] = np.minimum(least[:len(least) - step], least[step:])
         size += step
     at = np.unique((least[starts] & np.uint64((1 << 32) - 1)).astype(np.int64))
-    return at, runs[at]
+    at = at[at + COMMON <= first[np.searchsorted(first, at, "right")]]
+    return at, window_hashes(hashes, COMMON)[at]
+
+
+def contexts(hashes: np.ndarray, first: np.ndarray, at: np.ndarray, salt: np.ndarray) -> np.ndarray:
+    """The words around each suffix, 32 bits each: ``LEFT`` before it and ``PASSAGE`` from it on.
+
+    Places outside the document hold values, made from ``salt``, that no other suffix has there.
+    """
+    doc = np.searchsorted(first, at, "right") - 1
+    place = at[:, None] + np.arange(-LEFT, PASSAGE)
+    outside = (place < first[doc][:, None]) | (place >= first[doc + 1][:, None])
+    words = hashes[np.clip(place, 0, len(hashes) - 1)]
+    filler = mix(salt[:, None] + np.arange(LEFT + PASSAGE, dtype=np.uint64))
+    return (np.where(outside, filler, words) >> np.uint64(32)).astype("<u4")
 
 
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Stretches of ``PASSAGE`` words or more that a document shares with another.
 
-    One row per stretch: the key, ``start_word``, ``n_words`` and ``other``, the smallest
-    key seen to share part of it. Stretches that touch or overlap are one. A
-    suffix is compared with the nearest other documents in the order, so where
-    several passages overlap, the end of a stretch can stay unreported. Null,
-    empty and short texts have none; a passage repeated only within its own
-    document is not reported. Keys are integers and not null.
+    One row per stretch: the key, ``start_word``, ``n_words``, ``other``, the smallest other key
+    seen to share part of it, and ``is_copy``, whether that one comes first. Stretches that touch or
+    overlap are one, and they hold exactly the words of all windows of ``PASSAGE`` words
+    that another document has. Null, empty and short texts have none; a passage repeated
+    only within its own document is not reported, and rows of one key are one document. Keys are integers and
+    not null. An empty table gives no rows.
     """
     docs = with_blocks(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "text")
     by_block = docs.groupBy("block")
@@ -62,106 +87,90 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
         return pa.table({"block": np.full(len(found), group[0].as_py(), np.int32), "hash": found.view(np.int64)})
 
     def suffixes(group: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
-        _, every = minimisers(*hashed_words(table, "text"))
-        names, times = np.unique(every, return_counts=True)
-        here = names[times > 1]
-        order = np.argsort(known.column("hash").to_numpy().view(np.uint64))
-        there = known.column("hash").to_numpy().view(np.uint64)[order]
+        names, times = np.unique(minimisers(*hashed_words(table, "text"))[1], return_counts=True)
+        elsewhere = known.column("hash").to_numpy().view(np.uint64)
+        wanted = np.union1d(names[times > 1], elsewhere)
         out = []
         for part in slices_of(table, "text"):
             words = Words(part.column("text"))
-            at, runs = minimisers(words.hashes(), words.first)
-            place = np.minimum(np.searchsorted(there, runs), max(len(there) - 1, 0))
-            elsewhere = there[place] == runs if len(there) else np.zeros(len(runs), bool)
-            chosen = np.flatnonzero(elsewhere | np.isin(runs, here))
-            at, runs = at[chosen], runs[chosen]
-            doc = words.documents[at]
-            begin = np.maximum(at - LEFT, words.first[doc])
-            end = np.minimum(at + PASSAGE, words.first[doc + 1])
-            blob = words.data.tobytes()
-
-            def texts(a, b):
-                return [" ".join(blob[x:y].decode("utf-8").split()) if y > x else "" for x, y in zip(a, b)]
-
-            right = texts(words.starts[at], words.ends[end - 1])
-            left = texts(words.starts[begin], np.where(at > begin, words.ends[at - 1], 0))
+            hashes = words.hashes()
+            at, common = minimisers(hashes, words.first)
+            chosen = np.isin(common, wanted)
+            at, common = at[chosen], common[chosen]
+            keys = ranks(part.column("key"))[words.documents[at]] if len(at) else np.zeros(0, np.int64)
+            around = contexts(hashes, words.first, at, mix(keys.astype(np.uint64) * np.uint64(1 << 20) + at.astype(np.uint64)))
+            right, left = around[:, LEFT:].tobytes(), np.ascontiguousarray(around[:, :LEFT][:, ::-1]).tobytes()
+            start = words.first[words.documents[at]] if len(at) else at
             out.append(pa.table({
-                "run": runs.view(np.int64), "right": pa.array(right, pa.string()), "left": pa.array(left, pa.string()),
-                "key": ranks(part.column("key"))[doc], "at": (at - words.first[doc]).astype(np.int64)}))
+                "common": common.view(np.int64), "right": _rows(right, 4 * PASSAGE), "left": _rows(left, 4 * LEFT),
+                "key": keys, "at": (at - start).astype(np.int64)}))
         return pa.concat_tables(out)
 
     known = shared(by_block.applyInArrow(retained, "block int, hash long"))
-    kept = by_block.cogroup(known.groupBy("block")).applyInArrow(suffixes, SUFFIX)
-    # ranges of the order, so that a very common run is spread over tasks and neighbours still meet
-    ordered = kept.repartitionByRange("run", "right", "key").sortWithinPartitions("run", "right", "key")
+    kept = stored(by_block.cogroup(known.groupBy("block")).applyInArrow(suffixes, SUFFIX))
+    # ranges split very common words over tasks; what they cut is settled by windows
+    ordered = kept.repartitionByRange("common", "key").sortWithinPartitions("common", "right", "key")
     found = stored(ordered.mapInArrow(neighbour_matches, MATCH))
-    ends = found.filter("right is not null").select("run", "right", "left", F.col("owner").alias("key"), "at")
-    across = ends.repartition(1).sortWithinPartitions("run", "right", "key").mapInArrow(neighbour_matches, MATCH)
-    spans = found.union(across).filter("start is not null").select("key", "start", "end", "other")
-    return merged(spans).withColumnRenamed("key", key)
+    windows = found.filter("window is not null")
+    holders = windows.groupBy("window").agg(
+        F.count("*").alias("held"), F.min("key").alias("least"), F.max("key").alias("most"))
+    settled = join_facts(windows.select("key", "start", "end", "window"), stored(holders.filter("least < most")), "window", "held")
+    spans = found.filter("window is null").select("key", "start", "end", "other").union(settled.select(
+        "key", "start", "end", F.when(F.col("least") < F.col("key"), F.col("least")).otherwise(F.col("most"))))
+    return merged(spans).withColumn("is_copy", F.col("other") < F.col("key")).withColumnRenamed("key", key)
+
+
+def _rows(data: bytes, width: int) -> pa.Array:
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(width), len(data) // width, [None, pa.py_buffer(data)]).cast(pa.binary())
 
 
-def neighbour_matches(batches):
+def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches of at least ``PASSAGE`` words between neighbours in the order of suffixes.
 
-    Also gives the suffixes of the first two and the last two documents in the order,
-    which have neighbours in the ranges before and after.
+    Neighbours decide for two documents, and for more whose left sides are all equal. For
+    other groups, and for those that a batch may cut, every window around the suffix is
+    returned with its hash instead.
     """
-    before, current = [], []  # suffixes of the previous document in the order, and of the one being read
-    groups = 0
     for batch in batches:
-        found, ends = [], []
-        for row in zip(*(batch.column(name).to_pylist() for name in ("run", "right", "left", "key", "at"))):
-            row = (row[0], row[1].split(" "), row[2].split(" ")[::-1] if row[2] else [], row[3], row[4])
-            if current and (row[0] != current[0][0] or row[3] != current[0][3]):
-                found.extend(_between(before, current))
-                groups += 1
-                if groups <= 2:
-                    ends.extend(current)
-                before = current if row[0] == current[0][0] else []
-                current = []
-            current.append(row)
-        yield _match_batch(found, ends)
-    yield _match_batch(list(_between(before, current)), (before if groups > 2 else []) + current)
-
-
-def _match_batch(found: list, ends: list) -> pa.RecordBatch:
-    matches = [pa.array([x[i] for x in found] + [None] * len(ends), pa.int64()) for i in range(4)]
-    none = [None] * len(found)
-    texts = [pa.array(none + [" ".join(x[1]) for x in ends], pa.string()),
-             pa.array(none + [" ".join(x[2][::-1]) for x in ends], pa.string())]
-    run, owner, at = (pa.array(none + [x[i] for x in ends], pa.int64()) for i in (0, 3, 4))
-    return pa.RecordBatch.from_arrays([*matches, run, *texts, owner, at],
-                                      ["key", "start", "end", "other", "run", "right", "left", "owner", "at"])
-
-
-def _between(before: list, current: list):
-    """Match each suffix of two neighbouring documents with the nearest one of the other."""
-    if before and current:
-        for row in reversed(before):
-            if not (yield from _match(row, current[0])):
-                break
-        for row in current[1:]:
-            if not (yield from _match(before[-1], row)):
-                break
-
-
-def _match(a: tuple, b: tuple):
-    right = _common(a[1], b[1])
-    left = _common(a[2], b[2])
-    if left + right >= PASSAGE:
-        yield a[3], a[4] - left, a[4] + right, b[3]
-        yield b[3], b[4] - left, b[4] + right, a[3]
-    return right >= RUN
-
-
-def _common(a: list, b: list) -> int:
-    n = 0
-    for x, y in zip(a, b):
-        if x != y:
-            break
-        n += 1
-    return n
+        size = batch.num_rows
+        if not size:
+            continue
+        common, key, at = (batch.column(name).to_numpy() for name in ("common", "key", "at"))
+        right, left = (np.frombuffer(b"".join(batch.column(name).to_pylist()), "<u4").reshape(size, -1) for name in ("right", "left"))
+        starts = np.flatnonzero(np.append(True, common[1:] != common[:-1]))
+        sizes = np.diff(np.append(starts, size))
+        group = np.repeat(np.arange(len(starts)), sizes)
+        inside = group[1:] == group[:-1]
+        reach, back = _alike(right), _alike(left)
+        unlike = inside & ((key[1:] == key[:-1]) | (back < LEFT))
+        several = np.bincount(group[1:][unlike], minlength=len(starts)) > 0
+        several &= (sizes > 2) | (np.bincount(group[1:][inside & (key[1:] == key[:-1])], minlength=len(starts)) > 0)
+        several[[0, -1]] = True
+        settled = inside & ~several[group[1:]] & (reach + back >= PASSAGE)
+        pair = np.flatnonzero(settled)
+        least = np.minimum.reduceat(key, starts)[group]
+        out = [(key[a], at[a] - back[pair], at[a] + reach[pair], np.where(least[a] < key[a], least[a], key[b]))
+               for a, b in ((pair, pair + 1), (pair + 1, pair))]
+        yield _matches(*map(np.concatenate, zip(*out)), None)
+        open_rows = np.flatnonzero(several[group])
+        for part in np.array_split(open_rows, 1 + len(open_rows) // 4096):
+            words = np.concatenate([left[part][:, ::-1], right[part]], axis=1).astype(np.uint64)
+            for before in range(LEFT + 1):
+                hashes = mix((words[:, LEFT - before:LEFT - before + PASSAGE] * _WEIGHTS).sum(axis=1, dtype=np.uint64))
+                start = at[part] - before
+                yield _matches(key[part], start, start + PASSAGE, None, hashes.view(np.int64))
+
+
+def _alike(words: np.ndarray) -> np.ndarray:
+    """Number of first words that each row shares with the next."""
+    return np.logical_and.accumulate(words[1:] == words[:-1], axis=1).sum(axis=1)
+
+
+def _matches(key, start, end, other, window) -> pa.RecordBatch:
+    none = pa.nulls(len(key), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(key), pa.array(start), pa.array(end), none if other is None else pa.array(other),
+         none if window is None else pa.array(window)], ["key", "start", "end", "other", "window"])
 
 
 def merged(spans: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import itertools
 import random
 
+import pytest
+
 from prlens.llm import blocks
 from prlens.llm.near_dedup import near_duplicates
 from prlens.llm.sharding import balanced_shards, difference_sizes
@@ -61,8 +63,7 @@ def test_long_passages_are_found_and_nothing_else(spark, docs):
             if len(owners[tuple(words[p:p + PASSAGE])]) > 1:
                 expected.setdefault(i + 1, set()).update(range(p, p + PASSAGE))
     assert expected and covered.keys() == expected.keys()
-    assert all(covered[i] <= expected[i] for i in covered)
-    assert sum(map(len, covered.values())) > 0.98 * sum(map(len, expected.values()))
+    assert covered == expected
 
 
 def test_passages_of_very_common_phrases_are_found(spark, docs, monkeypatch):
@@ -79,6 +80,17 @@ def test_passages_of_very_common_phrases_are_found(spark, docs, monkeypatch):
     assert {r.doc_id for r in repeated_passages(docs(*texts)).collect()} == set(range(1, 21))
 
 
+@pytest.mark.parametrize("before, footer", [(19, 34), (15, 38), (10, 42)])
+def test_passages_that_end_in_a_common_footer_are_found(spark, docs, before, footer):
+    # made-up letters with one footer, of which 60 also share the words before it, in pairs
+    end = " ".join(f"f{i}" for i in range(footer))
+    texts = [" ".join(f"d{i}w{j}" for j in range(60)) + " " + (
+        " ".join(f"p{i // 2}x{j}" for j in range(before)) + " " if i < 60 else "") + end for i in range(600)]
+    got = sorted(repeated_passages(docs(*texts)).collect())
+    assert [(r.doc_id, r.start_word, r.n_words, r.other, r.is_copy) for r in got] == [
+        (i + 1, 60, before + footer, (i ^ 1) + 1, i % 2 == 1) for i in range(60)]
+
+
 def test_near_copies_share_a_class(spark, docs):
     texts = texts_of(40)
     rng = random.Random(2)
