@@ -72,8 +72,8 @@ def contexts(hashes: np.ndarray, first: np.ndarray, at: np.ndarray, salt: np.nda
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Stretches of ``PASSAGE`` words or more that a document shares with another.
 
-    One row per stretch: the key, ``start_word``, ``n_words``, ``other``, the smallest other key
-    seen to share part of it, and ``is_copy``, whether that one comes first. Stretches that touch or
+    One row per stretch: the key, ``start_word``, ``n_words``, ``other``, the first holder of a part of
+    it or, for that one, another holder, and ``is_copy``, whether ``other`` comes first. Stretches that touch or
     overlap are one, and they hold exactly the words of all windows of ``PASSAGE`` words
     that another document has. Null, empty and short texts have none; a passage repeated
     only within its own document is not reported, and rows of one key are one document. Keys are integers and
@@ -127,9 +127,9 @@ def _rows(data: bytes, width: int) -> pa.Array:
 def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Matches of at least ``PASSAGE`` words between neighbours in the order of suffixes.
 
-    Neighbours decide for two documents, and for more whose left sides are all equal. For
-    other groups, and for those that a batch may cut, every window around the suffix is
-    returned with its hash instead.
+    Neighbours decide for two documents, and for more whose left sides are all equal. The
+    windows around the suffixes decide for other groups. Of groups that a batch may cut,
+    the windows are returned with their hashes instead.
     """
     for batch in batches:
         size = batch.num_rows
@@ -145,20 +145,50 @@ def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         unlike = inside & ((key[1:] == key[:-1]) | (back < LEFT))
         several = np.bincount(group[1:][unlike], minlength=len(starts)) > 0
         several &= (sizes > 2) | (np.bincount(group[1:][inside & (key[1:] == key[:-1])], minlength=len(starts)) > 0)
-        several[[0, -1]] = True
-        settled = inside & ~several[group[1:]] & (reach + back >= PASSAGE)
+        cut = np.zeros(len(starts), bool)
+        cut[[0, -1]] = True
+        settled = inside & ~(several | cut)[group[1:]] & (reach + back >= PASSAGE)
         pair = np.flatnonzero(settled)
         least = np.minimum.reduceat(key, starts)[group]
         out = [(key[a], at[a] - back[pair], at[a] + reach[pair], np.where(least[a] < key[a], least[a], key[b]))
                for a, b in ((pair, pair + 1), (pair + 1, pair))]
         yield _matches(*map(np.concatenate, zip(*out)), None)
-        open_rows = np.flatnonzero(several[group])
-        for part in np.array_split(open_rows, 1 + len(open_rows) // 4096):
-            words = np.concatenate([left[part][:, ::-1], right[part]], axis=1).astype(np.uint64)
-            for before in range(LEFT + 1):
-                hashes = mix((words[:, LEFT - before:LEFT - before + PASSAGE] * _WEIGHTS).sum(axis=1, dtype=np.uint64))
-                start = at[part] - before
-                yield _matches(key[part], start, start + PASSAGE, None, hashes.view(np.int64))
+        for chosen in (several & ~cut, cut):
+            rows = np.flatnonzero(chosen[group])
+            hashes = around_suffixes(left[rows], right[rows])
+            if chosen is cut:
+                start = at[rows][:, None] - np.arange(LEFT + 1)
+                yield _matches(np.repeat(key[rows], LEFT + 1), start.ravel(), start.ravel() + PASSAGE, None, hashes.view(np.int64).ravel())
+            elif len(rows):
+                yield _matches(*shared_windows(hashes, key[rows], at[rows]), None)
+
+
+def around_suffixes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hash of the window of ``PASSAGE`` words that begins 0, 1 ... ``LEFT`` words before each suffix."""
+    words = np.concatenate([left[:, ::-1], right], axis=1).astype(np.uint64)
+    out = np.zeros((len(words), LEFT + 1), np.uint64)
+    for before in range(LEFT + 1):
+        for i, weight in enumerate(_WEIGHTS):
+            out[:, before] += words[:, LEFT - before + i] * weight
+    return mix(out)
+
+
+def shared_windows(hashes: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Stretch of each suffix whose windows another document has: key, start, end and a holder, the first if it isn't the key."""
+    keys = np.repeat(key, hashes.shape[1])
+    order = np.lexsort((keys, hashes.ravel()))
+    ordered = hashes.ravel()[order]
+    new = np.append(True, ordered[1:] != ordered[:-1])
+    group, starts = np.cumsum(new) - 1, np.flatnonzero(new)
+    first, last = keys[order][starts], keys[order][np.append(starts[1:], len(order)) - 1]
+    holder, other = np.empty_like(keys), np.empty_like(keys)
+    holder[order], other[order] = first[group], last[group]
+    held = (holder != other).reshape(hashes.shape)
+    other = np.where(holder < keys, holder, other).reshape(hashes.shape)
+    some = held.any(axis=1)
+    most = hashes.shape[1] - 1 - held[:, ::-1].argmax(axis=1)
+    other = np.where(held, other, np.iinfo(np.int64).max).min(axis=1)
+    return tuple(x[some] for x in (key, at - most, at - held.argmax(axis=1) + PASSAGE, other))
 
 
 def _alike(words: np.ndarray) -> np.ndarray:
