@@ -7,9 +7,10 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 
-from prlens.llm.wordspans import SpanHasher, ragged_positions, text_bytes
+from prlens.llm.wordspans import PrimeSpanHasher, ragged_positions, text_bytes
 
 MAX_KNOWN = 1_500_000      # distinct units whose ids a worker keeps
+MAX_IDS = 16_000_000       # ids of these units, 64 MB
 
 
 class UnitEncoder:
@@ -54,10 +55,10 @@ class UnitEncoder:
         cut[offsets[:-1][offsets[:-1] < len(data)]] = True
         starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))
-        hashes, index, inverse = np.unique(SpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
+        hashes, index, inverse = np.unique(PrimeSpanHasher(data)(starts, ends), return_index=True, return_inverse=True)
         at, missing = self._find(hashes)
         if missing.any():
-            if len(self._known) + missing.sum() > MAX_KNOWN:
+            if len(self._known) + missing.sum() > MAX_KNOWN or len(self._ids) > MAX_IDS:
                 self._forget()
                 missing[:] = True
             new = index[missing]

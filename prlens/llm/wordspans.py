@@ -83,6 +83,42 @@ class SpanHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
+class PrimeSpanHasher(SpanHasher):
+    """Hashes that also hold a sum modulo a prime, for spans that are looked up instead of compared.
+
+    Sums modulo a power of two alone are equal for some long texts of a regular build.
+    """
+
+    PRIME = (1 << 31) - 1
+    BASE = 1_103_515_245
+
+    def __init__(self, data: np.ndarray):
+        super().__init__(data)
+        p = np.uint64(self.PRIME)
+        up, self._inverse = _prime_powers(len(data) + 1)
+        terms = (data.astype(np.uint64) + np.uint64(1)) * up[:len(data)]
+        if len(data) > 1 << 23:
+            terms %= p
+        self._prime_sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        p = np.uint64(self.PRIME)
+        rest = (self._prime_sums[ends] - self._prime_sums[starts]) % p * self._inverse[starts] % p
+        return mix(super().__call__(starts, ends) + rest * np.uint64(0x9E3779B97F4A7C15))
+
+
+def _prime_powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo the prime, by doubling."""
+    if len(_powers.get("prime_up", ())) < length:
+        p = PrimeSpanHasher.PRIME
+        for name, base in (("prime_up", PrimeSpanHasher.BASE), ("prime_down", pow(PrimeSpanHasher.BASE, -1, p))):
+            table = np.ones(1, np.uint64)
+            while len(table) < max(length, SLICE_BYTES + 4096):
+                table = np.concatenate([table, table * np.uint64(pow(base, len(table), p)) % np.uint64(p)])
+            _powers[name] = table
+    return _powers["prime_up"], _powers["prime_down"]
+
+
 class Words:
     """The words of a slice of documents.
 

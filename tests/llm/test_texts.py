@@ -67,7 +67,9 @@ def test_packed_pieces_are_the_documents_tokens(spark, docs):
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     # made-up texts with the tokenizer's added token
     marked = ["<|endoftext|>", "one  <|endoftext|>two!<|endoftext|> <|endoftext|>\n\nthree<|endof", "text|> <|endoftext|"]
-    texts = ODD + texts_of(60) + [" ".join(texts_of(60, 2))] + marked
+    # two long words of a regular build, of which simple sums modulo a power of two are equal
+    regular = ["".join("ab"[bin(i).count("1") % 2 ^ flip] for i in range(1024)) for flip in (0, 1)]
+    texts = ODD + texts_of(60) + [" ".join(texts_of(60, 2))] + marked + regular
     rows = packing.pack_documents(docs(*texts).coalesce(2), folder).collect()
     pieces, sequences = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
