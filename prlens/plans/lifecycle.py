@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.operators import lifecycle, timelines
+from prlens.operators import lifecycle, pace, summaries, timelines
 from prlens.sources.tables import read_raw_prs, read_registry, read_table
 from prlens.workspace import job_dir, read_parquet_or_none
 
@@ -45,6 +45,27 @@ def cycle_time_with_open_prs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timelines.cycle_time_with_open_prs(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
 
 
+def pace_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady weekly merges per registered repository, and so when the pace changed."""
+    return pace.pace_changes(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
+
+
+def fold_summaries(raw: DataFrame, registry: DataFrame, path: str, landing: str) -> DataFrame:
+    """Add the summaries of a landing to those at ``path`` and return all of them.
+
+    Earlier landings are not read again. A landing that is folded in once more replaces its own summaries.
+    """
+    summaries.monthly_summaries(raw, registry).write.mode("overwrite").parquet(f"{path}/landing={landing}")
+    return raw.sparkSession.read.parquet(path)
+
+
+def velocity_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Volume, authors and median cycle time at every level, from stored summaries per repository and month."""
+    held = fold_summaries(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir),
+                          job_dir(spark, tables_dir, "velocity_summaries", out_dir), "all")
+    return summaries.velocity_at_every_level(held)
+
+
 def extend_history(raw: DataFrame, path: str) -> DataFrame:
     """Add the versions of a landing to the history table at ``path`` and return the history.
 
