@@ -129,7 +129,7 @@ def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
     Neighbours decide for two documents, and for more whose left sides are all equal. The
     windows around the suffixes decide for other groups. Of groups that a batch may cut,
-    the windows are returned with their hashes instead.
+    each distinct window is returned with its hash too, to be compared with the other parts.
     """
     for batch in batches:
         size = batch.num_rows
@@ -153,14 +153,23 @@ def neighbour_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         out = [(key[a], at[a] - back[pair], at[a] + reach[pair], np.where(least[a] < key[a], least[a], key[b]))
                for a, b in ((pair, pair + 1), (pair + 1, pair))]
         yield _matches(*map(np.concatenate, zip(*out)), None)
-        for chosen in (several & ~cut, cut):
-            rows = np.flatnonzero(chosen[group])
-            hashes = around_suffixes(left[rows], right[rows])
-            if chosen is cut:
-                start = at[rows][:, None] - np.arange(LEFT + 1)
-                yield _matches(np.repeat(key[rows], LEFT + 1), start.ravel(), start.ravel() + PASSAGE, None, hashes.view(np.int64).ravel())
-            elif len(rows):
-                yield _matches(*shared_windows(hashes, key[rows], at[rows]), None)
+        rows = np.flatnonzero((several | cut)[group])
+        hashes = around_suffixes(left[rows], right[rows])
+        yield _matches(*shared_windows(hashes, key[rows], at[rows]), None)
+        open_rows = np.flatnonzero(cut[group[rows]])
+        yield _matches(*named_windows(hashes[open_rows], key[rows[open_rows]], at[rows[open_rows]]))
+
+
+def named_windows(hashes: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple:
+    """Each distinct window once for the smallest and once for the greatest key: key, start, end, no holder and the hash."""
+    order = np.argsort(key, kind="stable")
+    flat = hashes[order].ravel()
+    _, least = np.unique(flat, return_index=True)
+    _, most = np.unique(flat[::-1], return_index=True)
+    place = np.unique(np.concatenate([least, len(flat) - 1 - most]))
+    row, before = order[place // (LEFT + 1)], place % (LEFT + 1)
+    start = at[row] - before
+    return key[row], start, start + PASSAGE, None, flat[place].view(np.int64)
 
 
 def around_suffixes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -175,6 +184,8 @@ def around_suffixes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def shared_windows(hashes: np.ndarray, key: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     """Stretch of each suffix whose windows another document has: key, start, end and a holder, the first if it isn't the key."""
+    if not len(key):
+        return key, at, at, key
     keys = np.repeat(key, hashes.shape[1])
     order = np.lexsort((keys, hashes.ravel()))
     ordered = hashes.ravel()[order]

@@ -162,3 +162,18 @@ def test_many_persons_stay_distinct(spark, docs):
     texts = [f"{first} {last}" for first in ("Anna", "Mary", "Emma") for last in surnames]
     got = with_surrogates(docs(*texts), "secret").select("text").collect()
     assert len({r.text for r in got}) == len(texts) and not {r.text for r in got} & set(texts)
+
+
+def test_passages_are_found_however_the_order_is_cut(spark, docs):
+    # made-up letters: stock paragraphs of 30 words in pairs, so that many share either half of a passage
+    rng = random.Random(12)
+    stock = [" ".join(f"s{i}w{j}" for j in range(30)) for i in range(9)]
+    texts = [f"{' '.join(f'd{i}w{j}' for j in range(9))} {' '.join(rng.sample(stock, 3))} end{i}" for i in range(250)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    whole = sorted(map(tuple, repeated_passages(docs(*texts)).select("doc_id", "start_word", "n_words").collect()))
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+        cut = sorted(map(tuple, repeated_passages(docs(*texts)).select("doc_id", "start_word", "n_words").collect()))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert whole == cut and len({row[0] for row in whole}) > 200
