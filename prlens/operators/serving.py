@@ -5,17 +5,17 @@ author id. Every non-NULL author id has at least one author row (the
 dimension is built from the same staging rows), so the join drops exactly the
 rows without an author id and otherwise only repeats a row once per login of
 its id. Any additive figure over the view (a count, a sum) can therefore be
-computed by aggregating fact rows per author id first and joining the much
-smaller aggregate to the logins:
+computed from fact rows alone:
 
-* grouped by login: join the per-id aggregate to (id, login) pairs;
-* not grouped by login: weight the per-id aggregate by the id's number of
-  logins.
+* grouped by login: aggregate fact rows per author id and join the much smaller
+  aggregate to (id, login) pairs;
+* not grouped by login: count each fact row once for every login of its id.
+  Few ids have several logins; those are looked up first, so that Spark knows
+  their size when it plans the join.
 
-Each figure filters the fact rows first and groups them by its own keys and the
-author id, so only the combined counts of those keys are shuffled. A figure
-over cycle times still has up to one group per merged row of an author; all
-others have far fewer groups than rows. :meth:`StarView.rows` gives the joined
+Each figure filters the fact rows first and groups them by its own keys, so only
+the combined counts of those keys are shuffled.
+:meth:`StarView.rows` gives the joined
 rows for listings.
 """
 
@@ -75,8 +75,11 @@ class StarView:
         return self.authors.select("author_id", LOGIN)
 
     @cached_property
-    def _logins_per_id(self) -> DataFrame:
-        return self.authors.groupBy("author_id").agg(F.count(F.lit(1)).alias("_k"))
+    def _several_logins(self) -> DataFrame:
+        """Ids with more than one login. Held in the executors, so the planner broadcasts them only if they are few."""
+        held = self.authors.groupBy("author_id").agg(F.count(F.lit(1)).alias("_k")).where("_k > 1").persist()
+        held.count()
+        return held
 
     def aggregate(self, keys: Iterable[str], measures: Mapping[str, Column],
                   where: Column | None = None, derived: Mapping[str, Column] | None = None) -> DataFrame:
@@ -95,15 +98,14 @@ class StarView:
         f = f.withColumns({ROWS: F.lit(1), WITH_ID: F.col("pr_id").isNotNull().cast("int")})
         for name, column in (derived or {}).items():
             f = f.withColumn(name, column)
-        fact_keys = [k for k in keys if k != LOGIN]
-        per_id = f.groupBy(*fact_keys, "author_id").agg(
-            *[F.sum(c).alias(name) for name, c in measures.items()])
         if LOGIN in keys:
-            weighted = per_id.join(self._logins, "author_id")
-            out = weighted.groupBy(*keys).agg(*[F.sum(n).alias(n) for n in measures])
+            per_id = f.groupBy(*[k for k in keys if k != LOGIN], "author_id").agg(
+                *[F.sum(c).alias(name) for name, c in measures.items()])
+            out = per_id.join(self._logins, "author_id").groupBy(*keys).agg(*[F.sum(n).alias(n) for n in measures])
         else:
-            weighted = per_id.join(self._logins_per_id, "author_id")
-            out = weighted.groupBy(*keys).agg(*[F.sum(F.col(n) * F.col("_k")).alias(n) for n in measures])
+            logins = F.coalesce("_k", F.lit(1))
+            out = f.join(self._several_logins, "author_id", "left").groupBy(*keys).agg(
+                *[F.sum(c * logins).alias(name) for name, c in measures.items()])
         return out.select(*keys, *[F.col(n).cast("long").alias(n) for n in measures])
 
     def max_cycle_time(self) -> DataFrame:

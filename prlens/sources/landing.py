@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prlens.sources.api_pages import OBJECT_SCHEMA, PAGE_OBJECTS_CTES_SQL, kept_objects
+from prlens.sources.api_pages import KEPT, OBJECT_SCHEMA, PAGE_OBJECTS_CTES_SQL, body_array, requested_pages
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -28,13 +28,21 @@ LANDING_COLUMNS = ("repository_name", "fetch_id", "page", "position", "pr_id", "
 
 
 def latest_landings(pages: DataFrame) -> DataFrame:
-    """Objects of each repository's winning run, repeats across pages kept."""
-    objects = kept_objects(pages).withColumn(
-        "pr_id", F.from_json("record", OBJECT_SCHEMA).getField("id"))
-    runs = objects.groupBy("repository_name", "fetch_id").agg(F.min("requested_at").alias("first_at"))
+    """Objects of each repository's winning run, repeats across pages kept.
+
+    The winners are found without response bodies. A run keeps its pages from the
+    first to the one before its stop, so the last kept page tells which bodies to
+    read, and only those are parsed into objects.
+    """
+    runs = requested_pages(pages).where(F.col("outcome") == KEPT).groupBy("repository_name", "fetch_id").agg(
+        F.min("requested_at").alias("first_at"), F.max("page").alias("last_page"))
     winners = runs.groupBy("repository_name").agg(
-        F.max_by("fetch_id", F.struct("first_at", "fetch_id")).alias("fetch_id"))
-    return objects.join(winners, ["repository_name", "fetch_id"], "left_semi").select(*LANDING_COLUMNS)
+        F.max(F.struct("first_at", "fetch_id", "last_page")).alias("run")).select(
+        "repository_name", "run.fetch_id", "run.last_page")
+    kept = pages.join(winners, ["repository_name", "fetch_id"]).where("page BETWEEN 1 AND last_page")
+    objects = kept.dropDuplicates(["fetch_id", "page"]).select(
+        "repository_name", "fetch_id", "page", F.posexplode(body_array()).alias("position", "record"))
+    return objects.withColumn("pr_id", F.from_json("record", OBJECT_SCHEMA).getField("id")).select(*LANDING_COLUMNS)
 
 
 def write_landings(landed: DataFrame, path: str) -> None:

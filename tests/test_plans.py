@@ -8,6 +8,8 @@ from contextlib import redirect_stdout
 import pytest
 
 from prlens.plans import analytics, audits, dashboard, ingest, warehouse
+from prlens.sources.landing import latest_landings
+from prlens.sources.tables import read_api_pages
 from tests.conftest import data_dir
 
 BATCH = {
@@ -78,3 +80,18 @@ def test_page_decisions_shuffle_no_bodies(spark):
     text = plan(ingest.fetch_pages(spark, data_dir("sf0.01")))
     exchanged = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]", text)
     assert exchanged and all("body" not in cols for cols in exchanged)
+
+
+@pytest.mark.parametrize("query", [dashboard.kpi_median_cycle, dashboard.cycle_time_box_stats])
+def test_cycle_times_are_grouped_without_author_ids(spark, query):
+    figure = plan(query(spark, data_dir("sf0.01")))
+    grouped = [keys for keys in re.findall(r"HashAggregate\nInput.*?\nKeys \[\d+\]: \[(.*?)\]", figure)
+               if "cycle_time_hours" in keys]
+    assert grouped and all("author_id" not in keys for keys in grouped)
+
+
+def test_landings_turn_only_winning_pages_into_objects(spark):
+    text = plan(latest_landings(read_api_pages(spark, data_dir("sf0.01"))))
+    assert len(re.findall(r"\) Generate\n", text)) == 1
+    exploded = text.index(") Generate\n")
+    assert "last_page" in text[:exploded]
