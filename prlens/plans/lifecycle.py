@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.operators import lifecycle, pace, summaries, timelines
+from prlens.operators import lifecycle, pace, reviewers, summaries, timelines
 from prlens.sources.tables import read_raw_prs, read_registry, read_table
 from prlens.workspace import job_dir, read_parquet_or_none
 
@@ -50,6 +50,22 @@ def pace_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pace.pace_changes(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
 
 
+def unapproved_merges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pull requests merged without a standing approval by someone else, or against a request for changes."""
+    return reviewers.unapproved_merges(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir),
+                                       read_table(spark, tables_dir, "review_events"))
+
+
+def contributor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of the contributors who joined a repository in a month open pull requests again later."""
+    return reviewers.contributor_retention(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir))
+
+
+def reviewer_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts ranked by their standing as reviewers."""
+    return reviewers.reviewer_influence(read_raw_prs(spark, tables_dir), read_table(spark, tables_dir, "review_events"))
+
+
 def fold_summaries(raw: DataFrame, registry: DataFrame, path: str, landing: str) -> DataFrame:
     """Add the summaries of a landing to those at ``path`` and return all of them.
 

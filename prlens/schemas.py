@@ -42,6 +42,16 @@ API_PAGE = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# A review or comment on a pull request.
+REVIEW_EVENT = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("pr_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("verdict", T.StringType()),
+    T.StructField("user", USER),
+    T.StructField("submitted_at", T.TimestampType()),
+])
+
 # A page fetched for a registry repository, with how it ended.
 FETCHED_PAGE = T.StructType([
     T.StructField("repository_id", T.IntegerType()),

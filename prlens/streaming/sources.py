@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.schemas import API_PAGE, RAW_PR
+from prlens.schemas import API_PAGE, RAW_PR, REVIEW_EVENT
 
 
 def file_stream(spark: SparkSession, folder: str, schema,
@@ -26,3 +26,9 @@ def api_page_stream(spark: SparkSession, folder: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Replayed API responses as a stream."""
     return file_stream(spark, folder, API_PAGE, max_files_per_trigger)
+
+
+def review_event_stream(spark: SparkSession, folder: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Reviews and comments as a stream."""
+    return file_stream(spark, folder, REVIEW_EVENT, max_files_per_trigger)

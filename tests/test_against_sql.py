@@ -7,9 +7,10 @@ import pytest
 
 from prlens.operators import dashboard as dash_ops
 from prlens.operators import lifecycle as life_ops
-from prlens.operators import identities, marts, quality, reports, saved_views, staging, timelines, upsert
+from prlens.operators import identities, marts, quality, reports, reviewers, saved_views, staging, timelines, upsert
 from prlens.plans import analytics, audits, dashboard, ingest, lifecycle, streams, warehouse
 from prlens.streaming import jobs as stream_jobs
+from prlens.streaming import reviews as stream_reviews
 from prlens.sources import api_pages as ap
 from prlens.sources.landing import LATEST_LANDINGS_SQL, latest_landings
 from prlens.sources.rest import FETCH_RECORDED_PAGES_SQL
@@ -73,6 +74,10 @@ CASES = {
     "reviews_with_pr_state": (lifecycle.reviews_with_pr_state, timelines.REVIEWS_WITH_PR_STATE_SQL),
     "peak_open_prs": (lifecycle.peak_open_prs, timelines.PEAK_OPEN_PRS_SQL),
     "cycle_time_with_open_prs": (lifecycle.cycle_time_with_open_prs, timelines.CYCLE_TIME_WITH_OPEN_PRS_SQL),
+    "unapproved_merges": (lifecycle.unapproved_merges, reviewers.UNAPPROVED_MERGES_SQL),
+    "contributor_retention": (lifecycle.contributor_retention, reviewers.CONTRIBUTOR_RETENTION_SQL),
+    "stream_review_sessions": (streams.stream_review_sessions, reviewers.REVIEW_SESSIONS_SQL),
+    "stream_first_reviews": (streams.stream_first_reviews, stream_reviews.FIRST_REVIEWS_SQL),
     "fetch_live_pages": (ingest.fetch_live_pages, FETCH_RECORDED_PAGES_SQL),
     "draft_conversion": (lifecycle.draft_conversion, life_ops.DRAFT_CONVERSION_SQL),
     "author_identities": (audits.author_identities, identities.AUTHOR_IDENTITIES_SQL),
