@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prlens.operators import lifecycle, pace, reviewers, summaries, timelines
+from prlens.operators import forecast, lifecycle, pace, reviewers, summaries, timelines
+from prlens.plans.warehouse import write_parquet
 from prlens.sources.tables import read_raw_prs, read_registry, read_table
 from prlens.workspace import job_dir, read_parquet_or_none
 
@@ -66,6 +67,18 @@ def reviewer_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviewers.reviewer_influence(read_raw_prs(spark, tables_dir), read_table(spark, tables_dir, "review_events"))
 
 
+def merge_time_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Forecast hours to merge, for open pull requests and a test on later merged ones.
+
+    The folder ``errors`` beside the forecasts holds the test error and that of the plain median.
+    """
+    base = job_dir(spark, tables_dir, "merge_time_forecast", out_dir)
+    forecasts = write_parquet(forecast.merge_time_forecast(read_raw_prs(spark, tables_dir), read_registry(spark, tables_dir)),
+                              f"{base}/forecasts")
+    write_parquet(forecast.forecast_errors(forecasts), f"{base}/errors")
+    return forecasts.drop("median_hrs")
+
+
 def fold_summaries(raw: DataFrame, registry: DataFrame, path: str, landing: str) -> DataFrame:
     """Add the summaries of a landing to those at ``path`` and return all of them.
 
