@@ -33,8 +33,9 @@ class Measure:
 
     ``names`` gives hashes of the shingles of all texts of a slice, of which 32 bits are
     compared, and the first of each text.
-    ``share`` is the similarity of two texts, ``bound`` an upper bound of it for several
-    texts at once, from the places of their shingles that the asking text has.
+    ``share`` is the similarity of two texts, at most the ratio of their numbers of
+    shingles. ``bound`` is an upper bound of it for several texts at once, from the places
+    of their shingles that the asking text has.
     """
 
     names: Callable[[Words], tuple[np.ndarray, np.ndarray]]
@@ -45,14 +46,19 @@ class Measure:
 
 
 class Members:
-    """The members of a group that one task compares."""
+    """The members of a group that one task compares.
 
-    def __init__(self, table: pa.Table, measure: Measure):
+    They take turns in the order of keys, and each asks those before it. With
+    ``connect``, those that ask come last, so that each pair meets once.
+    """
+
+    def __init__(self, table: pa.Table, measure: Measure, connect: bool):
         self.measure = measure
         self.keys = table.column("key").combine_chunks()
         self.rank = pc.rank(self.keys, tiebreaker="dense").to_numpy().astype(np.int64)
         self.team = pc.rank(table.column("team").combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
         self.asks, self.answers = (table.column(name).to_numpy() for name in ("asks", "answers"))
+        self.turn = self.rank + len(self.rank) * self.asks if connect else self.rank
         self.prints = np.frombuffer(b"".join(table.column("print").to_pylist()), "<u2").reshape(-1, VALUES)
         values = table.column("groups").combine_chunks().flatten().to_numpy()
         self.groups = values.reshape(len(self.keys), -1)
@@ -60,6 +66,12 @@ class Members:
         names = table.column("names").to_pylist()
         self.sizes = np.array([len(x) // 4 for x in names], np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
+        answers = np.flatnonzero(self.answers)
+        self.by_size = answers[np.argsort(self.sizes[answers])]
+        ordered = self.sizes[self.by_size]
+        self.shortest = np.searchsorted(ordered, self.sizes * measure.least - 1)
+        self.longest = np.searchsorted(ordered, self.sizes / measure.least + 1, "right")
+        self.marks = np.ascontiguousarray(self.prints[self.by_size].astype(np.uint8).T)
         self.names = np.frombuffer(b"".join(names), "<u4")
         self.slots = (self.names & np.uint32(_TABLE - 1)).astype(np.int32)
         self.table = np.zeros(_TABLE, bool)
@@ -67,11 +79,18 @@ class Members:
     def of(self, i: int) -> np.ndarray:
         return self.names[self.starts[i]:self.starts[i] + self.sizes[i]]
 
-    def with_a_chance(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Of the given members, those whose print is close enough to member i's, the closest first.
+    def with_a_chance(self, i: int) -> np.ndarray:
+        """Members of other teams that i asks and whose print is close enough to its own, the closest first.
 
-        A pair that shares several values is left to the group of the first one.
+        No text is similar to one whose number of shingles is too far from its own. The low
+        bytes of the prints, one row for each value, rule out most others. A pair that
+        shares several values is left to the group of the first one.
         """
+        near = slice(self.shortest[i], self.longest[i])
+        marks = self.marks[:, near]
+        equal = np.add.reduce((marks == self.prints[i].astype(np.uint8)[:, None]).view(np.uint8), axis=0, dtype=np.uint8)
+        others = self.by_size[near][equal >= self.measure.chance * VALUES]
+        others = others[(self.turn[others] < self.turn[i]) & (self.team[others] != self.team[i])]
         equal = (self.prints[others] == self.prints[i]).sum(axis=1)
         near = equal >= self.measure.chance * VALUES
         others, equal = others[near], equal[near]
@@ -159,14 +178,10 @@ def group_links(members: DataFrame, values: DataFrame, rows: DataFrame, teams: D
     def compare(table: pa.Table) -> pa.Table:
         found = []
         if table.column("asks").to_numpy().any():
-            members = Members(table, measure)
-            answers, done = np.flatnonzero(members.answers), np.zeros(len(members.keys), bool)
+            members = Members(table, measure, connect)
             asks = np.flatnonzero(members.asks)
             for i in asks[np.argsort(members.rank[asks])].tolist():
-                done[i] = True
-                others = answers[~done[answers] & (members.team[answers] != members.team[i])] if connect \
-                    else answers[members.rank[answers] < members.rank[i]]
-                found.extend((i, j) for j in members.confirmed(i, members.with_a_chance(i, others), not connect))
+                found.extend((i, j) for j in members.confirmed(i, members.with_a_chance(i), not connect))
             found = [(i, j) if members.rank[i] > members.rank[j] else (j, i) for i, j in found]
         key, other = np.array(found, np.int64).reshape(-1, 2).T
         keys = table.column("key").combine_chunks()
