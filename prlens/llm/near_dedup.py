@@ -14,7 +14,7 @@ import bisect
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prlens.llm.fingerprints import least_values
@@ -26,6 +26,7 @@ from prlens.operators.components import connected_components
 SHINGLE = 5
 SKETCHES = 32
 SIMILARITY = 0.8
+FIRST = 2                  # texts that each text is compared with before whole groups are
 #: Least share of equal print values. Similar texts have 0.64 of the longer one's pairs of words in common, a Jaccard
 #: similarity of 0.47; this is four standard deviations below.
 CHANCE = 0.29
@@ -118,16 +119,14 @@ def _longest_increasing(values: list[int]) -> list[int]:
 
 
 def candidates(members: DataFrame) -> DataFrame:
-    """First pairs (key, other) of texts that share a sketch.
+    """First pairs (key, other) of texts that share a sketch, at most ``FIRST`` for each text.
 
-    Within a sketch value each text meets the smallest key and its neighbour by
-    number of words, which links most copies; ``linked`` compares the others.
+    Each text meets those smallest keys of its sketch values that it has the most values
+    in common with, which links most copies; ``linked`` compares the others.
     """
-    same = Window.partitionBy("group").orderBy("n_words", "key")
-    found = members.select("key", "least", F.lag("key").over(same).alias("neighbour"))
-    found = found.select("key", F.explode(F.array("least", "neighbour")).alias("other"))
-    return found.filter("other <> key").select(
-        F.greatest("key", "other").alias("key"), F.least("key", "other").alias("other")).distinct()
+    shared = members.filter("key <> least").groupBy("key", "least").agg(F.count("*").alias("n"))
+    best = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "least")), asc=False).alias("best"))
+    return best.select("key", F.explode(F.slice("best.least", 1, FIRST)).alias("other"))
 
 
 def words_covered(hits: np.ndarray, sizes: np.ndarray, mine: int) -> np.ndarray:
