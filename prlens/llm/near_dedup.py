@@ -26,7 +26,7 @@ from prlens.operators.components import connected_components
 SHINGLE = 5
 SKETCHES = 32
 SIMILARITY = 0.8
-FIRST = 2                  # texts that each text is compared with before whole groups are
+FIRST = 2                  # texts of larger groups that each text meets before whole groups are compared
 #: Least share of equal print values. Similar texts have 0.64 of the longer one's pairs of words in common, a Jaccard
 #: similarity of 0.47; this is four standard deviations below.
 CHANCE = 0.29
@@ -119,14 +119,17 @@ def _longest_increasing(values: list[int]) -> list[int]:
 
 
 def candidates(members: DataFrame) -> DataFrame:
-    """First pairs (key, other) of texts that share a sketch, at most ``FIRST`` for each text.
+    """First pairs (key, other) of texts that share a sketch.
 
-    Each text meets those smallest keys of its sketch values that it has the most values
-    in common with, which links most copies; ``linked`` compares the others.
+    Each text meets ``FIRST`` of the smallest keys of its sketch values, those it has the
+    most values in common with, which links most copies. It also meets every text that is
+    alone with it in a value; ``linked`` compares the members of larger groups.
     """
-    shared = members.filter("key <> least").groupBy("key", "least").agg(F.count("*").alias("n"))
-    best = shared.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "least")), asc=False).alias("best"))
-    return best.select("key", F.explode(F.slice("best.least", 1, FIRST)).alias("other"))
+    shared = members.filter("key <> least").groupBy("key", "least").agg(F.count("*").alias("n"), F.min("size").alias("size"))
+    every = shared.groupBy("key").agg(
+        F.sort_array(F.collect_list(F.struct("n", "least", "size")), asc=False).alias("every"))
+    first = F.array_union(F.slice("every", 1, FIRST), F.filter("every", lambda x: x["size"] == 2))
+    return every.select("key", F.explode(first["least"]).alias("other"))
 
 
 def words_covered(hits: np.ndarray, sizes: np.ndarray, mine: int) -> np.ndarray:

@@ -118,6 +118,15 @@ def test_near_copies_among_texts_of_stock_paragraphs_share_a_class(spark, docs):
     assert all(got[601 + i] == got[301 + i] for i in range(300))
 
 
+def test_only_copies_of_similar_length_share_a_class(spark, docs):
+    # made-up documents of many lengths with one opening, and copies cut to 85 or 75 hundredths
+    opening = [f"o{i}" for i in range(20)]
+    texts = [opening + [f"t{n}w{i}" for i in range(n)] for n in range(40, 640, 10)]
+    cut = [words[:len(words) * (75 if i % 2 else 85) // 100] for i, words in enumerate(texts)]
+    got = {r.doc_id: r.class_id for r in near_duplicates(docs(*map(" ".join, texts + cut))).collect()}
+    assert got == {i + 1: i + 1 - 60 * (i >= 60 and i % 2 == 0) for i in range(120)}
+
+
 def test_differencing_balances_indivisible_sizes():
     rng = random.Random(4)
     sizes = sorted((rng.randint(1, 10_000) for _ in range(2000)), reverse=True)
