@@ -7,11 +7,14 @@ joined on the repository name with counts of the serving view aggregated per
 repository, per (repository, cycle time), per (repository, login, cap) and per
 (repository, weekday). Each view's cap is then a filter on those counts. Counts
 by login tell apart only the caps that views use, not single cycle times, so a
-view is joined to at most one row per login and cap.
+view is joined to at most one row per login and cap. Box plots and Pareto curves
+are computed once for all views that cap a repository alike.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,19 +99,29 @@ def saved_view_kpis(params: DataFrame, selections: DataFrame, view: StarView, k:
     )
 
 
+def _per_view(selections: DataFrame, counts: DataFrame, value: str,
+              figures: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """``figures`` of the capped counts of every (view, repository).
+
+    Views with the same cap have the same figures of a repository, so these are computed once per repository and
+    cap and handed to the views last. ``caps`` lists the caps of all rows of a view.
+    """
+    views = selections.groupBy("view_id", "repository_name").agg(F.sort_array(F.collect_list("cap_used")).alias("caps"))
+    keys = ["repository_name", "caps"]
+    capped = _capped(views.select(keys).distinct().withColumn("cap_used", F.explode("caps")), counts, value)
+    found = figures(capped, keys)
+    return views.join(found, keys).select("view_id", "repository_name", *[c for c in found.columns if c not in keys])
+
+
 def saved_view_box_stats(selections: DataFrame, view: StarView) -> DataFrame:
     """Box-plot numbers per (view, repository) over the view's capped set."""
-    counts = _capped(selections, _merged_counts(view)).select(
-        "view_id", "repository_name", "cycle_time_hours", "cnt")
-    return box_stats_from_counts(counts, ["view_id", "repository_name"])
+    return _per_view(selections, _merged_counts(view), "cycle_time_hours", box_stats_from_counts)
 
 
 def saved_view_pareto(selections: DataFrame, view: StarView, threshold_pct: float = 80.0) -> DataFrame:
     """Pareto curve per (view, repository, login) over the view's capped set."""
-    counts = (_capped(selections, _login_counts(view, selections), "least_cap")
-              .groupBy("view_id", "repository_name", LOGIN)
-              .agg(F.sum("cnt").alias("merges")))
-    return pareto_from_counts(counts, ["view_id", "repository_name"], threshold_pct)
+    return _per_view(selections, _login_counts(view, selections), "least_cap", lambda capped, keys: pareto_from_counts(
+        capped.groupBy(*keys, LOGIN).agg(F.sum("cnt").alias("merges")), keys, threshold_pct))
 
 
 def saved_view_weekday_intake(selections: DataFrame, view: StarView) -> DataFrame:

@@ -10,8 +10,10 @@ from prlens.operators import approx, saved_views as sv
 from prlens.operators import dashboard as dash
 from prlens.plans import dashboard, warehouse
 from prlens.plans.star import star_from_tables
+from prlens.schemas import SAVED_VIEW
 from prlens.sources.tables import read_saved_views
 from tests.conftest import data_dir
+from tests.fixture import SNAPSHOT, write_tables
 
 DIRS = [d for d in ("sf0.01", "odd") if os.path.isdir(data_dir(d))]
 
@@ -117,3 +119,17 @@ def test_build_star_schema_counts(spark, out_dir):
     assert got["fact_pull_requests"] == raw.count()
     assert got["dim_repositories"] == raw.select("repository_name").distinct().count()
     assert got["dim_authors"] == raw.where("user.id IS NOT NULL").select("user.id", "user.login").distinct().count()
+
+
+def test_views_with_one_cap_share_the_curves_of_a_repository(spark, tmp_path, monkeypatch):
+    """The rows that are ranked do not grow with the number of views."""
+    curve, ranked = sv.pareto_from_counts, []
+    monkeypatch.setattr(sv, "pareto_from_counts", lambda counts, *rest: ranked.append(counts.count()) or curve(counts, *rest))
+    results = []
+    for views in (2, 20):
+        folder = tmp_path / str(views)
+        folder.mkdir()
+        saved = spark.createDataFrame([(i, f"View {i}", None, 48.0, None, SNAPSHOT) for i in range(views)], SAVED_VIEW)
+        results.append(dashboard.saved_view_pareto(spark, write_tables(spark, str(folder), saved_views=saved)).count())
+    assert ranked[0] == ranked[1] > 0
+    assert results[1] == 10 * results[0] > 0
