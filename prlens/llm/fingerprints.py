@@ -7,6 +7,8 @@ similarity of two texts. Bands of the signature, joined in Spark, find similar
 texts without comparing all pairs, and the shingle sets themselves confirm them.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from prlens.llm.group_links import Measure, group_links, shared_groups
-from prlens.llm.stored import stored
+from prlens.llm.stored import stored, stored_texts
 from prlens.llm.wordspans import Words, byte_slices, shingles
 
 SHINGLE = 5
@@ -52,16 +54,22 @@ def least_values(words: Words, names: np.ndarray) -> np.ndarray:
 
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """Add the binary fingerprint of a text column; null and empty texts have the same one."""
+    return with_fingerprints(docs, {text: name})
+
+
+def with_fingerprints(docs: DataFrame, names: Mapping[str, str], keep: bool = True) -> DataFrame:
+    """Add the fingerprints of several text columns in one pass; without ``keep`` they replace the texts."""
+    kept = [field for field in docs.schema if keep or field.name not in names]
 
     def add(batches):
         for batch in batches:
-            for part in byte_slices(batch, text):
-                prints = [row.tobytes() for row in signatures(part.column(text))]
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(prints, pa.binary())], [*part.schema.names, name])
+            prints = [pa.array([row.tobytes() for part in byte_slices(batch, text) for row in signatures(part.column(text))],
+                               pa.binary()) for text in names]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(field.name) for field in kept), *prints], [*(field.name for field in kept), *names.values()])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(add, f"{schema}, {name} binary")
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept]
+    return docs.mapInArrow(add, ", ".join([*schema, *(f"`{name}` binary" for name in names.values())]))
 
 
 @pandas_udf(DoubleType())
@@ -95,6 +103,7 @@ def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text:
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     values = least.select("key", F.length("print").cast("long").alias("n_words"), "print", "groups")
     members = shared_groups(values)
+    rows = stored_texts(rows, members)
     pairs = members.filter("key <> least").select("key", F.col("least").alias("other")).distinct()
     alike = stored(_confirmed(pairs, rows))
     found = alike.select("key", F.col("key").alias("team")).distinct()
