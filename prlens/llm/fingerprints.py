@@ -10,15 +10,12 @@ texts without comparing all pairs, and the shingle sets themselves confirm them.
 from collections.abc import Mapping
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import DoubleType
 
 from prlens.llm.group_links import Measure, group_links, shared_groups
-from prlens.llm.stored import stored, stored_texts
+from prlens.llm.stored import TEXT_BATCH, stored, stored_texts
 from prlens.llm.wordspans import Words, byte_slices, shingles
 
 SHINGLE = 5
@@ -72,17 +69,16 @@ def with_fingerprints(docs: DataFrame, names: Mapping[str, str], keep: bool = Tr
     return docs.mapInArrow(add, ", ".join([*schema, *(f"`{name}` binary" for name in names.values())]))
 
 
-@pandas_udf(DoubleType())
-def _likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    width = 2 * PERMUTATIONS
-    left = np.frombuffer(b"".join(x or bytes(width) for x in a), "<u2").reshape(-1, PERMUTATIONS)
-    right = np.frombuffer(b"".join(x or bytes(width) for x in b), "<u2").reshape(-1, PERMUTATIONS)
-    return pd.Series((left == right).mean(axis=1))
-
-
 def likeness(a: str, b: str) -> Column:
-    """Share of equal values in two fingerprint columns, an estimate of the texts' Jaccard similarity."""
-    return _likeness(F.col(a), F.col(b))
+    """Share of equal values in two fingerprint columns, an estimate of the texts' Jaccard similarity.
+
+    A null counts as a fingerprint of zeros. Spark compares the values itself, so a task that has just made
+    the fingerprints needs no second Python worker.
+    """
+    left, right = (F.coalesce(F.col(name), F.lit(bytes(2 * PERMUTATIONS))) for name in (a, b))
+    values = F.sequence(F.lit(1), F.lit(2 * PERMUTATIONS - 1), F.lit(2))
+    equal = F.filter(values, lambda i: F.substring(left, i, F.lit(2)) == F.substring(right, i, F.lit(2)))
+    return F.size(equal) / F.lit(PERMUTATIONS)
 
 
 def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -105,7 +101,7 @@ def similar_texts(prints: DataFrame, docs: DataFrame, key: str = "doc_id", text:
     members = shared_groups(values)
     rows = stored_texts(rows, members)
     pairs = members.filter("key <> least").select("key", F.col("least").alias("other")).distinct()
-    alike = stored(_confirmed(pairs, rows))
+    alike = stored(_confirmed(pairs, rows), TEXT_BATCH)
     found = alike.select("key", F.col("key").alias("team")).distinct()
     alike = alike.union(group_links(members, values, rows, found, JACCARD, connect=False))
     copies = prints.select(key, "digest").join(least.select("digest", F.col("key").alias("other")), "digest") \

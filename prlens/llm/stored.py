@@ -18,6 +18,9 @@ PREFILTER = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
              "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
              "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100g"}
 
+#: Bytes of texts that a step hands to Python at once, where it treats each row alone.
+TEXT_BATCH = 4 << 20
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
@@ -35,16 +38,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, batch_bytes: int | None = None) -> DataFrame:
     """Write rows as Parquet below the session's shared folder and read them back.
 
     Cuts the lineage, and lets Spark plan what follows by the table's true size.
     Nothing reads the shuffle files behind it again, so they go at once. The table
-    is left to the retention of that folder.
+    is left to the retention of that folder. Python functions in the step get about
+    ``batch_bytes`` at once: by default Spark counts rows, and long ones fill the memory of
+    both the executor and its Python workers.
     """
     spark = rows.sparkSession
+    batches = {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)} if batch_bytes else {}
     path = f"{shared_root(spark).rstrip('/')}/prlens/steps/{uuid.uuid4().hex}"
-    with settings(spark, RELEASE):
+    with settings(spark, RELEASE | batches):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

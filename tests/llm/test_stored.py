@@ -2,6 +2,8 @@
 
 import time
 
+import pyarrow as pa
+
 from prlens.llm import stored as steps
 
 
@@ -31,3 +33,14 @@ def test_texts_without_a_group_are_not_shuffled(spark, monkeypatch):
         found = steps.stored_texts(rows, members)
     assert sorted(r.key for r in found.collect()) == sorted(2 * [7, 21, 35, 49, 63])
     assert "might_contain" in plans[0]
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], ["n", "bytes"])
+
+    rows = spark.range(0, 3000, 1, 1).selectExpr("repeat('abcd', 1000) AS text").mapInArrow(sizes, "n long, bytes long")
+    got = steps.stored(rows, 1 << 20).collect()
+    assert sum(r.n for r in got) == 3000
+    assert max(r.bytes for r in got) < 2 << 20

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prlens.llm import packing, piece_scan, quality, toxicity
-from prlens.llm.fingerprints import similar_texts, with_fingerprint
+from prlens.llm.fingerprints import PERMUTATIONS, likeness, similar_texts, with_fingerprint
 from prlens.llm.wordspans import Words, byte_slices
 
 # made-up texts with odd white space, scripts, repeats and one very long word
@@ -124,6 +124,16 @@ def test_fingerprints_find_similar_texts(spark, docs):
     assert (42, 4) in found and found <= {(42, 4), (41, 1)}
 
 
+def test_likeness_is_the_share_of_equal_values_and_needs_no_python(spark):
+    values = np.random.default_rng(8).integers(0, 3, (20, 2, PERMUTATIONS)).astype("<u2") * 257
+    pairs = [(a.tobytes(), b.tobytes()) for a, b in values]
+    blank = [(None, None), (None, bytes(2 * PERMUTATIONS)), (pairs[0][0], None)]
+    rows = spark.createDataFrame(pairs + blank, "a binary, b binary").withColumn("near", likeness("a", "b"))
+    shares = [*(values[:, 0] == values[:, 1]).mean(axis=1), 1, 1, (values[0, 0] == 0).mean()]
+    assert [r.near for r in rows.collect()] == shares
+    assert "Python" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_similar_texts_are_found_behind_a_common_template(spark, docs):
     # made-up letters with a common template, and short ones that are little more than it
     rng = random.Random(3)
