@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prlens.llm.blocks import hashed_words, ranks, shared, slices_of, with_blocks
-from prlens.llm.hot_values import join_facts
 from prlens.llm.stored import stored
 from prlens.llm.wordspans import Words, mix, window_hashes, window_starts
 
@@ -111,10 +110,10 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text")
     # ranges split very common words over tasks; what they cut is settled by windows
     ordered = kept.repartitionByRange("common", "key").sortWithinPartitions("common", "right", "key")
     found = stored(ordered.mapInArrow(neighbour_matches, MATCH))
-    windows = found.filter("window is not null")
-    holders = windows.groupBy("window").agg(
-        F.count("*").alias("held"), F.min("key").alias("least"), F.max("key").alias("most"))
-    settled = join_facts(windows.select("key", "start", "end", "window"), stored(holders.filter("least < most")), "window", "held")
+    # a batch names a window at most twice, so even a very common one has few rows
+    same = Window.partitionBy("window")
+    settled = found.filter("window is not null").withColumns({
+        "least": F.min("key").over(same), "most": F.max("key").over(same)}).filter("least < most")
     spans = found.filter("window is null").select("key", "start", "end", "other").union(settled.select(
         "key", "start", "end", F.when(F.col("least") < F.col("key"), F.col("least")).otherwise(F.col("most"))))
     return merged(spans).withColumn("is_copy", F.col("other") < F.col("key")).withColumnRenamed("key", key)

@@ -186,3 +186,19 @@ def test_passages_are_found_however_the_order_is_cut(spark, docs):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert whole == cut and len({row[0] for row in whole}) > 200
+
+
+def test_windows_of_very_common_passages_are_settled_without_a_join(spark, docs):
+    # made-up letters: one passage in all of them, and another in every third
+    often, seldom = (" ".join(f"{name}{j}" for j in range(PASSAGE + 9)) for name in "os")
+    texts = [f"d{i} {often} e{i} {seldom if i % 3 == 0 else ''}" for i in range(120)]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "17")
+        found = repeated_passages(docs(*texts))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    size = PASSAGE + 9
+    assert sorted((r.doc_id, r.start_word, r.n_words, r.is_copy) for r in found.collect()) == sorted(
+        [(i + 1, 1, size, i > 0) for i in range(120)] + [(i + 1, size + 2, size, i > 0) for i in range(0, 120, 3)])
